@@ -82,6 +82,19 @@ def pearson(x: Column | str, y: Column | str) -> Column:
     return F.when((sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
 
 
+def exact_mean(c: Column | str, scale: int = 6) -> Column:
+    """Mean of non-NULL values from a decimal sum exact to ``10^-scale``.
+
+    A floating-point sum depends on the order rows are added, so a mean that
+    sits on a rounding tie (say 1199.625) could round either way depending on
+    partitioning.  Summing in decimal makes the mean, and anything rounded
+    from it, the same on every run and every engine.
+    """
+    c = _col(c)
+    total = F.sum(c.cast(f"decimal(38,{scale})")).cast("double")
+    return F.try_divide(total, F.count(c).cast("double"))
+
+
 def safe_ratio(num: Column, den: Column) -> Column:
     """``num / den``, NULL when the denominator is zero or NULL."""
     return F.try_divide(num, den)

@@ -20,14 +20,15 @@ REVISION_ORDER = ["received_at", "submission_id", "line_no"]
 
 
 def drop_copies(readings: DataFrame) -> DataFrame:
-    """One row per (submission_id, line_no).
+    """Drop exact repeated rows.
 
     Lines equal in file and line number are copies of one loaded line, so
-    deduplicating on those two columns removes exact repeats.  The partial
-    aggregation runs map-side, so a file loaded many times collapses before
-    the shuffle.
+    after this there is one row per (submission_id, line_no).  Grouping on
+    all columns is a hash aggregate whose partial step runs map-side: a file
+    loaded many times collapses before the shuffle.  Spark groups NaN with
+    NaN and NULL with NULL, as exact-copy detection needs.
     """
-    return readings.dropDuplicates(LINE_KEY)
+    return readings.distinct()
 
 
 def measures_as_null(df: DataFrame, cols=("surface", "borehole")) -> DataFrame:

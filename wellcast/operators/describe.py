@@ -12,13 +12,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wellcast.functions.columns import pearson, round_half_even
+from wellcast.functions.columns import exact_mean, pearson, round_half_even
 
 MEASURES = ("surface", "borehole")
 
 
+def slope(y: str, t: str = "t"):
+    """Least-squares slope of ``y`` on ``t`` as an aggregate; exactly 0 for a constant ``y``."""
+    flat = (F.count(y) >= 2) & (F.max(y) == F.min(y))
+    return F.when(flat, F.lit(0.0)).otherwise(F.regr_slope(y, t))
+
+
 def _stats(m: str):
-    return [F.avg(m).alias(f"{m}_mean"), F.max(m).alias(f"{m}_max"),
+    return [exact_mean(m).alias(f"{m}_mean"), F.max(m).alias(f"{m}_max"),
             F.min(m).alias(f"{m}_min"), F.stddev_samp(m).alias(f"{m}_std")]
 
 
@@ -75,7 +81,7 @@ def linear_trend(panel: DataFrame, key: str = "station", measures: Sequence[str]
     than two points give NULL.
     """
     pos = series_position(panel, key)
-    return pos.groupBy(key).agg(*[F.regr_slope(m, "t").alias(f"{m}_slope") for m in measures])
+    return pos.groupBy(key).agg(*[slope(m).alias(f"{m}_slope") for m in measures])
 
 
 def _variability_aggs(m: str = "surface"):
@@ -98,8 +104,7 @@ def is_highly_variable(mean, std, limit: float = 0.3):
 def series_insights(panel: DataFrame, key: str = "station", cv_limit: float = 0.3) -> DataFrame:
     """Three findings per series: surface trend, borehole trend, surface variability."""
     pos = series_position(panel, key)
-    stats = pos.groupBy(key).agg(F.regr_slope("surface", "t").alias("ss"),
-                                 F.regr_slope("borehole", "t").alias("bs"),
+    stats = pos.groupBy(key).agg(slope("surface").alias("ss"), slope("borehole").alias("bs"),
                                  *_variability_aggs("surface"))
 
     def direction(c):

@@ -46,17 +46,20 @@ def fill_down(df: DataFrame, cols: Sequence[str], group_cols: Sequence[str],
     keys = list(group_cols) + [BLOCK]
     d = df.withColumn(BLOCK, F.floor(F.col(order_col) / F.lit(block_size)))
     w = _running(keys, [order_col])
-    d = d.select(*[c for c in d.columns if c not in cols],
-                 *[F.last(c, ignorenulls=True).over(w).alias(c) for c in cols])
+    filled = d.select(*[c for c in d.columns if c not in cols],
+                      *[F.last(c, ignorenulls=True).over(w).alias(c) for c in cols])
 
-    # Last filled value of each block; NULL when the block has none yet.
+    # Last non-NULL value of each block, then carried into the later blocks of
+    # its group.  Only blocks after the first can need a carry; for ordinary
+    # groups (one block) the carry is empty and the join drops out at run time.
     tails = d.groupBy(*keys).agg(*[F.max_by(c, F.when(F.col(c).isNotNull(), F.col(order_col))).alias(c)
                                    for c in cols])
     earlier = (Window.partitionBy(*group_cols).orderBy(BLOCK)
                .rowsBetween(Window.unboundedPreceding, -1))
-    carry = tails.select(*keys, *[F.last(c, ignorenulls=True).over(earlier).alias(f"_carry_{c}")
-                                  for c in cols])
-    out = d.join(carry, keys, "left")
+    carry = (tails.select(*keys, *[F.last(c, ignorenulls=True).over(earlier).alias(f"_carry_{c}")
+                                   for c in cols])
+             .where(F.col(BLOCK) > 0))
+    out = filled.join(carry, keys, "left")
     return out.select(*[c for c in df.columns if c not in cols],
                       *[F.coalesce(F.col(c), F.col(f"_carry_{c}")).alias(c) for c in cols]
                       ).select(*df.columns)

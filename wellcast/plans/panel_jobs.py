@@ -12,12 +12,13 @@ from __future__ import annotations
 import os
 import threading
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellcast.operators import describe
-from wellcast.operators.panel import prepare_panel as build_panel
-from wellcast.operators.panel import station_dictionary
+from wellcast.operators.cleaning import accepted_lines, classify_lines, latest_revision, rejected_lines
+from wellcast.operators.panel import panel_from_revisions, station_dictionary
 from wellcast.sources import tables
 from wellcast.storage import write_table
 
@@ -36,9 +37,12 @@ def _input_signature(tables_dir: str) -> tuple:
 
 def build_prepared_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """Clean ``readings`` and write ``(panel, quarantine)`` tables; return them read back."""
-    panel, rejected = build_panel(tables.readings(spark, tables_dir))
-    quarantine = write_table(rejected, "quarantine")
-    written = write_table(panel, "panel")
+    classified = classify_lines(tables.readings(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        quarantine = write_table(rejected_lines(classified), "quarantine")
+        written = write_table(panel_from_revisions(latest_revision(accepted_lines(classified))), "panel")
+    finally:
+        classified.unpersist()
     return written, quarantine
 
 
