@@ -18,7 +18,7 @@ from wellcast.operators.ordering import fill_down_global
 
 def month_codes(readings: DataFrame) -> DataFrame:
     """Every distinct month text (NULL included) with its code or NULL."""
-    texts = readings.groupBy("month").agg()
+    texts = readings.select("month").distinct()
     return texts.select(F.col("month").alias("month_text"), month_code("month").alias("month"))
 
 
