@@ -28,6 +28,8 @@ def _norm(v):
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, pd.Timestamp):
+        if v.tzinfo is not None:
+            v = v.tz_convert("UTC").tz_localize(None)
         return v.date().isoformat() if v == v.normalize() else v.isoformat()
     if hasattr(v, "isoformat"):
         return v.isoformat()

@@ -16,7 +16,7 @@ from wellcast.operators import describe, features, models
 from wellcast.plans.panel_jobs import _input_signature, prepared_panel
 from wellcast.storage import write_table
 
-_lock = threading.Lock()
+_lock = threading.RLock()
 _fitted: dict[tuple, object] = {}
 
 

@@ -22,7 +22,7 @@ from wellcast.operators.panel import panel_from_revisions, station_dictionary
 from wellcast.sources import tables
 from wellcast.storage import write_table
 
-_lock = threading.Lock()
+_lock = threading.RLock()
 _memo: dict[tuple, tuple[DataFrame, DataFrame]] = {}
 
 
