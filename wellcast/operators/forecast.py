@@ -91,32 +91,47 @@ def fold_forecast(seeds: DataFrame, rule: StepRule, key: str = "station", years:
 
 
 def roll_forecast(seeds: DataFrame, predict: Callable[[DataFrame, dict[str, Column]], DataFrame],
-                  key: str = "station", years: int = 2, checkpoint_every: int = 6) -> DataFrame:
+                  key: str = "station", years: int = 2, checkpoint_every: int = 6,
+                  calendar: str | None = None) -> DataFrame:
     """Forecast with any model: ``predict(state, inputs)`` returns ``state`` with a
     ``prediction`` column, given the step's raw inputs as Columns.
 
     The state has one row per series; each step is one distributed pass
     over it, and the state is checkpointed every ``checkpoint_every`` steps
-    so the plan and the recovery path stay short.
+    so the plan and the recovery path stay short.  By default the steps are
+    the months of the ``years`` calendar years after ``last_year``; with
+    ``calendar`` naming an array column of ``(year, month)`` structs on the
+    seeds, the steps are those months instead (as many as the longest array;
+    shorter series stop predicting when their calendar ends).
     """
-    horizon = 12 * years
-    state = seeds.select(key, "last_year", "station_encoded", "borehole",
+    if calendar is None:
+        horizon = 12 * years
+        cal = F.transform(F.sequence(F.lit(0), F.lit(horizon - 1)), lambda k: F.struct(
+            (F.col("last_year") + 1 + F.floor(k / 12)).cast("int").alias("year"), (k % 12).cast("int").alias("month")))
+    else:
+        horizon = seeds.agg(F.max(F.size(calendar))).first()[0] or 0
+        cal = F.col(calendar)
+    state = seeds.select(key, "station_encoded", "borehole", cal.alias("_cal"),
                          F.col("surface").cast("double").alias("_lag1"),
                          F.col("surface_lag_1").cast("double").alias("_lag2"),
                          F.array().cast("array<double>").alias("_preds"))
-    seed_cols = {c: F.col(c) for c in ("last_year", "station_encoded", "borehole")}
-    base_cols = [key, "last_year", "station_encoded", "borehole"]
+    base_cols = [key, "station_encoded", "borehole", "_cal"]
     for k in range(horizon):
-        inputs = _step_inputs(seed_cols, F.col("_lag1"), F.col("_lag2"), F.lit(k))
+        month = F.try_element_at(F.col("_cal"), F.lit(k + 1))
+        inputs = {"month": month["month"], "year": month["year"], "station_encoded": F.col("station_encoded"),
+                  "borehole": F.col("borehole"), "surface_lag_1": F.col("_lag1"), "surface_lag_2": F.col("_lag2")}
         scored = predict(state, inputs)
-        pred = F.col("prediction").cast("double")
+        pred = F.when(F.size("_cal") > k, F.col("prediction").cast("double"))
         state = scored.select(*base_cols, pred.alias("_lag1"), F.col("_lag1").alias("_lag2"),
-                              F.concat(F.col("_preds"), F.array(pred)).alias("_preds"))
+                              F.when(F.size("_cal") > k, F.concat(F.col("_preds"), F.array(pred)))
+                              .otherwise(F.col("_preds")).alias("_preds"))
         if (k + 1) % checkpoint_every == 0 and k + 1 < horizon:
             state = checkpointed(state)
-    out = state.select(key, "last_year", F.posexplode("_preds").alias("_k", "predicted_surface"))
-    out = out.select(key, (F.col("last_year") + 1 + F.floor(F.col("_k") / 12)).cast("int").alias("year"),
-                     (F.col("_k") % 12).cast("int").alias("month"), "predicted_surface")
+    out = state.select(key, F.arrays_zip(F.col("_cal"), F.col("_preds")).alias("_z"))
+    out = out.select(key, F.explode("_z").alias("_s"))
+    out = out.select(key, F.col("_s._cal.year").alias("year"), F.col("_s._cal.month").alias("month"),
+                     F.col("_s._preds").alias("predicted_surface"))
+    out = out.where(F.col("year").isNotNull())
     return out.select(key, "year", "month", month_start().alias("date"), "predicted_surface")
 
 

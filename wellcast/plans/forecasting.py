@@ -7,7 +7,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellcast.operators import features, forecast, models, reports
+from pyspark.sql import Window
+
+from wellcast.operators import describe, features, forecast, models, reports
 from wellcast.plans import modelling
 from wellcast.plans.panel_jobs import prepared_panel
 from wellcast.sources import tables
@@ -101,3 +103,42 @@ def history_with_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def capacity_exceedance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.capacity_exceedance(peak_capacity(spark, tables_dir), tables.plants(spark, tables_dir))
+
+
+def forecast_backtest(spark: SparkSession, tables_dir: str, holdout: int = 12, min_train: int = 24) -> DataFrame:
+    """How well the recursive boosted forecast predicts each station's last months.
+
+    The last ``holdout`` rows of every station with at least
+    ``min_train + holdout`` rows are held back.  One boosted model (150
+    stages) is trained on all other model rows, each station is rolled
+    forward from its last kept row over the held-back months, and the
+    forecasts are scored per station: ``n, rmse, mae, bias`` (mean of
+    forecast minus actual).
+    """
+    panel = prepared_panel(spark, tables_dir)
+    b = modelling.bounds(spark, tables_dir)
+    w = Window.partitionBy("station").orderBy(F.col("date").desc())
+    ranked = panel.withColumn("_back", F.row_number().over(w)).withColumn(
+        "_n", F.count(F.lit(1)).over(Window.partitionBy("station")))
+    eligible = ranked.where(F.col("_n") >= min_train + holdout)
+    held = eligible.where(F.col("_back") <= holdout)
+    kept = ranked.join(held.select("station", "date"), ["station", "date"], "left_anti")
+    matrix = features.model_rows(features.feature_matrix(kept, b))
+    model = models.fit_gradient_boosting(matrix, stages=150)
+    seeds = forecast.forecast_seed(eligible.where(F.col("_back") > holdout))
+    calendar = held.groupBy("station").agg(
+        F.sort_array(F.collect_list(F.struct("year", "month"))).alias("_months"))
+    seeds = seeds.join(calendar, "station")
+
+    def predict(state: DataFrame, inputs: dict[str, Column]) -> DataFrame:
+        feats = features.scaled_features(b, inputs)
+        with_features = state.select("*", *[v.alias(k) for k, v in feats.items()])
+        return models.score(model, with_features).drop(*features.FEATURE_COLUMNS)
+
+    fc = forecast.roll_forecast(seeds, predict, calendar="_months")
+    scored = fc.join(held.select("station", "year", "month", F.col("surface").alias("actual")),
+                     ["station", "year", "month"]).where(F.col("actual").isNotNull())
+    err = F.col("predicted_surface") - F.col("actual")
+    return scored.groupBy("station").agg(
+        F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(err * err)).alias("rmse"),
+        F.avg(F.abs(err)).alias("mae"), F.avg(err).alias("bias"))
