@@ -22,6 +22,7 @@ def data_root() -> str:
 def spark():
     builder = (SparkSession.builder.master("local[8]").appName("wellcast-tests")
                .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.driver.memory", "8g")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false"))
     session = builder.getOrCreate()

@@ -70,9 +70,13 @@ def accepted_lines(classified: DataFrame) -> DataFrame:
 def valid_lines(readings: DataFrame) -> DataFrame:
     """Lines with a station, a year and a valid month, without the in-file fill.
 
-    Copies are dropped and NaN measures become NULL; ``month`` is the code.
+    NaN measures become NULL; ``month`` is the code.  Copied lines are kept:
+    they are identical and tie exactly in revision order, so the revision
+    aggregates that consume these lines (``max_by``, ``min_by``, distinct
+    file counts) give the same result and collapse them map-side, without a
+    separate deduplication shuffle.
     """
-    lines = measures_as_null(drop_copies(readings))
+    lines = measures_as_null(readings)
     return (lines.withColumn("month", month_code("month"))
             .where(F.col("station").isNotNull() & F.col("year").isNotNull() & F.col("month").isNotNull())
             .select("station", "year", "month", "surface", "borehole",
