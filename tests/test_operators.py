@@ -194,3 +194,38 @@ def test_flat_forecast_ties_go_to_january(spark, two_month_history):
 def test_one_row_history_gives_no_forecast(spark):
     panel = add_lags(_panel(spark, [("x", 2021, 11, 4.0, 1.0)])).withColumn("station_encoded", F.lit(0))
     assert forecast.fold_forecast(forecast.forecast_seed(panel, min_rows=2), forecast.fixed_rule).count() == 0
+
+
+@pytest.mark.parametrize("r2,medals", [([0.7, 0.8, 0.9], ["bronze", "silver", "gold"]),
+                                       ([0.9, 0.8, 0.7], ["gold", "silver", "bronze"])])
+def test_medals_by_rank(spark, r2, medals):
+    names = ["linear", "random_forest", "gradient_boosting"]
+    df = spark.createDataFrame(list(zip(names, r2)), "model string, r2 double")
+    got = {r["model"]: r["medal"] for r in award_medals(df, names, mode="rank").collect()}
+    assert [got[n] for n in names] == medals
+
+
+def test_read_dirty_panel_csv(spark, tmp_path):
+    from wellcast.operators.ordering import fill_down_global
+    from wellcast.sources.csv_panel import read_panel_csv
+
+    # A made-up file with padded numbers, a two-word header and empty cells.
+    text = " Year ,Month,Station,Surface,Bore Hole\n2020,  Jan,b, 1.0 ,\n2020,  Feb,b,2.0  ,0.5\n" \
+           "2020,  Jan,a,, 0.7\n2020,  Feb,a, 4.0 ,\n"
+    (tmp_path / "panel.csv").write_text(text)
+    df = read_panel_csv(spark, str(tmp_path))
+    assert df.columns == ["year", "month", "station", "surface", "bore_hole"]
+    rows = df.withColumn("code", month_code("month")).collect()
+    assert [r["code"] for r in rows] == [0, 1, 0, 1]
+    assert [r["surface"] for r in rows] == [1.0, 2.0, None, 4.0]
+    ordered = df.withColumn("n", F.monotonically_increasing_id())
+    filled = fill_down_global(ordered, ["bore_hole"], ["n"]).orderBy("n").collect()
+    assert [r["bore_hole"] for r in filled] == [None, 0.5, 0.7, 0.7]
+
+
+def test_column_name_collisions_are_rejected():
+    from wellcast.sources.csv_panel import normalize_column_names
+
+    assert normalize_column_names([" Bore Hole", "Year"]) == ["bore_hole", "year"]
+    with pytest.raises(ValueError):
+        normalize_column_names(["Station", " station "])

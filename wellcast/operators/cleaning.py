@@ -36,9 +36,14 @@ def measures_as_null(df: DataFrame, cols=("surface", "borehole")) -> DataFrame:
     return df.select(*[nan_to_null(c).alias(c) if c in cols else F.col(c) for c in df.columns])
 
 
-def fill_within_file(lines: DataFrame, cols=("station", "year")) -> DataFrame:
-    """A blank station or year takes the nearest earlier non-NULL value in its file."""
-    return fill_down(lines, list(cols), ["submission_id"], "line_no")
+def fill_within_file(lines: DataFrame, cols=("station", "year"), raw: DataFrame | None = None) -> DataFrame:
+    """A blank station or year takes the nearest earlier non-NULL value in its file.
+
+    ``raw`` (the lines before dropping copies) lets the cross-block carry be
+    summarised from a narrow scan instead of the deduplicated rows.
+    """
+    summary = None if raw is None else raw.select("submission_id", "line_no", *cols)
+    return fill_down(lines, list(cols), ["submission_id"], "line_no", summarise=summary)
 
 
 def classify_lines(readings: DataFrame) -> DataFrame:
@@ -47,9 +52,10 @@ def classify_lines(readings: DataFrame) -> DataFrame:
     ``reason`` is NULL for accepted lines, else ``missing_station``,
     ``missing_year`` or ``bad_month`` (first that applies).
     """
-    lines = measures_as_null(drop_copies(readings.select(
-        "submission_id", "line_no", "station", "year", "month", "surface", "borehole", "received_at")))
-    filled = fill_within_file(lines)
+    raw = readings.select("submission_id", "line_no", "station", "year", "month", "surface", "borehole",
+                          "received_at")
+    lines = measures_as_null(drop_copies(raw))
+    filled = fill_within_file(lines, raw=raw)
     code = month_code("month")
     reason = (F.when(F.col("station").isNull(), F.lit("missing_station"))
               .when(F.col("year").isNull(), F.lit("missing_year"))

@@ -32,7 +32,7 @@ def _running(partition: Sequence[str], order: Sequence[str | Column]):
 
 
 def fill_down(df: DataFrame, cols: Sequence[str], group_cols: Sequence[str],
-              order_col: str, block_size: int = 4096) -> DataFrame:
+              order_col: str, block_size: int = 4096, summarise: DataFrame | None = None) -> DataFrame:
     """Replace NULLs in ``cols`` by the nearest earlier non-NULL value of the group.
 
     Order is ``order_col`` (an integer such as a line number) inside each
@@ -41,6 +41,11 @@ def fill_down(df: DataFrame, cols: Sequence[str], group_cols: Sequence[str],
     group is huge.  The last value of every block is then carried into the
     following blocks of its group through a per-block summary.  Values before
     the first non-NULL of a group stay NULL.
+
+    ``summarise`` may name a cheaper frame with the same rows up to exact
+    copies (for example the input before deduplication); the per-block
+    summary is then computed from it with a narrow partial aggregate instead
+    of a second pass over ``df``.
     """
     cols = list(cols)
     keys = list(group_cols) + [BLOCK]
@@ -52,8 +57,10 @@ def fill_down(df: DataFrame, cols: Sequence[str], group_cols: Sequence[str],
     # Last non-NULL value of each block, then carried into the later blocks of
     # its group.  Only blocks after the first can need a carry; for ordinary
     # groups (one block) the carry is empty and the join drops out at run time.
-    tails = d.groupBy(*keys).agg(*[F.max_by(c, F.when(F.col(c).isNotNull(), F.col(order_col))).alias(c)
-                                   for c in cols])
+    source = d if summarise is None else summarise.withColumn(
+        BLOCK, F.floor(F.col(order_col) / F.lit(block_size)))
+    tails = source.groupBy(*keys).agg(*[F.max_by(c, F.when(F.col(c).isNotNull(), F.col(order_col))).alias(c)
+                                        for c in cols])
     earlier = (Window.partitionBy(*group_cols).orderBy(BLOCK)
                .rowsBetween(Window.unboundedPreceding, -1))
     carry = (tails.select(*keys, *[F.last(c, ignorenulls=True).over(earlier).alias(f"_carry_{c}")

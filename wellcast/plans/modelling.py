@@ -97,12 +97,21 @@ def boosting_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.score(model, model_rows(spark, tables_dir)).select("station", "date", "label", "prediction")
 
 
-def award_medals(scores: DataFrame, order: list[str]) -> DataFrame:
-    """Gold when a model's R² is at least every earlier model's; otherwise
-    bronze for the second model and silver for later ones."""
+def award_medals(scores: DataFrame, order: list[str], mode: str = "running") -> DataFrame:
+    """Medals by R².
+
+    ``running`` (evaluation order matters): gold when a model's R² is at
+    least every earlier model's, otherwise bronze for the second model and
+    silver for later ones.  ``rank``: gold, silver, bronze by R² descending.
+    """
+    from pyspark.sql import Window
+
     pos = F.array_position(F.array(*[F.lit(m) for m in order]), F.col("model"))
     ranked = scores.withColumn("_pos", pos)
-    from pyspark.sql import Window
+    if mode == "rank":
+        place = F.rank().over(Window.orderBy(F.col("r2").desc()))
+        medal = F.element_at(F.array(F.lit("gold"), F.lit("silver"), F.lit("bronze")), place.cast("int"))
+        return ranked.withColumn("medal", medal).drop("_pos")
     best_before = F.max("r2").over(Window.orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1))
     medal = (F.when(best_before.isNull() | (F.col("r2") >= best_before), F.lit("gold"))
              .when(F.col("_pos") == 2, F.lit("bronze")).otherwise(F.lit("silver")))
