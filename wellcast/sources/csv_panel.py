@@ -29,10 +29,11 @@ def normalize_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*normalize_column_names(df.columns))
 
 
-def read_panel_csv(spark: SparkSession, path: str, numeric=("year", "surface", "borehole")) -> DataFrame:
+def read_panel_csv(spark: SparkSession, path: str,
+                   numeric=("year", "surface", "borehole", "bore_hole")) -> DataFrame:
     """Raw panel rows from CSV files at ``path`` (file or folder).
 
-    ``year`` becomes an integer, ``surface``/``borehole`` doubles (NaN as
+    ``year`` becomes an integer, ``surface`` and ``borehole`` (or ``bore_hole``) doubles (NaN as
     NULL); ``month`` and ``station`` stay text.  A missing path raises.
     """
     header = spark.read.option("header", "true").csv(path).columns
