@@ -119,3 +119,14 @@ def lag_features_across_series(panel: DataFrame, lags=(1, 2)) -> DataFrame:
                           *[F.lag("surface", k).over(w).alias(c) for k, c in zip(lags, cols)])
     filled = fill_down_global(lagged, cols, ["station_encoded", "date"])
     return filled.select("station", "date", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in cols])
+
+
+def late_returns(submissions: DataFrame, months_late: int = 2) -> DataFrame:
+    """Per utility and reported month: files, files arriving more than
+    ``months_late`` whole months after the month ended, and their share."""
+    period_start = F.make_date("period_year", "period_month", F.lit(1))
+    due = F.add_months(period_start, months_late + 1)
+    late = F.to_date("received_at") >= due
+    g = submissions.groupBy("utility_code", "period_year", "period_month").agg(
+        F.count(F.lit(1)).alias("files"), F.count(F.when(late, F.lit(1))).alias("late_files"))
+    return g.withColumn("late_share", F.col("late_files") / F.col("files"))

@@ -39,3 +39,8 @@ def forward_fill_file_order(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lag_features_across_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.lag_features_across_series(prepared_panel(spark, tables_dir))
+
+
+def late_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each utility's monthly return files that arrived late."""
+    return audit.late_returns(tables.submissions(spark, tables_dir))

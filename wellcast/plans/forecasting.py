@@ -88,8 +88,13 @@ def peak_capacity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Planning recommendations per station, written as a table."""
-    recs = reports.recommendations(_fixed_summary(spark, tables_dir), prepared_panel(spark, tables_dir))
+    """Planning recommendations per station, written as a table.
+
+    The yearly summary feeds several joined reports, so it is written once
+    and read back instead of re-running the forecast for each of them.
+    """
+    summary = write_table(_fixed_summary(spark, tables_dir), "forecast_year_summary")
+    recs = reports.recommendations(summary, prepared_panel(spark, tables_dir))
     return write_table(recs, "recommendations")
 
 
@@ -142,3 +147,8 @@ def forecast_backtest(spark: SparkSession, tables_dir: str, holdout: int = 12, m
     return scored.groupBy("station").agg(
         F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(err * err)).alias("rmse"),
         F.avg(F.abs(err)).alias("mae"), F.avg(err).alias("bias"))
+
+
+def capacity_utilisation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly production of each registered plant against its design capacity."""
+    return reports.capacity_utilisation(prepared_panel(spark, tables_dir), tables.plants(spark, tables_dir))
