@@ -4,12 +4,10 @@ the planning reports built on them."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pyspark.sql import Window
-
-from wellcast.operators import describe, features, forecast, models, reports
+from wellcast.operators import features, forecast, models, reports
 from wellcast.plans import modelling
 from wellcast.plans.panel_jobs import prepared_panel
 from wellcast.sources import tables
