@@ -46,11 +46,14 @@ def test_merge_is_order_and_split_independent(spark, small_dir):
 
 def test_upsert_resumes_after_stop(spark, small_dir):
     store = tempfile.mkdtemp(prefix="wellcast-upsert-") + "/current"
-    table = merge.VersionedTable(spark, store)
+    table = merge.BucketedTable(spark, store, "year")
     readings = tables.readings(spark, small_dir)
-    first = ingest_jobs.received_batches(readings, 3)[0]
-    # A run that stopped after its first batch.
-    table.write(merge.merge_latest(None, merge.revisions(ingest_jobs._batch(readings, first))), 0)
+    spans = ingest_jobs.received_batches(readings, 3)
+    # A run that stopped after its first batch, and one that wrote the second
+    # batch's data but stopped before committing it.
+    table.refresh(merge.revisions(ingest_jobs._batch(readings, spans[0])), 0, merge.merge_latest)
+    partial = merge.merge_latest(None, merge.revisions(ingest_jobs._batch(readings, spans[1])))
+    partial.write.partitionBy("year").parquet(store + "/data/version=1")
     resumed = ingest_jobs.upsert_latest_readings(spark, small_dir, store=store).toPandas()
     assert_same_rows(resumed, duckdb_result(small_dir, reference_sql("upsert_latest_readings")),
                      key=["station", "year", "month"])
@@ -94,6 +97,18 @@ def test_stream_restart_in_several_batches(spark, small_dir):
     for i in range(2, len(spans)):
         arrive(i)
     run()
-    final = merge.VersionedTable(spark, root + "/current").read().toPandas()
+    final = merge.BucketedTable(spark, root + "/current", "year").read().select(*merge.CURRENT_COLUMNS).toPandas()
     assert_same_rows(final, duckdb_result(small_dir, reference_sql("upsert_latest_readings")),
                      key=["station", "year", "month"])
+
+
+def test_stream_refresh_forecasts(spark, small_dir):
+    import numpy as np
+
+    from wellcast.plans.panel_jobs import prepared_panel
+
+    fc = stream_jobs.stream_refresh_forecasts(spark, small_dir).toPandas()
+    eligible = prepared_panel(spark, small_dir).groupBy("station").count().where("count >= 2").count()
+    assert len(fc) == 24 * eligible
+    assert (fc.groupby("station").size() == 24).all()
+    assert np.isfinite(fc["predicted_surface"]).all()

@@ -73,3 +73,61 @@ class VersionedTable:
 
     def write(self, df: DataFrame, version: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.root}/version={version}")
+
+
+class BucketedTable:
+    """A current table stored in buckets of one column, refreshed bucket by bucket.
+
+    Rows live in ``root/data/version=<v>/<bucket_col>=<b>/``.  A small
+    manifest, ``root/manifest/version=<v>``, names for every bucket the
+    version that holds it.  A refresh writes new data only for the buckets
+    its batch touches and then writes the next manifest, which is the commit:
+    if the refresh stops before that, the previous manifest still describes a
+    complete table.  The manifest has one row per bucket, so reading it on
+    the driver is bounded by the number of buckets, not by the data.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, bucket_col: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.bucket_col = bucket_col
+        self.manifests = VersionedTable(spark, self.root + "/manifest")
+
+    def _manifest(self, before: int | None = None) -> DataFrame | None:
+        return self.manifests.read() if before is None else self.manifests.read_before(before)
+
+    def _read(self, manifest: DataFrame | None, buckets: list | None = None) -> DataFrame | None:
+        if manifest is None:
+            return None
+        entries = manifest.collect()
+        if buckets is not None:
+            wanted = set(buckets)
+            entries = [e for e in entries if e["bucket"] in wanted]
+        if not entries:
+            return None
+        paths = [f"{self.root}/data/version={e['data_version']}/{self.bucket_col}={e['bucket']}" for e in entries]
+        df = self.spark.read.option("basePath", f"{self.root}/data").parquet(*paths)
+        return df.drop("version")
+
+    def read(self) -> DataFrame | None:
+        """The current table."""
+        return self._read(self._manifest())
+
+    def refresh(self, batch: DataFrame, version: int, merge_fn) -> None:
+        """Merge ``batch`` into the buckets it touches and commit as ``version``.
+
+        ``merge_fn(current_rows_or_None, batch)`` returns the new rows of those
+        buckets.  Re-running the same version rebuilds it from the versions
+        before it, so a replay after a stop gives the same table.
+        """
+        base = self._manifest(before=version)
+        touched = [r[0] for r in batch.select(self.bucket_col).distinct().collect()]
+        current = self._read(base, touched)
+        merged = merge_fn(current, batch)
+        if touched:
+            (merged.write.mode("overwrite").partitionBy(self.bucket_col)
+             .parquet(f"{self.root}/data/version={version}"))
+        entries = {} if base is None else {r["bucket"]: r["data_version"] for r in base.collect()}
+        entries.update({b: version for b in touched})
+        manifest = self.spark.createDataFrame(sorted(entries.items()), "bucket int, data_version int")
+        self.manifests.write(manifest, version)
