@@ -229,3 +229,15 @@ def test_column_name_collisions_are_rejected():
     assert normalize_column_names([" Bore Hole", "Year"]) == ["bore_hole", "year"]
     with pytest.raises(ValueError):
         normalize_column_names(["Station", " station "])
+
+
+def test_summary_of_null_forecast(spark):
+    fc = spark.createDataFrame([("n", 2025, m, None) for m in range(12)] + [("v", 2025, m, float(m % 3))
+                                                                               for m in range(12)],
+                               "station string, year int, month int, predicted_surface double")
+    rows = {(r["station"], r["year"]): r for r in reports.forecast_year_summary(fc).collect()}
+    n = rows[("n", 2025)]
+    assert (n["n_months"], n["mean_value"], n["peak_month"], n["low_month"]) == (12, None, None, None)
+    v = rows[("v", 2025)]
+    assert (v["peak_month"], v["low_month"], v["max_value"]) == ("Mar", "Jan", 2.0)
+    assert rows[("v", 2026)]["n_months"] == 0 and rows[("v", 2026)]["mean_value"] is None

@@ -2,7 +2,8 @@
 WITH stats AS (
     SELECT station, year, count(*) AS n_months, avg(predicted_surface) AS mean_value,
            max(predicted_surface) AS max_value, min(predicted_surface) AS min_value,
-           arg_max(month, (predicted_surface, -month)) AS peak, arg_min(month, (predicted_surface, month)) AS low
+           arg_max(month, CASE WHEN predicted_surface IS NOT NULL THEN (predicted_surface, -month) END) AS peak,
+           arg_min(month, CASE WHEN predicted_surface IS NOT NULL THEN (predicted_surface, month) END) AS low
     FROM fixed_model_forecast WHERE year IN (2025, 2026) GROUP BY station, year
 ),
 grid AS (SELECT DISTINCT station, y AS year FROM fixed_model_forecast, (VALUES (2025), (2026)) v(y))
