@@ -1,19 +1,20 @@
 -- reads: panel
-WITH b AS (
-    SELECT min(month) AS mo0, max(month) AS mo1, min(year) AS y0, max(year) AS y1,
-           min(station_encoded) AS s0, max(station_encoded) AS s1, min(borehole) AS b0, max(borehole) AS b1,
-           min(surface_lag_1) AS l10, max(surface_lag_1) AS l11, min(surface_lag_2) AS l20, max(surface_lag_2) AS l21
-    FROM panel
-)
+-- Min-max scaled features with bounds over all panel rows (0.0 for a constant feature).
 SELECT station, date,
-       CASE WHEN month IS NULL THEN NULL WHEN mo1 = mo0 THEN 0.0 ELSE (month - mo0) / CAST(mo1 - mo0 AS DOUBLE) END AS f_month,
-       CASE WHEN year IS NULL THEN NULL WHEN y1 = y0 THEN 0.0 ELSE (year - y0) / CAST(y1 - y0 AS DOUBLE) END AS f_year,
-       CASE WHEN station_encoded IS NULL THEN NULL WHEN s1 = s0 THEN 0.0
-            ELSE (station_encoded - s0) / CAST(s1 - s0 AS DOUBLE) END AS f_station,
-       CASE WHEN borehole IS NULL THEN NULL WHEN b1 = b0 THEN 0.0 ELSE (borehole - b0) / (b1 - b0) END AS f_borehole,
-       CASE WHEN surface_lag_1 IS NULL THEN NULL WHEN l11 = l10 THEN 0.0
-            ELSE (surface_lag_1 - l10) / (l11 - l10) END AS f_lag_1,
-       CASE WHEN surface_lag_2 IS NULL THEN NULL WHEN l21 = l20 THEN 0.0
-            ELSE (surface_lag_2 - l20) / (l21 - l20) END AS f_lag_2,
+       CASE WHEN month IS NULL THEN NULL WHEN max(month) OVER () = min(month) OVER () THEN 0.0
+            ELSE (month - min(month) OVER ()) / CAST(max(month) OVER () - min(month) OVER () AS DOUBLE) END AS f_month,
+       CASE WHEN year IS NULL THEN NULL WHEN max(year) OVER () = min(year) OVER () THEN 0.0
+            ELSE (year - min(year) OVER ()) / CAST(max(year) OVER () - min(year) OVER () AS DOUBLE) END AS f_year,
+       CASE WHEN station_encoded IS NULL THEN NULL WHEN max(station_encoded) OVER () = min(station_encoded) OVER () THEN 0.0
+            ELSE (station_encoded - min(station_encoded) OVER ())
+                 / CAST(max(station_encoded) OVER () - min(station_encoded) OVER () AS DOUBLE) END AS f_station,
+       CASE WHEN borehole IS NULL THEN NULL WHEN max(borehole) OVER () = min(borehole) OVER () THEN 0.0
+            ELSE (borehole - min(borehole) OVER ()) / (max(borehole) OVER () - min(borehole) OVER ()) END AS f_borehole,
+       CASE WHEN surface_lag_1 IS NULL THEN NULL WHEN max(surface_lag_1) OVER () = min(surface_lag_1) OVER () THEN 0.0
+            ELSE (surface_lag_1 - min(surface_lag_1) OVER ())
+                 / (max(surface_lag_1) OVER () - min(surface_lag_1) OVER ()) END AS f_lag_1,
+       CASE WHEN surface_lag_2 IS NULL THEN NULL WHEN max(surface_lag_2) OVER () = min(surface_lag_2) OVER () THEN 0.0
+            ELSE (surface_lag_2 - min(surface_lag_2) OVER ())
+                 / (max(surface_lag_2) OVER () - min(surface_lag_2) OVER ()) END AS f_lag_2,
        surface AS label
-FROM panel, b
+FROM panel

@@ -6,7 +6,7 @@ WITH stats AS (
            arg_min(month, CASE WHEN predicted_surface IS NOT NULL THEN (predicted_surface, month) END) AS low
     FROM fixed_model_forecast WHERE year IN (2025, 2026) GROUP BY station, year
 ),
-grid AS (SELECT DISTINCT station, y AS year FROM fixed_model_forecast, (VALUES (2025), (2026)) v(y))
+grid AS (SELECT station, unnest([2025, 2026]) AS year FROM (SELECT DISTINCT station FROM fixed_model_forecast))
 SELECT g.station, CAST(g.year AS INTEGER) AS year, coalesce(s.n_months, 0) AS n_months,
        s.mean_value, s.max_value, s.min_value,
        ['Jan','Feb','Mar','Apr','May','Jun','Jul','Aug','Sep','Oct','Nov','Dec'][s.peak + 1] AS peak_month,
