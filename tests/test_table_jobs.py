@@ -112,3 +112,11 @@ def test_stream_refresh_forecasts(spark, small_dir):
     assert len(fc) == 24 * eligible
     assert (fc.groupby("station").size() == 24).all()
     assert np.isfinite(fc["predicted_surface"]).all()
+
+
+def test_incremental_refresh_resumes(spark, small_dir):
+    store = tempfile.mkdtemp(prefix="wellcast-refresh-") + "/panel"
+    first = ingest_jobs.incremental_panel_refresh(spark, small_dir, store=store, max_batches=1)
+    assert first.count() > 0
+    resumed = ingest_jobs.incremental_panel_refresh(spark, small_dir, store=store).toPandas()
+    assert_same_rows(resumed, duckdb_result(small_dir, reference_sql("prepared_panel")), key=["station", "date"])
