@@ -77,7 +77,7 @@ def test_stream_upsert_and_summary(spark, small_dir):
 def test_stream_restart_in_several_batches(spark, small_dir):
     """Readings arrive as four files; the stream runs after two, stops, and
     resumes from its checkpoint when the other two have arrived."""
-    from wellcast.streaming.readings_stream import readings_stream, start_upsert
+    from wellcast.streaming.readings_stream import readings_stream, start_upsert, station_totals
 
     readings = tables.readings(spark, small_dir)
     folder = tempfile.mkdtemp(prefix="wellcast-arrivals-")
@@ -89,7 +89,7 @@ def test_stream_restart_in_several_batches(spark, small_dir):
 
     def run():
         stream = readings_stream(spark, folder, readings.schema, max_files_per_trigger=1)
-        start_upsert(stream, root + "/current", root + "/_checkpoint").awaitTermination()
+        start_upsert(stream, root + "/current", root + "/_checkpoint", root + "/summary").awaitTermination()
 
     for i in range(2):
         arrive(i)
@@ -100,6 +100,8 @@ def test_stream_restart_in_several_batches(spark, small_dir):
     final = merge.BucketedTable(spark, root + "/current", "year").read().select(*merge.CURRENT_COLUMNS).toPandas()
     assert_same_rows(final, duckdb_result(small_dir, reference_sql("upsert_latest_readings")),
                      key=["station", "year", "month"])
+    summary = station_totals(merge.VersionedTable(spark, root + "/summary").read()).toPandas()
+    assert_same_rows(summary, duckdb_result(small_dir, reference_sql("stream_series_summary")), key=["station"])
 
 
 def test_stream_refresh_forecasts(spark, small_dir):

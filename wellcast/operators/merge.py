@@ -93,10 +93,10 @@ class BucketedTable:
         self.bucket_col = bucket_col
         self.manifests = VersionedTable(spark, self.root + "/manifest")
 
-    def _manifest(self, before: int | None = None) -> DataFrame | None:
+    def manifest(self, before: int | None = None) -> DataFrame | None:
         return self.manifests.read() if before is None else self.manifests.read_before(before)
 
-    def _read(self, manifest: DataFrame | None, buckets: list | None = None) -> DataFrame | None:
+    def read_buckets(self, manifest: DataFrame | None, buckets: list | None = None) -> DataFrame | None:
         if manifest is None:
             return None
         entries = manifest.collect()
@@ -111,7 +111,7 @@ class BucketedTable:
 
     def read(self) -> DataFrame | None:
         """The current table."""
-        return self._read(self._manifest())
+        return self.read_buckets(self.manifest())
 
     def refresh(self, batch: DataFrame, version: int, merge_fn) -> None:
         """Merge ``batch`` into the buckets it touches and commit as ``version``.
@@ -120,9 +120,9 @@ class BucketedTable:
         buckets.  Re-running the same version rebuilds it from the versions
         before it, so a replay after a stop gives the same table.
         """
-        base = self._manifest(before=version)
+        base = self.manifest(before=version)
         touched = [r[0] for r in batch.select(self.bucket_col).distinct().collect()]
-        current = self._read(base, touched)
+        current = self.read_buckets(base, touched)
         merged = merge_fn(current, batch)
         if touched:
             (merged.write.mode("overwrite").partitionBy(self.bucket_col)
