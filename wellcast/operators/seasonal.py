@@ -81,3 +81,21 @@ def trend_direction(decomposed: DataFrame, key: str = "station", period: int = 1
         F.avg(F.when(F.col("t") >= F.col("n") - period, F.col("trend"))).alias("last_level"))
     rose = F.col("last_level") > F.col("first_level")
     return g.withColumn("direction", F.when(rose, F.lit("Increasing")).otherwise(F.lit("Decreasing")))
+
+
+def seasonal_anomalies(decomposed: DataFrame, key: str = "station", threshold: float = 3.5) -> DataFrame:
+    """Months whose residual is far outside the series' usual residual spread.
+
+    The spread is the median absolute deviation of the residuals from their
+    median, scaled by 1.4826 to estimate a standard deviation; a month is
+    flagged when ``|resid - median| / spread > threshold``.  Series whose
+    residuals do not vary (spread 0) flag nothing.  Medians are exact
+    per-series aggregates; a series has one row per month.
+    """
+    rows = decomposed.where(F.col("resid").isNotNull())
+    centre = rows.groupBy(key).agg(F.percentile("resid", 0.5).alias("_median"))
+    dev = rows.join(centre, key).withColumn("_dev", F.abs(F.col("resid") - F.col("_median")))
+    spread = dev.groupBy(key).agg((F.percentile("_dev", 0.5) * F.lit(1.4826)).alias("_spread"))
+    scored = dev.join(spread, key).withColumn("score", F.try_divide(F.col("_dev"), F.col("_spread")))
+    return scored.where(F.col("score") > threshold).select(
+        key, "date", "observed", "trend", "seasonal", "resid", "score")

@@ -69,3 +69,8 @@ def historical_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("station", "first_year", "last_year", "n_rows", "surface_mean", "borehole_mean",
                       "surface_slope", "borehole_slope", "cv", "variability_label", "peak_month",
                       "trough_month", "amplitude", "trend_direction")
+
+
+def seasonal_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months of eligible stations whose decomposition residual is unusually large."""
+    return seasonal.seasonal_anomalies(_decomposition(spark, tables_dir))
