@@ -42,3 +42,29 @@ def test_uploads_round_trip_and_parse(spark):
     }
     reasons = {(r.upload_id, r.line_no): r.reason for r in rejected.collect()}
     assert reasons == {(1, 4): "field_count", (1, 5): "bad_year", (1, 6): "bad_month"}
+
+
+def test_panel_csv_round_trip(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from wellcast.functions.columns import MONTH_ABBREVIATIONS
+    from wellcast.plans.panel_jobs import prepared_panel
+    from wellcast.sources.csv_panel import read_panel_csv
+
+    panel = prepared_panel(spark, small_dir).where(F.col("surface").isNotNull() & F.col("borehole").isNotNull())
+    names = F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS])
+    padded = panel.select(
+        F.col("year").cast("string").alias(" Year "),
+        F.concat(F.lit("  "), F.element_at(names, F.col("month") + 1)).alias("Month"),
+        F.col("station").alias("Station"),
+        F.format_string(" %.1f ", "surface").alias("Surface"),
+        F.format_string("%.1f  ", "borehole").alias("Bore Hole"))
+    folder = tempfile.mkdtemp(prefix="wellcast-csv-") + "/panel"
+    padded.write.option("header", "true").option("ignoreLeadingWhiteSpace", "false") \
+        .option("ignoreTrailingWhiteSpace", "false").csv(folder)
+    back = read_panel_csv(spark, folder)
+    assert back.columns == ["year", "month", "station", "surface", "bore_hole"]
+    expected = panel.select("year", F.element_at(names, F.col("month") + 1).alias("m"), "station",
+                            F.round("surface", 1).alias("surface"), F.round("borehole", 1).alias("bore_hole"))
+    got = back.select("year", F.trim("month").alias("m"), "station", "surface", "bore_hole")
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
