@@ -241,3 +241,21 @@ def test_summary_of_null_forecast(spark):
     v = rows[("v", 2025)]
     assert (v["peak_month"], v["low_month"], v["max_value"]) == ("Mar", "Jan", 2.0)
     assert rows[("v", 2026)]["n_months"] == 0 and rows[("v", 2026)]["mean_value"] is None
+
+
+def test_late_returns_use_utc_dates(spark):
+    from wellcast.operators.audit import late_returns
+
+    # Made-up files: one arrives at 23:30 UTC on the due date's eve, one just after midnight UTC.
+    subs = spark.createDataFrame(
+        [("U1", 2020, 1, dt.datetime(2020, 3, 31, 23, 30, tzinfo=dt.timezone.utc)),
+         ("U1", 2020, 1, dt.datetime(2020, 4, 1, 0, 30, tzinfo=dt.timezone.utc))],
+        "utility_code string, period_year int, period_month int, received_at timestamp")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/Los_Angeles", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            r = late_returns(subs).first()
+            assert (r["files"], r["late_files"], r["late_share"]) == (2, 1, 0.5), zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)

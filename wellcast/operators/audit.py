@@ -126,7 +126,9 @@ def late_returns(submissions: DataFrame, months_late: int = 2) -> DataFrame:
     ``months_late`` whole months after the month ended, and their share."""
     period_start = F.make_date("period_year", "period_month", F.lit(1))
     due = F.add_months(period_start, months_late + 1)
-    late = F.to_date("received_at") >= due
+    # Arrival instants are compared by their UTC calendar date, whatever the session time zone.
+    arrived = F.to_date(F.convert_timezone(None, F.lit("UTC"), F.col("received_at").cast("timestamp_ntz")))
+    late = arrived >= due
     g = submissions.groupBy("utility_code", "period_year", "period_month").agg(
         F.count(F.lit(1)).alias("files"), F.count(F.when(late, F.lit(1))).alias("late_files"))
     return g.withColumn("late_share", F.col("late_files") / F.col("files"))
