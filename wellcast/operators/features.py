@@ -78,25 +78,25 @@ def holdout_split(rows: DataFrame, ids=("station", "date"), test_fraction: float
 
     The marks depend only on the ids and the seed, never on partitioning or
     row order.  Rows are counted per hash bucket (at most ``2^bucket_bits``
-    buckets); whole buckets below the cut are test rows, whole buckets above
-    it are training rows, and only the one bucket holding the cut is ranked.
+    buckets); the bucket holding the cut and the number of rows before it
+    (two numbers) come back to the driver.  Every other row is then marked by
+    a narrow comparison of its bucket, and only the rows of the cut bucket
+    are ranked, so the full data is never shuffled.
     """
     ids = list(ids)
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in ids])
     hashed = rows.withColumn("_h", h).withColumn("_b", F.shiftright(F.col("_h"), 64 - bucket_bits))
     counts = hashed.groupBy("_b").agg(F.count(F.lit(1)).alias("_c"))
+    # One row per bucket (bounded by 2^bucket_bits), so these windows are small.
+    running = F.sum("_c").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow))
     total = F.sum("_c").over(Window.partitionBy())
-    before = F.coalesce(F.sum("_c").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)),
-                        F.lit(0))
-    # One row per bucket (bounded by 2^bucket_bits), so this window is small.
-    buckets = counts.select("_b", "_c", before.alias("_before"),
-                            F.ceil(total * F.lit(test_fraction)).alias("_k"))
-    joined = hashed.join(buckets, "_b")
-    whole_in = F.col("_before") + F.col("_c") <= F.col("_k")
-    whole_out = F.col("_before") >= F.col("_k")
-    settled = joined.where(whole_in | whole_out).withColumn("is_test", whole_in)
-    cut = joined.where(~(whole_in | whole_out))
+    cumulative = counts.select("_b", "_c", running.alias("_upto"), F.ceil(total * F.lit(test_fraction)).alias("_k"))
+    cut = cumulative.where(F.col("_upto") >= F.col("_k")).orderBy("_b").select(
+        "_b", (F.col("_upto") - F.col("_c")).alias("_before"), "_k").first()
+    if cut is None or cut["_k"] == 0:
+        return hashed.withColumn("is_test", F.lit(False)).drop("_h", "_b")
+    b, before, k = cut["_b"], cut["_before"], cut["_k"]
+    settled = hashed.where(F.col("_b") != F.lit(b)).withColumn("is_test", F.col("_b") < F.lit(b))
     rank = F.row_number().over(Window.partitionBy("_b").orderBy("_h", *ids))
-    ranked = cut.withColumn("is_test", F.col("_before") + rank <= F.col("_k"))
-    out = settled.unionByName(ranked)
-    return out.drop("_h", "_b", "_c", "_before", "_k")
+    ranked = hashed.where(F.col("_b") == F.lit(b)).withColumn("is_test", rank <= F.lit(k - before))
+    return settled.unionByName(ranked).drop("_h", "_b")
