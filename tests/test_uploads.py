@@ -68,3 +68,40 @@ def test_panel_csv_round_trip(spark, small_dir):
                             F.round("surface", 1).alias("surface"), F.round("borehole", 1).alias("bore_hole"))
     got = back.select("year", F.trim("month").alias("m"), "station", "surface", "bore_hole")
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_panel_from_csv_matches_panel(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from wellcast.functions.columns import MONTH_ABBREVIATIONS
+    from wellcast.plans.panel_jobs import panel_from_csv, prepared_panel
+
+    panel = prepared_panel(spark, small_dir)
+    names = F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS])
+    csv = panel.orderBy("station", "year", "month").select(
+        F.col("year").cast("string").alias("Year"),
+        F.concat(F.lit("  "), F.element_at(names, F.col("month") + 1)).alias("Month"),
+        F.col("station").alias("Station"),
+        F.when(F.col("surface").isNotNull(), F.format_string(" %s ", F.col("surface").cast("string"))).alias("Surface"),
+        F.when(F.col("borehole").isNotNull(), F.format_string("%s ", F.col("borehole").cast("string"))).alias("Borehole"))
+    folder = tempfile.mkdtemp(prefix="wellcast-panelcsv-") + "/panel"
+    csv.write.option("header", "true").option("ignoreLeadingWhiteSpace", "false") \
+        .option("ignoreTrailingWhiteSpace", "false").csv(folder)
+    back = panel_from_csv(spark, folder)
+    assert back.exceptAll(panel).count() == 0 and panel.exceptAll(back).count() == 0
+
+
+def test_panel_from_dirty_csv(spark, tmp_path):
+    from wellcast.plans.panel_jobs import panel_from_csv
+
+    # A made-up file with padded numbers, empty cells, a blank station and a bad month.
+    text = "Year,Month,Station,Surface,Bore Hole\n2020,  Jan,b, 1.0 ,\n2020,  Feb,,2.0  ,0.5\n" \
+           "2020,  Jan,a,, 0.7\n2020,  Feb,a, 4.0 ,\n2020,jan,a,9,9\n"
+    (tmp_path / "panel.csv").write_text(text)
+    rows = {(r.station, r.month): r for r in panel_from_csv(spark, str(tmp_path)).collect()}
+    assert set(rows) == {("a", 0), ("a", 1), ("b", 0), ("b", 1)}
+    assert (rows[("b", 1)].surface, rows[("b", 1)].borehole) == (2.0, 0.5)
+    assert rows[("a", 0)].surface is None and rows[("a", 1)].borehole == 0.7
+    assert (rows[("a", 0)].station_encoded, rows[("b", 0)].station_encoded) == (0, 1)
+    whole = {(r.station, r.month): r for r in panel_from_csv(spark, str(tmp_path), whole_file_fill=True).collect()}
+    assert whole[("a", 0)].surface == 2.0 and whole[("b", 0)].borehole is None

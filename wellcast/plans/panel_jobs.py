@@ -120,3 +120,35 @@ def unregistered_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     registry = tables.plants(spark, tables_dir).select("station")
     counts = panel.groupBy("station").agg(F.count(F.lit(1)).alias("n_rows"))
     return counts.join(registry, "station", "left_anti")
+
+
+def panel_from_csv(spark: SparkSession, path: str, whole_file_fill: bool = False) -> DataFrame:
+    """Prepared panel from panel CSV files (``Year, Month, Station, Surface, Borehole``).
+
+    Blank station and year cells take the value above them in file order.
+    With ``whole_file_fill`` every blank cell, measures included, takes the
+    value above it in file order, across stations (the behaviour of a plain
+    spreadsheet fill); otherwise measures are filled within each station in
+    date order.  Lines with an invalid month are dropped; when a
+    station-month appears twice, the later line in file order wins.  Codes,
+    lags and dates are then added as for return lines.
+    """
+    from wellcast.functions.columns import month_code
+    from wellcast.operators.ordering import fill_down_global
+    from wellcast.operators.panel import panel_from_revisions
+    from wellcast.sources.csv_panel import read_panel_csv
+
+    raw = read_panel_csv(spark, path, with_order=True)
+    if "bore_hole" in raw.columns and "borehole" not in raw.columns:
+        raw = raw.withColumnRenamed("bore_hole", "borehole")
+    raw = raw.select("station", "year", "month", "surface", "borehole",
+                     F.col("file_order.file").alias("_file"), F.col("file_order.start").alias("_start"),
+                     F.col("file_order.row").alias("_row"))
+    fill_cols = ["station", "year", "month", "surface", "borehole"] if whole_file_fill else ["station", "year"]
+    filled = fill_down_global(raw, fill_cols, ["_file", "_start", "_row"])
+    lines = (filled.withColumn("month", month_code("month"))
+             .where(F.col("station").isNotNull() & F.col("year").isNotNull() & F.col("month").isNotNull()))
+    last = lines.groupBy("station", "year", "month").agg(
+        F.max_by(F.struct("surface", "borehole"), F.struct("_file", "_start", "_row")).alias("_v"))
+    latest = last.select("station", "year", "month", "_v.surface", "_v.borehole")
+    return panel_from_revisions(latest)

@@ -30,21 +30,28 @@ def normalize_columns(df: DataFrame) -> DataFrame:
 
 
 def read_panel_csv(spark: SparkSession, path: str,
-                   numeric=("year", "surface", "borehole", "bore_hole")) -> DataFrame:
+                   numeric=("year", "surface", "borehole", "bore_hole"), with_order: bool = False) -> DataFrame:
     """Raw panel rows from CSV files at ``path`` (file or folder).
 
     ``year`` becomes an integer, ``surface`` and ``borehole`` (or ``bore_hole``) doubles (NaN as
     NULL); ``month`` and ``station`` stay text.  A missing path raises.
+    With ``with_order`` the rows also carry ``file_order``, a struct
+    (file, split start, row id) that sorts them in file order.
     """
     header = spark.read.option("header", "true").csv(path).columns
     schema = ", ".join(f"`{c}` STRING" for c in header)
-    raw = normalize_columns(spark.read.option("header", "true").schema(schema).csv(path))
+    scan = spark.read.option("header", "true").schema(schema).csv(path)
+    order = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+                     F.monotonically_increasing_id().alias("row"))
+    raw = normalize_columns(scan.select(*scan.columns, order.alias("__file_order")) if with_order else scan)
     cols = []
     for c in raw.columns:
         if c in numeric:
             target = "int" if c == "year" else "double"
             value = strip_whitespace(F.col(c)).try_cast(target)
             cols.append((nan_to_null(value) if target == "double" else value).alias(c))
+        elif c == "__file_order":
+            cols.append(F.col(c).alias("file_order"))
         else:
             cols.append(F.col(c))
     return raw.select(*cols)
