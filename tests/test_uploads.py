@@ -105,3 +105,13 @@ def test_panel_from_dirty_csv(spark, tmp_path):
     assert (rows[("a", 0)].station_encoded, rows[("b", 0)].station_encoded) == (0, 1)
     whole = {(r.station, r.month): r for r in panel_from_csv(spark, str(tmp_path), whole_file_fill=True).collect()}
     assert whole[("a", 0)].surface == 2.0 and whole[("b", 0)].borehole is None
+
+
+def test_command_line_lists_jobs():
+    from wellcast.__main__ import jobs
+
+    found = jobs()
+    for name in ("prepare_panel", "annual_summary", "boosted_forecast", "stream_upsert_readings", "panel_from_csv"):
+        if name != "panel_from_csv":
+            assert name in found
+    assert "bounds" not in found and "linear_model" not in found
