@@ -111,7 +111,6 @@ def test_command_line_lists_jobs():
     from wellcast.__main__ import jobs
 
     found = jobs()
-    for name in ("prepare_panel", "annual_summary", "boosted_forecast", "stream_upsert_readings", "panel_from_csv"):
-        if name != "panel_from_csv":
-            assert name in found
+    for name in ("prepare_panel", "annual_summary", "boosted_forecast", "stream_upsert_readings"):
+        assert name in found
     assert "bounds" not in found and "linear_model" not in found
