@@ -122,3 +122,29 @@ def test_incremental_refresh_resumes(spark, small_dir):
     assert first.count() > 0
     resumed = ingest_jobs.incremental_panel_refresh(spark, small_dir, store=store).toPandas()
     assert_same_rows(resumed, duckdb_result(small_dir, reference_sql("prepared_panel")), key=["station", "date"])
+
+
+def test_bucketed_table_commits(spark):
+    root = tempfile.mkdtemp(prefix="wellcast-buckets-") + "/t"
+    table = merge.BucketedTable(spark, root, "year")
+
+    def keep_max(current, batch):
+        rows = batch if current is None else current.unionByName(batch)
+        return rows.groupBy("year", "k").agg(F.max("v").alias("v"))
+
+    def batch(rows):
+        return spark.createDataFrame(rows, "year int, k string, v int")
+
+    table.refresh(batch([(2020, "a", 1), (2021, "b", 5)]), 0, keep_max)
+    table.refresh(batch([(2021, "b", 7), (2022, "c", 2)]), 1, keep_max)
+    # Data written for version 2 without its manifest is not part of the table.
+    batch([(2020, "a", 99)]).write.partitionBy("year").parquet(root + "/data/version=2")
+    snapshot = sorted(tuple(r) for r in table.read().select("year", "k", "v").collect())
+    assert snapshot == [(2020, "a", 1), (2021, "b", 7), (2022, "c", 2)]
+    # Replaying version 1 rebuilds it from version 0 and gives the same table.
+    table.refresh(batch([(2021, "b", 7), (2022, "c", 2)]), 1, keep_max)
+    assert sorted(tuple(r) for r in table.read().select("year", "k", "v").collect()) == snapshot
+    # An empty batch commits a new version without touching any bucket.
+    table.refresh(batch([]), 3, keep_max)
+    assert table.manifests.latest_version() == 3
+    assert sorted(tuple(r) for r in table.read().select("year", "k", "v").collect()) == snapshot
