@@ -89,13 +89,16 @@ def seasonal_anomalies(decomposed: DataFrame, key: str = "station", threshold: f
     The spread is the median absolute deviation of the residuals from their
     median, scaled by 1.4826 to estimate a standard deviation; a month is
     flagged when ``|resid - median| / spread > threshold``.  Series whose
-    residuals do not vary (spread 0) flag nothing.  Medians are exact
-    per-series aggregates; a series has one row per month.
+    residuals do not vary flag nothing: a spread below ``1e-9`` of the
+    series' largest absolute value is rounding noise, not variation.
+    Medians are exact per-series aggregates; a series has one row per month.
     """
     rows = decomposed.where(F.col("resid").isNotNull())
     centre = rows.groupBy(key).agg(F.percentile("resid", 0.5).alias("_median"))
     dev = rows.join(centre, key).withColumn("_dev", F.abs(F.col("resid") - F.col("_median")))
-    spread = dev.groupBy(key).agg((F.percentile("_dev", 0.5) * F.lit(1.4826)).alias("_spread"))
-    scored = dev.join(spread, key).withColumn("score", F.try_divide(F.col("_dev"), F.col("_spread")))
+    spread = dev.groupBy(key).agg((F.percentile("_dev", 0.5) * F.lit(1.4826)).alias("_spread"),
+                                  F.max(F.abs("observed")).alias("_scale"))
+    spread = spread.where(F.col("_spread") > F.lit(1e-9) * F.col("_scale"))
+    scored = dev.join(spread, key).withColumn("score", F.col("_dev") / F.col("_spread"))
     return scored.where(F.col("score") > threshold).select(
         key, "date", "observed", "trend", "seasonal", "resid", "score")
