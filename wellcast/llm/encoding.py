@@ -17,32 +17,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-import zstandard
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from wellcast.llm.bpe import SharedBpe, binary_parts, cut_pieces, tokenizer_file
 from wellcast.llm.tables import read_table, shuffle_partitions
-from wellcast.llm.words import hash_pieces, slices
-
-
-def pack(numbers: np.ndarray) -> bytes:
-    """Compress 32-bit numbers, one byte plane after another."""
-    planes = numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T
-    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
-
-
-def unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8)
-    return np.ascontiguousarray(planes.reshape(4, -1).T).view("<u4").ravel()
-
-
-def slice_key(batch: pa.RecordBatch, pieces: pa.Array) -> int:
-    """A number for a slice that depends on its rows alone, so that a task run again gives the same one."""
-    key = xxhash.xxh3_64(binary_parts(pieces)[0])
-    key.update(batch.column("doc_id").cast(pa.int64()).fill_null(-1).to_numpy())
-    key.update(str(len(pieces)))
-    return int(np.uint64(key.intdigest()).view(np.int64))
+from wellcast.llm.packed_numbers import pack, unpack
+from wellcast.llm.words import hash_pieces, slice_key, slices
 
 
 def distinct_words(buckets: int):
@@ -59,7 +39,7 @@ def distinct_words(buckets: int):
             used = np.flatnonzero(np.diff(bounds))
             offsets = np.append(bounds[used], bounds[-1]).astype(np.int32)
             yield pa.RecordBatch.from_arrays([
-                pa.array(np.full(len(used), slice_key(batch, pieces))),
+                pa.array(np.full(len(used), slice_key(batch))),
                 pa.array(used.astype(np.int32)),
                 pa.ListArray.from_arrays(offsets, pa.array(order.astype(np.int32))),
                 pa.ListArray.from_arrays(offsets, words.take(pa.array(order)).cast(pa.binary())),
@@ -73,10 +53,10 @@ def numbered_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         pieces, bounds = cut_pieces(batch.column("text"))
         numbers = np.asarray(pieces.dictionary_encode().indices)
         yield pa.RecordBatch.from_arrays([
-            pa.array([slice_key(batch, pieces)]),
+            pa.array([slice_key(batch)]),
             pa.array([batch.column("doc_id").to_pylist()], pa.list_(pa.int64())),
             pa.array([bounds.tolist()], pa.list_(pa.int64())),
-            pa.array([pack(numbers)], pa.binary()),
+            pa.array([pack(numbers.astype(np.uint32))], pa.binary()),
         ], ["slice", "doc_ids", "bounds", "numbers"])
 
 

@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 #: White space between words: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = (32, 9, 10, 11, 12, 13)
@@ -65,6 +66,15 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text",
             at = end
 
 
+def slice_key(batch: pa.RecordBatch) -> int:
+    """A number for a slice that depends on its rows alone, so that a task run again gives the same one."""
+    data, offsets = text_bytes(batch.column("text"))
+    key = xxhash.xxh3_64(np.ascontiguousarray(data))
+    key.update(np.ascontiguousarray(offsets))
+    key.update(batch.column("doc_id").cast(pa.int64()).fill_null(-1).to_numpy())
+    return int(np.uint64(key.intdigest()).view(np.int64))
+
+
 def split_words(texts: pa.Array, lower: bool = True, between: np.ndarray = IS_SPACE) -> Words:
     """Runs of characters other than ASCII white space; ``lower`` turns A-Z into a-z.
 
