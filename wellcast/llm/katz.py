@@ -196,30 +196,28 @@ def score_pairs(unigrams: Unigrams, frequent: int):
         n_words = int(word[-1]) + 1
         by_count = np.zeros((n_words, SMALL + 1), np.uint64)
         np.add.at(by_count, (word[seen > 0], np.minimum(seen[seen > 0], SMALL + 1) - 1), 1)
-        mass = np.bincount(word, weights=np.where(seen > 0, unigrams.probability(n_second[one]), 0), minlength=n_words)
-
-        r, w = seen[pair], word[pair]
-        known_first, often = n_first > 0, n_first > frequent
-        p = np.log10(unigrams.probability(n_second))
-        n = np.log10(np.maximum(n_first, 1))
-        backs_off = (r == 0) & known_first
-        score = np.where(r > 0, np.log10(np.maximum(np.where(r > SMALL, r - FIXED, r), 1)) - n, p)
-        score[backs_off & ~often] -= (n + np.log10(np.maximum(1 - mass[w], 1e-300)))[backs_off & ~often]
-        base = np.log10((n_second + np.uint64(1)) / (unigrams.tokens + unigrams.words + 1))
-        values = (np.ones(len(r)), n_second > 0, base, score, *(r == k for k in range(1, SMALL + 1)))
+        mass = np.bincount(word, weights=np.where(seen > 0, unigrams.probability(n_second[one].astype(np.int64)), 0), minlength=n_words)
 
+        by_part = zip(table.column("slice").to_pylist(), table.column("doc_ids").to_pylist(), np.cumsum(sizes), sizes, strict=True)
         rows = []
-        at = np.append(0, np.cumsum(sizes))
-        for i, (name, doc_ids) in enumerate(zip(table.column("slice").to_pylist(), table.column("doc_ids").to_pylist(), strict=True)):
-            here = slice(at[i], at[i + 1])
-            sums = [np.bincount(row[here], weights=v[here]) for v in values]
-            events = np.flatnonzero(backs_off[here] & ~often[here]) + at[i]
-            open_events = np.flatnonzero(backs_off[here] & often[here]) + at[i]
+        for name, doc_ids, end, size in by_part:
+            here = slice(end - size, end)
+            r, w, at = seen[pair[here]], word[pair[here]], row[here]
+            n, n_next = n_first[here].astype(np.int64), n_second[here].astype(np.int64)
+            log_n = np.log10(np.maximum(n, 1))
+            score = np.where(r > 0, np.log10(np.maximum(np.where(r > SMALL, r - FIXED, r), 1)) - log_n,
+                             np.log10(unigrams.probability(n_next)))
+            backs_off = (r == 0) & (n > 0)
+            own, spread = np.flatnonzero(backs_off & (n <= frequent)), np.flatnonzero(backs_off & (n > frequent))
+            score[own] -= log_n[own] + np.log10(np.maximum(1 - mass[w[own]], 1e-300))
+            base = np.log10((n_next + 1) / (unigrams.tokens + unigrams.words + 1))
+            counts = [np.bincount(at, weights=x).astype(np.uint32) for x in (np.ones(size), n_next > 0)]
+            seen_counts = [np.bincount(at, weights=r == k).astype(np.uint32) for k in range(1, SMALL + 1)]
             rows.append({
                 "kind": "scores", "slice": name, "doc_ids": doc_ids,
-                "sums": [pack(s if c in ("base", "score") else s.astype(np.uint32)) for c, s in zip(SUMS, sums, strict=True)],
-                "backoffs": [pack(row[events]), *(pack(by_count[w[events], k]) for k in range(SMALL + 1))] if len(events) else None,
-                "frequent_backoffs": [pack(row[open_events]), pack(first[open_events])] if len(open_events) else None})
+                "sums": [pack(x) for x in (*counts, *(np.bincount(at, weights=x) for x in (base, score)), *seen_counts)],
+                "backoffs": [pack(at[own]), *(pack(by_count[w[own], k]) for k in range(SMALL + 1))] if len(own) else None,
+                "frequent_backoffs": [pack(at[spread]), pack(first[here][spread])] if len(spread) else None})
         some = seen > 0
         hot = np.flatnonzero(n_first[one][begins] > frequent)
         rows.append({
