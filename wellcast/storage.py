@@ -63,7 +63,7 @@ def write_table(df: DataFrame, name: str, partition_by: list[str] | None = None,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
-    return spark.read.parquet(target)
+    return spark.read.schema(df.schema).parquet(target)
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
