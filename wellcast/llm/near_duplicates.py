@@ -227,8 +227,9 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
         orders.repartitionByRange(shuffle_partitions(spark), *keys).sortWithinPartitions(*keys)
         .mapInArrow(candidates_in_order, "a long, b long").distinct(), "candidates")
 
+    # How many documents have candidates has no bound, so their ids are never broadcast.
     asked = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = write_table(docs.join(asked, "doc_id", "left_semi").mapInArrow(sets_of, "doc_id long, shingles binary"), "shingles")
+    sets = write_table(docs.join(asked.hint("merge"), "doc_id", "left_semi").mapInArrow(sets_of, "doc_id long, shingles binary"), "shingles")
     of_a, of_b = (sets.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"of_{x}")) for x in "ab")
     links = pairs.join(of_b, "b").join(of_a, "a").select("a", "b", "of_a", "of_b").mapInArrow(confirm(percent), "a long, b long")
 
