@@ -37,13 +37,15 @@ def distinct_words(buckets: int):
             order = np.argsort(bucket, kind="stable")
             bounds = np.searchsorted(bucket[order], np.arange(buckets + 1))
             used = np.flatnonzero(np.diff(bounds))
-            offsets = np.append(bounds[used], bounds[-1]).astype(np.int32)
+            data, offsets = binary_parts(words.take(pa.array(order)))
+            parts = list(zip(bounds[used], bounds[used + 1], strict=True))
             yield pa.RecordBatch.from_arrays([
                 pa.array(np.full(len(used), slice_key(batch))),
                 pa.array(used.astype(np.int32)),
-                pa.ListArray.from_arrays(offsets, pa.array(order.astype(np.int32))),
-                pa.ListArray.from_arrays(offsets, words.take(pa.array(order)).cast(pa.binary())),
-            ], ["slice", "bucket", "numbers", "words"])
+                pa.array([pack(order[i:j].astype(np.uint32)) for i, j in parts], pa.binary()),
+                pa.array([pack(np.diff(offsets[i: j + 1]).astype(np.uint32)) for i, j in parts], pa.binary()),
+                pa.array([pack(data[offsets[i]: offsets[j]]) for i, j in parts], pa.binary()),
+            ], ["slice", "bucket", "numbers", "lengths", "words"])
     return run
 
 
@@ -63,28 +65,32 @@ def numbered_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def encode_once(bpe: SharedBpe):
     """Encode the distinct words of one bucket, and answer every slice that asked for them."""
     def run(table: pa.Table) -> pa.Table:
-        asked = table.column("words").combine_chunks()
-        coded = asked.flatten().cast(pa.large_binary()).dictionary_encode()
+        lengths, data = ([unpack(x) for x in table.column(c).to_pylist()] for c in ("lengths", "words"))
+        offsets = np.append(0, np.cumsum(np.concatenate(lengths), dtype=np.int64))
+        asked = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1,
+                                      [None, pa.py_buffer(offsets), pa.py_buffer(np.concatenate(data))])
+        coded = asked.dictionary_encode()
         ids = bpe.get().encode_pieces(coded.dictionary).take(coded.indices)
-        bounds = np.append(0, np.cumsum(np.asarray(asked.value_lengths()))).astype(np.int32)
-        lengths = pa.ListArray.from_arrays(bounds, ids.value_lengths())
-        starts = np.asarray(ids.offsets)
-        flat = pa.ListArray.from_arrays((starts - starts[0])[bounds].astype(np.int32), ids.flatten())
-        return pa.table({"slice": table.column("slice"), "numbers": table.column("numbers"),
-                         "lengths": lengths, "ids": flat})
+        flat, starts = np.asarray(ids.flatten()).astype(np.uint32), np.asarray(ids.offsets)
+        starts = starts - starts[0]
+        ends = np.cumsum([len(x) for x in lengths])
+        parts = list(zip(np.append(0, ends[:-1]), ends, strict=True))
+        return pa.table({
+            "slice": table.column("slice"), "numbers": table.column("numbers"),
+            "lengths": pa.array([pack(np.diff(starts[i: j + 1]).astype(np.uint32)) for i, j in parts], pa.binary()),
+            "ids": pa.array([pack(flat[starts[i]: starts[j]]) for i, j in parts], pa.binary())})
     return run
 
 
 def join_by_position(texts: pa.Table, answers: pa.Table) -> pa.Table:
     """Put the ids of each word back where the texts of the slice have it."""
     if answers.num_rows:
-        numbers = np.asarray(answers.column("numbers").combine_chunks().flatten())
-        lengths = np.asarray(answers.column("lengths").combine_chunks().flatten())
-        ids = answers.column("ids").combine_chunks().flatten()
+        numbers, lengths, ids = (np.concatenate([unpack(x) for x in answers.column(c).to_pylist()]).astype(np.int32)
+                                 for c in ("numbers", "lengths", "ids"))
         order = np.argsort(numbers, kind="stable")
         order = order[np.append(True, np.diff(numbers[order]) > 0)]
         offsets = np.append(0, np.cumsum(lengths)).astype(np.int32)
-        by_number = pa.ListArray.from_arrays(offsets, ids).take(pa.array(order))
+        by_number = pa.ListArray.from_arrays(offsets, pa.array(ids)).take(pa.array(order))
     doc_ids, encoded = [], []
     for row in texts.to_pylist():
         doc_ids += row["doc_ids"]
@@ -111,9 +117,9 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, buckets: int | None = Non
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     answers = rows.mapInArrow(
         distinct_words(buckets or 4 * shuffle_partitions(spark)),
-        "slice long, bucket int, numbers array<int>, words array<binary>",
+        "slice long, bucket int, numbers binary, lengths binary, words binary",
     ).groupBy("bucket").applyInArrow(
-        encode_once(bpe), "slice long, numbers array<int>, lengths array<int>, ids array<int>")
+        encode_once(bpe), "slice long, numbers binary, lengths binary, ids binary")
     texts = rows.mapInArrow(numbered_texts, "slice long, doc_ids array<long>, bounds array<long>, numbers binary")
     return texts.groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(
         join_by_position, "doc_id long, ids binary")
