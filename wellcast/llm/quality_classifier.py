@@ -143,6 +143,19 @@ def add_scores(docs: DataFrame, model: Model | None) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, score double")
 
 
+def keep_good(docs: DataFrame, model: Model | None, bar: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` whose text scores at least ``bar``; all rows if there is no model."""
+    if model is None:
+        return docs
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            scores = probability(compressed_sizes(batch.column("text"), model), np.array(model.weights))
+            yield batch.filter(pa.array(scores >= bar))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def fold(parts: int) -> Column:
     """Which of ``parts`` folds a document is in, by a checksum of its id."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
