@@ -259,3 +259,27 @@ def test_late_returns_use_utc_dates(spark):
             assert (r["files"], r["late_files"], r["late_share"]) == (2, 1, 0.5), zone
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_constant_series_have_no_correlation_however_they_are_split(spark):
+    from wellcast.operators import describe
+
+    rows = [(f"s{i}", 0.1 * i + 0.7, float(k), float(k)) for i in range(300) for k in range(23)]
+    panel = spark.createDataFrame(rows, "station string, surface double, borehole double, guess double").repartition(11)
+    assert describe.per_series_correlation(panel).where("corr is not null").count() == 0
+    scores = describe.regression_scores(panel, "surface", "guess", ["station"])
+    assert scores.where("r2 <> 0").count() == 0
+    perfect = describe.regression_scores(panel.withColumn("guess", panel["surface"]), "surface", "guess", ["station"])
+    assert perfect.where("r2 <> 1").count() == 0
+
+
+def test_recommendations_name_missing_values(spark):
+    """A plant whose surface production was always 0 has no historical level to compare with."""
+    from wellcast.operators import reports
+
+    panel = spark.createDataFrame([("p", 2024, m, 0.0) for m in range(1, 13)], "station string, year int, month int, surface double")
+    forecast = spark.createDataFrame([("p", y, m, 0.0) for y in (2025, 2026) for m in range(1, 13)],
+                                     "station string, year int, month int, predicted_surface double")
+    found = [r["message"] for r in reports.recommendations(reports.forecast_year_summary(forecast), panel).collect()]
+    assert len(found) == 7
+    assert not any("null" in message for message in found)

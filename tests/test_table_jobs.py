@@ -148,3 +148,45 @@ def test_bucketed_table_commits(spark):
     table.refresh(batch([]), 3, keep_max)
     assert table.manifests.latest_version() == 3
     assert sorted(tuple(r) for r in table.read().select("year", "k", "v").collect()) == snapshot
+
+
+def test_files_that_arrive_later_are_applied_on_a_rerun(spark, small_dir, tmp_path):
+    """New files, some from years that an earlier run covered, reach both stored tables and the session's panel."""
+    from wellcast.plans.panel_jobs import prepared_panel
+
+    readings = tables.readings(spark, small_dir)
+    folder = f"file://{tmp_path}/tables"
+    early = (F.year("received_at") < 2016) & (F.pmod("submission_id", F.lit(3)) != 0)
+    readings.where(early).repartition(3).write.parquet(f"{folder}/readings.parquet")
+    stores = [f"{tmp_path}/current", f"{tmp_path}/panel"]
+    first = ingest_jobs.upsert_latest_readings(spark, folder, store=stores[0]).count()
+    ingest_jobs.incremental_panel_refresh(spark, folder, store=stores[1])
+    partly = prepared_panel(spark, folder).count()
+    readings.where(~early).repartition(3).write.mode("append").parquet(f"{folder}/readings.parquet")
+    current = ingest_jobs.upsert_latest_readings(spark, folder, store=stores[0]).toPandas()
+    assert len(current) > first
+    assert_same_rows(current, duckdb_result(small_dir, reference_sql("upsert_latest_readings")), key=["station", "year", "month"])
+    panel = ingest_jobs.incremental_panel_refresh(spark, folder, store=stores[1]).toPandas()
+    assert_same_rows(panel, duckdb_result(small_dir, reference_sql("prepared_panel")), key=["station", "date"])
+    assert prepared_panel(spark, folder).count() == len(panel) > partly
+
+
+def test_stream_reads_a_folder_and_passes_over_batches_without_valid_lines(spark, small_dir, tmp_path):
+    from wellcast.streaming.readings_stream import readings_stream, start_upsert
+
+    readings = tables.readings(spark, small_dir)
+    target = f"{tmp_path}/tables/readings.parquet"
+
+    def run():
+        stream = readings_stream(spark, target, readings.schema, max_files_per_trigger=1)
+        start_upsert(stream, f"{tmp_path}/current", f"{tmp_path}/checkpoint", f"{tmp_path}/summary").awaitTermination()
+
+    readings.limit(5).withColumn("month", F.lit("never")).coalesce(1).write.parquet(target)
+    run()
+    readings.repartition(2).write.mode("append").parquet(target)
+    run()
+    table = merge.BucketedTable(spark, f"{tmp_path}/current", "year").read().select(*merge.CURRENT_COLUMNS).toPandas()
+    expected = duckdb_result(small_dir, reference_sql("upsert_latest_readings"))
+    assert_same_rows(table, expected, key=["station", "year", "month"])
+    streamed = stream_jobs.stream_upsert_readings(spark, f"{tmp_path}/tables").toPandas()
+    assert_same_rows(streamed, expected, key=["station", "year", "month"])

@@ -73,13 +73,21 @@ def pearson(x: Column | str, y: Column | str) -> Column:
     """Pearson correlation over rows where both are non-NULL, as an aggregate.
 
     NULL instead of an error when fewer than two pairs exist or either side
-    is constant (``corr`` raises on a zero variance under ANSI mode).
+    is constant (``corr`` raises on a zero variance under ANSI mode).  Whether
+    a side is constant follows from its smallest and largest value: a variance
+    merged from several tasks is rarely exactly zero.
     """
     x, y = _col(x), _col(y)
+    varied = varies(F.when(y.isNotNull(), x)) & varies(F.when(x.isNotNull(), y))
     sxy = F.regr_sxy(y, x)
     sxx = F.regr_sxx(y, x)
     syy = F.regr_syy(y, x)
-    return F.when((sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
+    return F.when(varied & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
+
+
+def varies(c: Column) -> Column:
+    """Whether non-NULL values differ, as an aggregate; false without any."""
+    return F.coalesce(F.min(c) < F.max(c), F.lit(False))
 
 
 def exact_mean(c: Column | str, scale: int = 6) -> Column:

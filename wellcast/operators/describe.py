@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wellcast.functions.columns import exact_mean, pearson, round_half_even
+from wellcast.functions.columns import exact_mean, pearson, round_half_even, varies
 
 MEASURES = ("surface", "borehole")
 
@@ -135,7 +135,7 @@ def correlation_matrix(panel: DataFrame, cols: Sequence[str] = ("surface", "bore
             if i < j:
                 aggs.append(pearson(a, b).alias(f"{a}__{b}"))
             elif i == j:
-                aggs.append(F.when(F.regr_sxx(F.col(a), F.col(a)) > 0, F.lit(1.0)).alias(f"{a}__{a}"))
+                aggs.append(F.when(varies(F.col(a)), F.lit(1.0)).alias(f"{a}__{a}"))
     wide = numeric.agg(*aggs)
     entries = []
     for i, a in enumerate(cols):
@@ -178,8 +178,9 @@ def regression_scores(df: DataFrame, label: str, prediction: str, by: Sequence[s
     err = F.col(label) - F.col(prediction)
     g = df.groupBy(*by) if by else df.groupBy()
     out = g.agg(F.count(F.lit(1)).alias("n"), F.sum(err * err).alias("_sse"),
-                F.regr_syy(F.col(label), F.col(label)).alias("_sst"))
-    r2 = (F.when(F.col("_sst") == 0, F.when(F.col("_sse") == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
+                F.regr_syy(F.col(label), F.col(label)).alias("_sst"),
+                varies(F.col(label)).alias("_varies"))
+    r2 = (F.when(~F.col("_varies"), F.when(F.col("_sse") == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
           .otherwise(1 - F.col("_sse") / F.col("_sst")))
     return out.select(*by, "n", F.sqrt(F.col("_sse") / F.col("n")).alias("rmse"), r2.alias("r2"))
 

@@ -71,6 +71,11 @@ class VersionedTable:
         v = older.select(F.max("version")).first()[0]
         return None if v is None else df.where(F.col("version") == F.lit(v)).drop("version")
 
+    def read_up_to(self, version: int) -> DataFrame | None:
+        """The rows of all versions up to ``version`` together."""
+        df = self._versions()
+        return None if df is None else df.where(F.col("version") <= F.lit(version)).drop("version")
+
     def write(self, df: DataFrame, version: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.root}/version={version}")
 
@@ -130,4 +135,4 @@ class BucketedTable:
         entries = {} if base is None else {r["bucket"]: r["data_version"] for r in base.collect()}
         entries.update({b: version for b in touched})
         manifest = self.spark.createDataFrame(sorted(entries.items()), "bucket int, data_version int")
-        self.manifests.write(manifest, version)
+        self.manifests.write(manifest.coalesce(1), version)  # one file, so that it is there whole or not at all

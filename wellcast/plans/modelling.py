@@ -21,7 +21,7 @@ _fitted: dict[tuple, object] = {}
 
 
 def _memo(spark: SparkSession, tables_dir: str, what: str, build):
-    key = (spark.sparkContext.applicationId, _input_signature(tables_dir), what)
+    key = (spark.sparkContext.applicationId, _input_signature(spark, tables_dir), what)
     with _lock:
         if key not in _fitted:
             _fitted[key] = build()

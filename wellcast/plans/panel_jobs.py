@@ -9,7 +9,6 @@ cleaning plan, and survives lost executors.
 
 from __future__ import annotations
 
-import os
 import threading
 
 from pyspark import StorageLevel
@@ -26,13 +25,10 @@ _lock = threading.RLock()
 _memo: dict[tuple, tuple[DataFrame, DataFrame]] = {}
 
 
-def _input_signature(tables_dir: str) -> tuple:
-    path = f"{tables_dir.rstrip('/')}/readings.parquet"
-    try:
-        st = os.stat(path)
-        return (os.path.abspath(path), st.st_size, st.st_mtime_ns)
-    except OSError:
-        return (path,)
+def _input_signature(spark: SparkSession, tables_dir: str) -> tuple:
+    """What tells a changed ``readings`` table from the one already prepared, on any storage."""
+    files = tables.readings(spark, tables_dir).agg(F.max("_metadata.file_modification_time"), F.count(F.lit(1)))
+    return (tables_dir.rstrip("/"), *files.first())
 
 
 def build_prepared_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -47,7 +43,7 @@ def build_prepared_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFra
 
 
 def prepared_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    key = (spark.sparkContext.applicationId, _input_signature(tables_dir))
+    key = (spark.sparkContext.applicationId, _input_signature(spark, tables_dir))
     with _lock:
         if key not in _memo:
             _memo[key] = build_prepared_tables(spark, tables_dir)
