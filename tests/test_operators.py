@@ -283,3 +283,14 @@ def test_recommendations_name_missing_values(spark):
     found = [r["message"] for r in reports.recommendations(reports.forecast_year_summary(forecast), panel).collect()]
     assert len(found) == 7
     assert not any("null" in message for message in found)
+
+
+def test_recommendations_for_the_years_forecast(spark):
+    """A station whose history ended in 2022 is reported on for 2023 and 2024."""
+    panel = spark.createDataFrame([("old", 2022, m, 10.0) for m in range(12)], "station string, year int, month int, surface double")
+    fc = spark.createDataFrame([("old", y, m, float(y - 2020 + m)) for y in (2023, 2024) for m in range(12)],
+                               "station string, year int, month int, predicted_surface double")
+    summary = reports.forecast_year_summary(fc, None)
+    found = reports.recommendations(summary, panel, None).orderBy("ordinal").collect()
+    assert len(found) == 7
+    assert "Jan 2023 (3.0) and Jan 2024 (4.0)" in found[0]["message"]

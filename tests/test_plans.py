@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pytest
 
+from wellcast.operators import features, reports, seasonal
 from wellcast.plans import audit_jobs, forecasting, history, modelling, panel_jobs, seasonal_jobs
 
 
@@ -50,3 +51,30 @@ def test_order_dependent_jobs_use_no_python(spark, small_dir, name):
 def test_scan_reads_only_needed_columns(spark, small_dir):
     plan = _plan(audit_jobs.exact_duplicate_rows(spark, small_dir))
     assert "ReadSchema: struct<submission_id:bigint,line_no:int>" in plan
+
+
+@pytest.fixture
+def no_broadcast(spark):
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_decomposition_shuffles_once(spark, small_dir, no_broadcast):
+    plan = _plan(seasonal.seasonal_decompose(panel_jobs.prepared_panel(spark, small_dir)))
+    assert plan.count("Exchange ") == 1 and "Join" not in plan, plan
+
+
+def test_recommendations_shuffle_each_input_once(spark, small_dir, no_broadcast):
+    panel = panel_jobs.prepared_panel(spark, small_dir)
+    summary = spark.createDataFrame([], reports.forecast_year_summary(
+        forecasting.fixed_model_forecast(spark, small_dir)).schema)
+    plan = _plan(reports.recommendations(summary.repartition(3), panel))
+    assert plan.count("Exchange hashpartitioning") == 2 and plan.count("Join") == 1, plan
+
+
+def test_holdout_marks_stay_partitioned(spark, small_dir):
+    matrix = modelling.model_rows(spark, small_dir)
+    plan = _plan(features.holdout_split(matrix))
+    assert "SinglePartition" not in plan and "Python" not in plan, plan

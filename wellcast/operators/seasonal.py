@@ -54,11 +54,17 @@ def seasonal_indices(trended: DataFrame, key: str = "station", period: int = 12)
 
 def seasonal_decompose(panel: DataFrame, key: str = "station", col: str = "surface",
                        period: int = 12) -> DataFrame:
-    """``key, date, t, n, observed, trend, seasonal, resid`` for every eligible row."""
+    """``key, date, t, n, observed, trend, seasonal, resid`` for every eligible row.
+
+    The indices equal those of ``seasonal_indices``, but are computed in windows
+    of the series, so that the rows keep their one partitioning by series.  Every
+    phase has a row with a trend, as an eligible series spans two periods.
+    """
     trended = moving_average_trend(eligible_rows(panel, key, col, period), key, period)
-    indices = seasonal_indices(trended, key, period)
-    rows = trended.withColumn("phase", F.col("t") % period)
-    out = rows.join(indices, [key, "phase"])
+    phased = trended.withColumn("_phase", F.col("t") % period).withColumn(
+        "_a", F.avg(F.col("observed") - F.col("trend")).over(Window.partitionBy(key, "_phase")))
+    centre = F.avg(F.when(F.col("t") < period, F.col("_a"))).over(Window.partitionBy(key))
+    out = phased.withColumn("seasonal", F.col("_a") - centre)
     return out.select(key, "date", "t", "n", "observed", "trend", "seasonal",
                       (F.col("observed") - F.col("trend") - F.col("seasonal")).alias("resid"))
 
