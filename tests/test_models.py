@@ -75,6 +75,44 @@ def test_model_comparison(spark, small_dir):
     assert gb["medal"] == ("gold" if gb["r2"] >= best else "silver")
 
 
+@pytest.fixture(scope="module")
+def planted_rows(spark):
+    """Made-up feature rows whose label depends on two features, with some of one missing."""
+    u = [F.rand(seed=i).alias(c) for i, c in enumerate(features.FEATURE_COLUMNS)]
+    rows = spark.range(0, 1500, 1, 4).select(F.lit("s").alias("station"), F.col("id").alias("date"), *u)
+    lag = F.col("f_lag_1")
+    rows = rows.withColumn("label", 100 * F.col("f_month") + F.when(lag > 0.5, 80.0).otherwise(0.0))
+    return rows.withColumn("f_borehole", F.when(F.col("date") % 5 > 0, F.col("f_borehole")))
+
+
+def _r2(scored) -> float:
+    rows = scored.select("label", "prediction").toPandas()
+    rest = ((rows["label"] - rows["prediction"]) ** 2).sum()
+    return 1 - rest / ((rows["label"] - rows["label"].mean()) ** 2).sum()
+
+
+def test_forest_learns_a_planted_signal(planted_rows):
+    rows = features.model_rows(planted_rows)
+    model = models.fit_random_forest(rows.where("date % 4 > 0"), trees=10)
+    assert _r2(models.score(model, rows.where("date % 4 = 0"))) > 0.9
+
+
+def test_boosting_learns_from_rows_with_missing_features(planted_rows):
+    rows = features.labelled_rows(planted_rows)
+    assert rows.count() == planted_rows.count()
+    model = models.fit_gradient_boosting(rows.where("date % 4 > 0"), stages=40)
+    assert _r2(models.score(model, rows.where("date % 4 = 0"))) > 0.9
+
+
+def test_fits_score_every_row(spark, small_dir):
+    forest = modelling.random_forest_fit(spark, small_dir)
+    assert forest.count() == modelling.holdout_split(spark, small_dir).where("is_test").count()
+    assert _r2(forest) > 0
+    boosted = modelling.boosting_fit(spark, small_dir)
+    assert boosted.count() == panel_jobs.prepared_panel(spark, small_dir).where("surface is not null").count()
+    assert _r2(boosted) > 0
+
+
 def test_forecast_backtest(spark, small_dir):
     bt = forecasting.forecast_backtest(spark, small_dir).toPandas()
     assert len(bt) > 0 and (bt["n"] <= 12).all() and (bt["rmse"] >= 0).all()
@@ -89,9 +127,10 @@ def test_approximate_reports(spark, request, which):
              .agg(F.countDistinct("station").alias("n")).collect()}
     assert approx.keys() == exact.keys()
     assert all(abs(approx[y] - exact[y]) <= 0.05 * exact[y] for y in exact)
-    a = {(r[0], r[1]): r[2] for r in history.approx_correlation_matrix(spark, d).collect()}
-    e = {(r[0], r[1]): r[2] for r in history.correlation_matrix(spark, d).collect()}
-    assert a.keys() == e.keys()
-    for k in e:
-        assert (a[k] is None) == (e[k] is None)
-        assert a[k] is None or abs(a[k] - e[k]) <= 0.01
+    found = {(r[0], r[1]): r[2] for r in history.approx_correlation_matrix(spark, d).collect()}
+    columns = sorted({a for a, _ in found})
+    exact = panel_jobs.prepared_panel(spark, d).select(*columns).toPandas().astype(float).corr()
+    assert len(found) == len(columns) ** 2
+    for (a, b), value in found.items():
+        assert (value is None) == bool(np.isnan(exact.loc[a, b]))
+        assert value is None or abs(value - exact.loc[a, b]) <= 0.01

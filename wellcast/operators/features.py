@@ -22,6 +22,8 @@ FEATURES = {
 }
 FEATURE_COLUMNS = list(FEATURES.values())
 LABEL = "label"
+# Scaled features of the panel lie in 0 to 1; trees can tell this value from all of them.
+MISSING = -1.0
 
 
 def feature_bounds(panel: DataFrame) -> DataFrame:
@@ -71,6 +73,16 @@ def model_rows(matrix: DataFrame) -> DataFrame:
     return matrix.where(cond)
 
 
+def labelled_rows(matrix: DataFrame) -> DataFrame:
+    """All rows with a label, their missing features marked for tree models."""
+    return mark_missing(matrix.where(F.col(LABEL).isNotNull()))
+
+
+def mark_missing(rows: DataFrame) -> DataFrame:
+    """Put ``MISSING`` in the place of NULL features."""
+    return rows.fillna(MISSING, FEATURE_COLUMNS)
+
+
 def holdout_split(rows: DataFrame, ids=("station", "date"), test_fraction: float = 0.2,
                   seed: int = 42, bucket_bits: int = 20) -> DataFrame:
     """Adds ``is_test``: exactly ``ceil(test_fraction * n)`` rows, the ones with the

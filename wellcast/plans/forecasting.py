@@ -4,6 +4,8 @@ the planning reports built on them."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -44,14 +46,7 @@ def linear_recursive_forecast(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def boosted_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recursive 24-month forecast with the 150-stage boosted model."""
-    b = modelling.bounds(spark, tables_dir)
-    model = modelling.boosting_model(spark, tables_dir)
-
-    def predict(state: DataFrame, inputs: dict[str, Column]) -> DataFrame:
-        feats = features.scaled_features(b, inputs)
-        with_features = state.select("*", *[v.alias(k) for k, v in feats.items()])
-        return models.score(model, with_features).drop(*features.FEATURE_COLUMNS)
-
+    predict = modelling.step_predictor(modelling.boosting_model(spark, tables_dir), modelling.bounds(spark, tables_dir))
     return forecast.roll_forecast(_seeds(spark, tables_dir), predict)
 
 
@@ -85,14 +80,15 @@ def peak_capacity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.peak_capacity(_fixed_summary(spark, tables_dir), prepared_panel(spark, tables_dir))
 
 
-def recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+def recommendations(spark: SparkSession, tables_dir: str,
+                    years: Sequence[int] | None = reports.REPORT_YEARS) -> DataFrame:
     """Planning recommendations per station, written as a table.
 
-    The yearly summary feeds several joined reports, so it is written once
-    and read back instead of re-running the forecast for each of them.
+    With ``years=None`` each station is reported on for the two years that
+    its own forecast covers, whenever its history ended.
     """
-    summary = write_table(_fixed_summary(spark, tables_dir), "forecast_year_summary")
-    recs = reports.recommendations(summary, prepared_panel(spark, tables_dir))
+    summary = reports.forecast_year_summary(fixed_model_forecast(spark, tables_dir), years)
+    recs = reports.recommendations(summary, prepared_panel(spark, tables_dir), years)
     return write_table(recs, "recommendations")
 
 
@@ -113,7 +109,7 @@ def forecast_backtest(spark: SparkSession, tables_dir: str, holdout: int = 12, m
 
     The last ``holdout`` rows of every station with at least
     ``min_train + holdout`` rows are held back.  One boosted model (150
-    stages) is trained on all other model rows, each station is rolled
+    stages) is trained on all other labelled rows, each station is rolled
     forward from its last kept row over the held-back months, and the
     forecasts are scored per station: ``n, rmse, mae, bias`` (mean of
     forecast minus actual).
@@ -126,19 +122,14 @@ def forecast_backtest(spark: SparkSession, tables_dir: str, holdout: int = 12, m
     eligible = ranked.where(F.col("_n") >= min_train + holdout)
     held = eligible.where(F.col("_back") <= holdout)
     kept = ranked.join(held.select("station", "date"), ["station", "date"], "left_anti")
-    matrix = features.model_rows(features.feature_matrix(kept, b))
+    matrix = write_table(features.labelled_rows(features.feature_matrix(kept, b)), "backtest_training")
     model = models.fit_gradient_boosting(matrix, stages=150)
     seeds = forecast.forecast_seed(eligible.where(F.col("_back") > holdout))
     calendar = held.groupBy("station").agg(
         F.sort_array(F.collect_list(F.struct("year", "month"))).alias("_months"))
     seeds = seeds.join(calendar, "station")
 
-    def predict(state: DataFrame, inputs: dict[str, Column]) -> DataFrame:
-        feats = features.scaled_features(b, inputs)
-        with_features = state.select("*", *[v.alias(k) for k, v in feats.items()])
-        return models.score(model, with_features).drop(*features.FEATURE_COLUMNS)
-
-    fc = forecast.roll_forecast(seeds, predict, calendar="_months")
+    fc = forecast.roll_forecast(seeds, modelling.step_predictor(model, b), calendar="_months")
     scored = fc.join(held.select("station", "year", "month", F.col("surface").alias("actual")),
                      ["station", "year", "month"]).where(F.col("actual").isNotNull())
     err = F.col("predicted_surface") - F.col("actual")

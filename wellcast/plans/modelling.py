@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import threading
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wellcast.operators import describe, features, models
@@ -49,10 +49,25 @@ def linear_model(spark: SparkSession, tables_dir: str):
     return _memo(spark, tables_dir, "linear", lambda: models.fit_linear(model_rows(spark, tables_dir)))
 
 
-def boosting_model(spark: SparkSession, tables_dir: str, stages: int = 150):
-    """Boosted trees on all model rows (150 stages, the forecast model)."""
-    return _memo(spark, tables_dir, f"gbt{stages}",
-                 lambda: models.fit_gradient_boosting(model_rows(spark, tables_dir), stages=stages))
+def labelled_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every panel row with a label, as the forecast's trees are trained on."""
+    return features.labelled_rows(features.feature_matrix(prepared_panel(spark, tables_dir), bounds(spark, tables_dir)))
+
+
+def boosting_model(spark: SparkSession, tables_dir: str):
+    """Boosted trees on all labelled rows (150 stages, the forecast model)."""
+    return _memo(spark, tables_dir, "boosting",
+                 lambda: models.fit_gradient_boosting(labelled_rows(spark, tables_dir), stages=150))
+
+
+def step_predictor(model, scaler: dict):
+    """The prediction of one forecast step by a tree model, from the step's raw inputs."""
+    def predict(state: DataFrame, inputs: dict[str, Column]) -> DataFrame:
+        scaled = features.scaled_features(scaler, inputs)
+        known = features.mark_missing(state.select("*", *[v.alias(k) for k, v in scaled.items()]))
+        return models.score(model, known).drop(*features.FEATURE_COLUMNS)
+
+    return predict
 
 
 # --- jobs -----------------------------------------------------------------
@@ -92,9 +107,9 @@ def random_forest_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def boosting_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit the forecast's boosted trees on all model rows and score every row."""
+    """Fit the forecast's boosted trees on all labelled rows and score every one."""
     model = boosting_model(spark, tables_dir)
-    return models.score(model, model_rows(spark, tables_dir)).select("station", "date", "label", "prediction")
+    return models.score(model, labelled_rows(spark, tables_dir)).select("station", "date", "label", "prediction")
 
 
 def award_medals(scores: DataFrame, order: list[str], mode: str = "running") -> DataFrame:
@@ -134,5 +149,5 @@ def model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Impurity importance of each feature in 100-stage boosted trees on all model rows."""
-    model = boosting_model(spark, tables_dir, stages=100)
+    model = models.fit_gradient_boosting(model_rows(spark, tables_dir), stages=100)
     return spark.createDataFrame(models.importances(model), "feature string, importance double")
