@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
+
 from wellcast.operators.uploads import parse_upload_lines
 from wellcast.sources.uploads import read_upload_folder, write_upload_files
 
@@ -114,3 +116,21 @@ def test_command_line_lists_jobs():
     for name in ("prepare_panel", "annual_summary", "boosted_forecast", "stream_upsert_readings"):
         assert name in found
     assert "bounds" not in found and "linear_model" not in found
+
+
+def test_command_line_selects_a_station_and_years(spark, small_dir, tmp_path):
+    from wellcast.__main__ import main
+    from wellcast.plans.panel_jobs import prepared_panel
+
+    panel = prepared_panel(spark, small_dir)
+    name = panel.agg({"station": "max"}).first()[0]
+    out = str(tmp_path / "plant")
+    assert main(["single_station_history", small_dir, out, "--station", name]) == 0
+    expected = panel.where(panel["station"] == name).select("date", "surface", "borehole")
+    assert spark.read.parquet(out).exceptAll(expected).count() == 0
+    assert spark.read.parquet(out).count() == expected.count()
+    advice = str(tmp_path / "advice")
+    assert main(["recommendations", small_dir, advice, "--years"]) == 0
+    assert spark.read.parquet(advice).groupBy("station").count().where("count <> 7").count() == 0
+    with pytest.raises(SystemExit):
+        main(["annual_summary", small_dir, out, "--station", name])

@@ -1,6 +1,8 @@
 """Run one job on a tables folder and write its result as Parquet.
 
     python -m wellcast annual_summary /data/returns /data/reports/annual_summary
+    python -m wellcast single_station_history /data/returns /data/reports/plant --station "Plant B 02"
+    python -m wellcast recommendations /data/returns /data/reports/advice --years 2025 2026
     python -m wellcast --list
 
 The Spark session comes from the environment (``spark-submit`` or a local
@@ -39,6 +41,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("tables_dir", nargs="?")
     parser.add_argument("output", nargs="?")
     parser.add_argument("--list", action="store_true", help="list the available jobs")
+    parser.add_argument("--station", help="the one station to report on")
+    parser.add_argument("--years", type=int, nargs="*",
+                        help="the two report years; none given: those of each station's own forecast")
     args = parser.parse_args(argv)
     available = jobs()
     if args.list or not args.job:
@@ -46,10 +51,20 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in available or not args.tables_dir or not args.output:
         parser.error("give a known job, a tables folder and an output folder")
+    options = {}
+    if args.station is not None:
+        options["station"] = args.station
+    if args.years is not None:
+        if len(args.years) not in (0, 2):
+            parser.error("give two report years or none")
+        options["years"] = args.years or None
+    unknown = options.keys() - inspect.signature(available[args.job]).parameters.keys()
+    if unknown:
+        parser.error(f"{args.job} takes no {', '.join(sorted(unknown))}")
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"wellcast-{args.job}").getOrCreate()
-    available[args.job](spark, args.tables_dir).write.mode("errorifexists").parquet(args.output)
+    available[args.job](spark, args.tables_dir, **options).write.mode("errorifexists").parquet(args.output)
     return 0
 
 
