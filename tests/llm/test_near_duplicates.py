@@ -55,3 +55,17 @@ def test_rows_without_id_and_empty_table(spark):
     docs = spark.createDataFrame([(None, "a b c d e f"), (None, "a b c d e f"), (4, "a b c d e f"), (4, "a b c d e f")], "doc_id long, text string")
     assert sorted((r["doc_id"] or 0, r["component_id"] or 0) for r in near_duplicates(docs).collect()) == [(0, 0), (0, 0), (4, 4), (4, 4)]
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_pairs_among_many_documents_of_one_template(spark):
+    """Texts made up for the test: at most 82% of the shingles of any two are shared, 86% of those of a pair."""
+    template, rows = [f"t{i}" for i in range(184)], []
+    for i in range(2000):
+        one = template + [f"u{i}-{k}" for k in range(20)]
+        other = list(one)
+        for k in (40, 90, 140):
+            other[k] = f"e{i}-{k}"
+        rows += [(2 * i, " ".join(one)), (2 * i + 1, " ".join(other))]
+    assert 100 * len(shingles(rows[0][1]) & shingles(rows[1][1])) >= 85 * len(shingles(rows[0][1]) | shingles(rows[1][1]))
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: i // 2 * 2 for i, _ in rows}
