@@ -2,6 +2,7 @@
 
 import random
 
+from corpus_pipeline import drop_near_duplicates
 from wellcast.llm.near_duplicates import near_duplicates
 
 
@@ -69,3 +70,11 @@ def test_pairs_among_many_documents_of_one_template(spark):
     assert 100 * len(shingles(rows[0][1]) & shingles(rows[1][1])) >= 85 * len(shingles(rows[0][1]) | shingles(rows[1][1]))
     found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r["doc_id"]: r["component_id"] for r in found} == {i: i // 2 * 2 for i, _ in rows}
+
+
+def test_pipeline_drops_copies_from_80_percent(spark):
+    one = [f"w{i}" for i in range(204)]
+    other = [f"x{i}" if i in (30, 70, 110, 150) else w for i, w in enumerate(one)]
+    far = [f"y{i}" if i in (20, 50, 80, 110, 140, 170) else w for i, w in enumerate(one)]
+    docs = spark.createDataFrame([(1, " ".join(one)), (2, " ".join(other)), (3, " ".join(far))], "doc_id long, text string")
+    assert sorted(r["doc_id"] for r in drop_near_duplicates(spark, docs, "").collect()) == [1, 3]
