@@ -9,7 +9,7 @@ import pytest
 from wellcast.llm.credentials import find_secrets, learn_formats, redact_secrets
 from wellcast.llm.grammar import Automaton
 from wellcast.llm.main_text import extract_main_text, main_text
-from wellcast.llm.order_minhash import add_fingerprints, likeness
+from wellcast.llm.order_minhash import add_fingerprints, fingerprints, likeness
 from wellcast.llm.quality_classifier import add_scores, fit
 from wellcast.llm.rules import host_rates, judge
 
@@ -122,3 +122,11 @@ def test_fingerprints_follow_edits_and_order(spark):
     near = {r["doc_id"]: r["near"] for r in docs.select("doc_id", likeness(docs["f"], docs["g"]).alias("near")).collect()}
     assert near[0] == near[3] == near[5] == 1
     assert near[1] > 0.5 > near[2] and near[4] < 0.1 and near[6] < 0.1
+
+
+def test_fingerprints_tell_repeats_apart():
+    pick = random.Random(7)
+    one, other = (" ".join(f"{pick.randint(0, 10**6):x}" for _ in range(60)) for _ in range(2))
+    twice, often, in_turn, in_two_parts = fingerprints([one * 2, one * 200, (one + other) * 20, one * 20 + other * 20])
+    assert (twice == often).mean() < 0.2
+    assert (in_turn == in_two_parts).mean() < 0.9

@@ -2,7 +2,7 @@
 
 MinHash over a set can't tell a text from its parts put in another order.
 Order MinHash numbers repeated k-mers (the second "abc" differs from the
-first), selects the smallest by hash, puts the selected ones back in text
+first, also by its hash), selects the smallest by hash, puts the selected ones back in text
 order and hashes the tuple.  Two texts agree in a tuple if both the k-mers and
 their order survived the edits.
 
@@ -67,11 +67,29 @@ def numbers_in_order(groups: np.ndarray) -> np.ndarray:
     return rows - np.maximum.accumulate(np.where(first, rows, 0))
 
 
+def number_repeats(owner: np.ndarray, kmers: np.ndarray) -> np.ndarray:
+    """The hashes with each k-mer's number among its like in the same text mixed in; the first one keeps its hash."""
+    bits = np.uint64(len(kmers).bit_length())
+    own = mix(kmers ^ mix(owner.astype(np.uint64) + np.uint64(1)))
+    # Sorting part of the hash together with the place is far quicker than sorting places by hash.
+    rows = own >> bits << bits | np.arange(len(kmers), dtype=np.uint64)
+    rows.sort()
+    same = np.flatnonzero(rows[1:] >> bits == rows[:-1] >> bits)
+    repeated = np.zeros(len(kmers) + 1, bool)
+    repeated[same] = repeated[same + 1] = True
+    places = (rows[repeated[:-1]] & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+    places = places[np.lexsort((places, own[places]))]
+    number = numbers_in_order(own[places])
+    again = number > 0
+    out = kmers.copy()
+    out[places[again]] = mix(kmers[places[again]] + number[again].astype(np.uint64) * BASE)
+    return out
+
+
 def select(owner: np.ndarray, kmers: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The places of the smallest numbered k-mers, their text's cell, and their rank there.
 
-    K-mers are ordered by hash, then occurrence, so those above the limit of
-    their text can be left out at once.
+    K-mers above the limit of their text are left out at once.
     """
     places = np.flatnonzero((kmers & LOW) <= limits[owner])
     cell = owner[places] * CELLS + (kmers[places] >> np.uint64(58)).astype(np.int64)
@@ -93,6 +111,7 @@ def fingerprints(texts: list[str]) -> np.ndarray:
     if not lengths.sum():
         return out
     owner, kmers = np.repeat(np.arange(len(texts)), lengths), kmer_hashes(texts, lengths)
+    kmers = number_repeats(owner, kmers)
     share = np.minimum(1.0, EXPECTED * CELLS / np.maximum(lengths, 1))
     places, cell, rank = select(owner, kmers, np.where(share < 1, share * int(LOW), 0).astype(np.uint64) + (share == 1) * LOW)
     found = np.bincount(cell, minlength=len(texts) * CELLS).reshape(-1, CELLS)
