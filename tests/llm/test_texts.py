@@ -94,6 +94,20 @@ def test_secrets_are_found_and_replaced(spark):
     assert learn_formats(docs.limit(0)) == []
 
 
+def test_secrets_are_found_after_marks(spark):
+    """All credentials are random strings made up for the test."""
+    pick = random.Random(8)
+    value = lambda n=18: "".join(pick.choices("0123456789abcdef", k=n))
+    rows = [(i, f"password={value()}") for i in range(200)]
+    hidden = [("AUTH=", value(), ""), ("see https://a.example/get?sig=", value(), "&x=1"), ("/files/", value(), "/list.txt"), ("It is ", value(), ".")]
+    rows += [(1000 + i, "".join(parts)) for i, parts in enumerate(hidden)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    texts = {r["doc_id"]: r["text"] for r in redact_secrets(docs, learn_formats(docs)).collect()}
+    assert [texts[1000 + i] for i in range(4)] == [f"{before}[secret]{after}" for before, _, after in hidden]
+    few = docs.where("doc_id < 10 or doc_id = 1000")
+    assert {r["doc_id"]: r["text"] for r in redact_secrets(few, learn_formats(few)).collect()}[1000] == "AUTH=[secret]"
+
+
 PAGE = """<html><head><title>T</title></head><body><div class="menu"><a href=x>Home</a></div><div id=wrap><article><h1>A &amp; B</h1>
 <p>First   para, with &lt;b&gt; and <a href=q>a link</a>, and more text.<p>Second<br>line</article><div class="sidebar">Side, bar, text</div></div>
 <section id="comments"><p>Nice, article, I, like, it</p></section><footer>foot</footer><script>var a="<p>no</p>";</script></body></html>"""

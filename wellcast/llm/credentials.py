@@ -2,9 +2,10 @@
 
 Patterns find assignments to telling names, access keys and long hexadecimal
 numbers.  The values found are labelled credentials.  From a sample of each kind
-a probabilistic automaton learns the format.  Every other long run of letters
-and digits is then scored against all of them, so a credential is found without
-the name or prefix that a pattern asks for.
+a probabilistic automaton learns the format.  Every other run of characters that
+credentials consist of, and its parts between marks as in ``AUTH=value`` or
+``/path/value``, are then scored against all of them, so a credential is found
+without the name or prefix that a pattern asks for.
 
 A null text counts as an empty one and has no secrets.
 """
@@ -27,16 +28,21 @@ from wellcast.storage import write_table
 ASSIGN = re.compile(r"""((?ai:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-RUN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+#: The characters of all credentials that the patterns find.
+RUN = re.compile(r"[A-Za-z0-9+/_.=-]+")
+#: Parts of a run between marks that may stand before or after a credential.
+PART = re.compile(r"[^=/.]+")
 MIXED = re.compile(r"(?=.*[0-9])(?=.*[A-Za-z])")
 #: Kinds in the order in which spans that begin together are listed; the last holds learned formats.
 KINDS = ("assign", "access", "hex", "format")
 
-IN_RUN = np.array([bool(re.match(r"[A-Za-z0-9+/_=-]", chr(b))) for b in range(256)]) & (np.arange(256) < 128)
+IN_RUN = np.array([bool(re.match(r"[A-Za-z0-9+/_.=-]", chr(b))) for b in range(256)]) & (np.arange(256) < 128)
 IS_ASSIGNMENT = np.isin(np.arange(256), list(b":="))
 
 #: Credentials of each kind that formats are learned from, and their greatest length.
 SAMPLE, LONGEST = 400, 200
+#: Fewer examples than this can't set a bar, so the lowest one holds, for values with both letters and digits.
+FEW = 20
 #: Share of labelled credentials that may score below the bar, and the lowest bar.
 MISSED, LOWEST_BAR = 0.01, 0.3
 
@@ -49,8 +55,19 @@ class Span(NamedTuple):
 
 
 class Format(NamedTuple):
+    """What credentials of a kind look like; ``mixed`` if all have both letters and digits."""
+
     automaton: Automaton
     bar: float
+    shortest: int
+    mixed: bool
+
+    def fit(self, value: str, mixed: bool) -> float:
+        """How much likelier than random characters ``value`` is in all; 0 if it doesn't fit."""
+        if len(value) < self.shortest or self.mixed and not mixed:
+            return 0.0
+        score = self.automaton.score(value)
+        return score * len(value) if score >= self.bar else 0.0
 
 
 def known_spans(text: str) -> list[Span]:
@@ -62,25 +79,52 @@ def known_spans(text: str) -> list[Span]:
 
 
 def all_spans(text: str, formats: list[Format]) -> list[Span]:
-    """Matches of the patterns, and other runs that fit a learned format."""
+    """Matches of the patterns, and other runs or parts of runs that fit a learned format."""
     known = known_spans(text)
-    more = []
+    if not formats:
+        return known
+    shortest, all_mixed = min(f.shortest for f in formats), all(f.mixed for f in formats)
+    more: list[Span] = []
     for run in RUN.finditer(text):
-        free = not any(s.start < run.end() and run.start() < s.end for s in known)
-        if free and MIXED.match(run[0]) and any(f.automaton.score(run[0]) >= f.bar for f in formats):
-            more.append(Span("format", *run.span(), run[0]))
+        if run.end() - run.start() < shortest or all_mixed and not MIXED.match(run[0]):
+            continue
+        fits = []
+        for start, end in candidates(run, shortest):
+            value = text[start:end]
+            mixed = MIXED.match(value) is not None
+            if mixed or not all_mixed:
+                fit = max(f.fit(value, mixed) for f in formats)
+                if fit > 0 and not any(s.start < end and start < s.end for s in known):
+                    fits.append((-fit, start, end))
+        taken: list[Span] = []
+        for _, start, end in sorted(fits):
+            if not any(s.start < end and start < s.end for s in taken):
+                taken.append(Span("format", start, end, text[start:end]))
+        more += taken
     return sorted(known + more, key=lambda s: (s.start, KINDS.index(s.kind)))
 
 
-def worth_reading(texts: pa.Array) -> np.ndarray:
-    """Which texts have an assignment sign or a run of 16 characters; no other one can hold a secret."""
+def candidates(run: re.Match[str], shortest: int) -> set[tuple[int, int]]:
+    """Places of a run, of its parts between marks, and of what follows a mark up to the greatest length of a credential."""
+    found = {run.span()}
+    for part in PART.finditer(run[0]):
+        start, end = run.start() + part.start(), run.start() + part.end()
+        if end - start >= shortest:
+            found.add((start, end))
+        if shortest <= run.end() - start <= LONGEST:
+            found.add((start, run.end()))
+    return found
+
+
+def worth_reading(texts: pa.Array, shortest: int) -> np.ndarray:
+    """Which texts have an assignment sign or a run of ``shortest`` characters; no other one can hold a secret."""
     data, offsets = text_bytes(texts)
     if not len(data):
         return np.zeros(len(texts), bool)
     breaks = np.append(~IN_RUN[data], True)
     breaks[offsets] = True
     ends = np.flatnonzero(breaks)
-    long = ends[:-1][np.diff(ends) >= 16]
+    long = ends[:-1][np.diff(ends) >= shortest]
     places = np.concatenate([long, np.flatnonzero(IS_ASSIGNMENT[data])])
     places = places[places < len(data)]
     worth = np.zeros(len(texts), bool)
@@ -90,7 +134,8 @@ def worth_reading(texts: pa.Array) -> np.ndarray:
 
 def scan(batch: pa.RecordBatch, formats: list[Format]) -> list[list[Span]]:
     """The spans of each text of a batch."""
-    texts, worth = batch.column("text"), worth_reading(batch.column("text"))
+    texts = batch.column("text")
+    worth = worth_reading(texts, min([16, *(f.shortest for f in formats)]))
     return [all_spans(texts[i].as_py(), formats) if w else [] for i, w in enumerate(worth.tolist())]
 
 
@@ -98,7 +143,7 @@ def learn_formats(docs: DataFrame, sample: int = SAMPLE) -> list[Format]:
     """Learn the format of each kind of credential that the patterns find in ``docs``.
 
     At most ``sample`` different values of each kind are used, chosen by hash.
-    A format's bar is what nearly all of a second sample reaches.
+    A format's bar is what nearly all of a second sample reaches, if there are enough values.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -111,11 +156,13 @@ def learn_formats(docs: DataFrame, sample: int = SAMPLE) -> list[Format]:
     formats = []
     for kind in KINDS[:-1]:
         chosen = [r["value"] for r in values.where(F.col("kind") == kind).orderBy(order, "value").limit(2 * sample).collect()]
-        if len(chosen) < 20:
+        if not chosen:
             continue
         automaton = Automaton(chosen[::2])
         scores = sorted(automaton.score(value) for value in chosen[1::2])
-        formats.append(Format(automaton, max(scores[int(MISSED * len(scores))], LOWEST_BAR)))
+        few = len(chosen) < FEW
+        bar = LOWEST_BAR if few else max(scores[int(MISSED * len(scores))], LOWEST_BAR)
+        formats.append(Format(automaton, bar, min(map(len, chosen)), few or all(MIXED.match(value) for value in chosen)))
     return formats
 
 
