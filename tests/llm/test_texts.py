@@ -4,13 +4,14 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from wellcast.llm.credentials import find_secrets, learn_formats, redact_secrets
 from wellcast.llm.grammar import Automaton
 from wellcast.llm.main_text import extract_main_text, main_text
 from wellcast.llm.order_minhash import add_fingerprints, fingerprints, likeness
-from wellcast.llm.quality_classifier import add_scores, fit
+from wellcast.llm.quality_classifier import Model, add_scores, compressed_sizes, dictionary, fit
 from wellcast.llm.rules import host_rates, judge
 
 ODD = [None, "", " \n", "one", "a b c d e", "a b c d e\na b c d e", "\n\n x\n x\n x ", "é é é é é é é é", "# $ | <x> 5%\n" * 40, "word " * 20000]
@@ -63,6 +64,17 @@ def test_classifier_tells_held_out_texts_apart(spark):
     assert fit(docs, docs.where("quality = 1")) is None
 
 
+def test_classifier_reads_long_texts_to_their_end():
+    pick = random.Random(9)
+    text = lambda n: pick.randbytes(n // 2).hex()
+    good, bad = text(20_000), text(20_000)
+    model = Model(good.encode(), bad.encode(), ())
+    difference = compressed_sizes(pa.array([text(4_000_000) + bad]), model)[0, 0] * 4_020_000
+    assert difference < -5000
+    ends = [text(5000) + "the end" * 60 for _ in range(200)]
+    assert b"the end" in dictionary(ends)
+
+
 # The credentials below are random strings made up for the test.
 def made_up_key(pick):
     return "AKIA" + "".join(pick.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", k=16))

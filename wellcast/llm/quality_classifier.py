@@ -30,7 +30,15 @@ SAMPLE = 3000
 DICTIONARY_BYTES = 100_000
 #: Bytes that one document gives to a dictionary, at most.
 PIECE = 400
+#: Characters of one document from which this piece is taken.
+AROUND = 20 * PIECE
 LEVEL = 3
+#: Bytes compressed at once: further into a text, a dictionary would no longer be in the compressor's reach.
+BLOCK = 128 << 10
+
+
+#: Multiples of it, without their whole part, are spread evenly from 0 to 1.
+GOLDEN = 0.6180339887498949
 
 
 class Model(NamedTuple):
@@ -40,11 +48,13 @@ class Model(NamedTuple):
 
 
 def dictionary(texts: list[str]) -> bytes:
-    """Pieces of texts end to end, without lines that several of the texts share."""
+    """Pieces from all over the texts end to end, without lines that several of the texts share."""
     lines = Counter(line for text in texts for line in set(text.split("\n")))
     pieces, size = [], 0
-    for text in texts:
-        piece = "\n".join(line for line in text.split("\n") if lines[line] == 1).encode()[:PIECE]
+    for i, text in enumerate(texts):
+        own = "\n".join(line for line in text.split("\n") if lines[line] == 1).encode()
+        start = int(i * GOLDEN % 1 * (max(len(own) - PIECE, 0) + 1))
+        piece = own[start: start + PIECE]
         pieces.append(piece)
         size += len(piece) + 1
         if size >= DICTIONARY_BYTES:
@@ -66,7 +76,8 @@ def compressed_sizes(texts: pa.Array, model: Model) -> np.ndarray:
     for k, content in enumerate((model.good, model.bad)):
         packer = compressor(content)
         frame = len(packer.compress(b""))
-        sizes[:, k] = [len(packer.compress(data[a:b])) - frame for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+        sizes[:, k] = [sum(len(packer.compress(data[at: min(at + BLOCK, b)])) - frame for at in range(a, b, BLOCK))
+                       for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)]
     lengths = np.diff(offsets)
     sizes = np.where(lengths[:, None] > 0, sizes / np.maximum(lengths, 1)[:, None], 1.0)
     return np.stack([sizes[:, 1] - sizes[:, 0], np.minimum(sizes.min(axis=1), 1.0)], axis=1)
@@ -107,8 +118,9 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model | Non
     chosen = [labels.where(F.col("quality") == q).orderBy(order, "doc_id").limit(sample)
               .withColumn("part", F.pmod(order, F.lit(2))) for q in (0, 1)]
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
-    ahead = F.concat_ws("\n", F.slice(F.split("text", "\n"), 1, 40))
-    first = rows.where("part = 0").select("doc_id", "quality", F.substring(ahead, 1, 20 * PIECE).alias("text")).orderBy(
+    place = F.pmod(F.xxhash64("doc_id", F.lit("place")), F.lit(1 << 20)) / (1 << 20)
+    start = F.floor(place * (F.greatest(F.length("text") - AROUND, F.lit(0)) + 1)).cast("int") + 1
+    first = rows.where("part = 0").select("doc_id", "quality", F.substring("text", start, F.lit(AROUND)).alias("text")).orderBy(
         F.xxhash64("doc_id"), "text").collect()
     texts = {q: [r["text"] or "" for r in first if r["quality"] == q] for q in (0, 1)}
     model = Model(dictionary(texts[1]), dictionary(texts[0]), ())
