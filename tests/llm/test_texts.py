@@ -133,6 +133,13 @@ def test_main_text(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize("holder", ["article", "div"])
+def test_long_articles_keep_heading_and_lead(holder):
+    body = ["A sentence, of some length, that goes on for a while, as they do." for _ in range(60)]
+    html = f"<body><{holder}><h1>Title</h1><p>Short lead</p><div>{''.join(f'<p>{x}</p>' for x in body)}</div></{holder}><footer>f</footer></body>"
+    assert main_text(html) == " ".join(["Title", "Short lead", *body])
+
+
 def test_pages_keep_their_rows(spark):
     pages = spark.createDataFrame([(1, None, PAGE, "t"), (1, "u", None, "t")], "page_id long, url string, html string, text string")
     assert sorted(len(r["text"]) for r in extract_main_text(pages).collect()) == [0, 65]

@@ -3,8 +3,9 @@
 Each paragraph earns points for its length and commas and passes them up: all
 to its parent, half to its grandparent, less to those above.  An element's
 points are then discounted by the share of its text that lies in links.  The
-best element is taken as the article, together with siblings that score well or
-are prose themselves.
+best element is taken as the article, or the article or main element that it
+lies in, together with siblings that score well, are prose themselves, or are
+headings and short paragraphs without links.
 
 Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and
 comments are left out wherever they are.  A null or empty page has no text.
@@ -53,6 +54,8 @@ BESIDE = re.compile(
 #: Elements that hold an article by their meaning.
 ARTICLE = {"article", "main"}
 ARTICLE_POINTS = 25.0
+#: Elements that hold a paragraph or heading; their points go to the element around them.
+TEXT = {"p", "pre", "blockquote", "h1", "h2", "h3", "h4", "h5", "h6", "li"}
 
 
 class Element:
@@ -167,7 +170,7 @@ def score(found: list[tuple[str, Element, int]]) -> list[Element]:
     for text, owner, linked in found:
         points = 1 + text.count(",") + text.count("،") + text.count("、") + min(len(text) / 100, 3)
         points *= 1 - linked / len(text)
-        holder = owner if owner.name not in ("p", "pre", "blockquote", "h1", "h2", "h3", "h4", "h5", "h6", "li") else owner.parent
+        holder = owner if owner.name not in TEXT else owner.parent
         level = 0
         while holder is not None:
             holder.points += points / (1, 2, 6, 9, 12)[min(level, 4)]
@@ -188,15 +191,20 @@ def main_text(html: str | None) -> str:
     if not found:
         return ""
     best = max(score(found), key=lambda e: e.points)
+    bar = max(10.0, best.points / 5)
+    around = best
+    while around is not None and around.name not in ARTICLE:
+        around = around.parent
+    best = around or best
     chosen = {best}
     if best.parent is not None and best.name not in ("body", "html"):
-        bar = max(10.0, best.points / 5)
         for sibling in best.parent.children:
             if isinstance(sibling, Element) and sibling is not best and not sibling.left_out:
                 own = [(text, linked) for text, owner, linked in found if below(owner, sibling)]
                 size, links = sum(len(t) for t, _ in own), sum(n for _, n in own)
                 prose = sibling.name == "p" and size > 80 and links < size / 4
-                if sibling.points >= bar or prose:
+                short = sibling.name in TEXT and size > 0 and not links
+                if sibling.points >= bar or prose or short:
                     chosen.add(sibling)
     return " ".join(text for text, owner, _ in found if any(below(owner, element) for element in chosen))
 
