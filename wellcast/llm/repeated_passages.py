@@ -24,12 +24,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from wellcast.llm.fm_index import FmIndex
 from wellcast.llm.packed_numbers import pack, unpack
 from wellcast.llm.tables import read_table
-from wellcast.llm.words import Words, hash_pieces, hash_words, mix, slices, split_words, text_bytes, windows
+from wellcast.llm.words import Words, hash_pieces, hash_words, mix, slice_key, slices, split_words, text_bytes, windows
 
 RUN = 13
 #: Words by which a run finds its shard.
@@ -40,7 +42,11 @@ COUNT_PARTS = 16
 #: Words of the corpus for each shard.
 SHARD_WORDS = 1 << 20
 #: Pieces and runs that are handled at once.
-PIECES, RUNS = 1 << 16, 1 << 18
+PIECES, RUNS = 1 << 17, 1 << 18
+#: Bits of an anchor that tell the pieces of a shard apart.
+ANCHOR_BITS = np.uint64((1 << 24) - 1)
+#: What is sent of each piece besides its text.
+COLUMNS = ("doc_id", "row", "start", "removed", "anchor", "length")
 
 
 def count_anchors(docs: DataFrame) -> np.ndarray:
@@ -86,6 +92,14 @@ def anchors_of_runs(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return least
 
 
+def packed(text: bytes) -> bytes:
+    return zstandard.ZstdCompressor(level=3).compress(text)
+
+
+def unpacked(text: bytes) -> bytes:
+    return zstandard.ZstdDecompressor().decompress(text)
+
+
 def spaced(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The words' bytes with a space after each word, and where each word starts in them."""
     n = len(words.starts) - 1
@@ -98,11 +112,11 @@ def as_texts(data: np.ndarray, starts: np.ndarray, kind: pa.DataType) -> pa.Arra
     return pa.Array.from_buffers(kind, len(starts) - 1, [None, pa.py_buffer(starts.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data))])
 
 
-def cut_pieces(texts: pa.Array, doc_ids: np.ndarray, counts: np.ndarray, n_shards: int) -> Iterator[dict[str, object]]:
-    """The pieces of some documents: their shard, anchor, document's row, first word and text.
+def cut_pieces(texts: pa.Array, doc_ids: pa.Array, counts: np.ndarray, n_shards: int) -> Iterator[tuple[np.ndarray, dict[str, np.ndarray]]]:
+    """The pieces of some documents by shard: the shard of each, and its ``COLUMNS``.
 
-    ``removed`` is set instead of the text where a smaller document in the same
-    slice has the same piece: bit i for its i-th run.
+    A piece that a smaller one of these documents has too is sent without its text,
+    with the bits of its runs in ``removed``.
     """
     words = split_words(texts, lower=False)
     hashes, owner = hash_words(words), words.text_of()
@@ -110,50 +124,45 @@ def cut_pieces(texts: pa.Array, doc_ids: np.ndarray, counts: np.ndarray, n_shard
         return
     runs, anchors = windows(hashes, RUN), anchors_of_runs(hashes, counts)
     whole = owner[: len(runs)] == owner[RUN - 1:]
-    begins = np.ones(len(runs), bool)
-    begins[1:] = (anchors[1:] != anchors[:-1]) | (owner[1: len(runs)] != owner[: len(runs) - 1]) | ~whole[:-1]
-    at = np.flatnonzero(begins & whole)
-    # The run that ends each piece: before the next piece, or the last one of its text.
-    stops = np.minimum(np.append(np.flatnonzero(begins), len(runs))[np.searchsorted(np.flatnonzero(begins), at) + 1],
-                       words.texts[owner[at] + 1] - RUN + 1)
+    begins = np.ones(len(runs) + 1, bool)
+    begins[1:-1] = (anchors[1:] != anchors[:-1]) | (whole[1:] != whole[:-1]) | (owner[1: len(runs)] != owner[: len(runs) - 1])
+    edges = np.flatnonzero(begins)
+    used = whole[edges[:-1]] & doc_ids.is_valid().to_numpy(zero_copy_only=False)[owner[edges[:-1]]]
+    at, stops = edges[:-1][used], edges[1:][used]
     # No piece has more than 13 runs, so its first and last run cover it.
     parts = -(-(stops - at) // RUN)
-    nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-    begin, stop = np.repeat(at, parts) + RUN * nth, np.repeat(stops, parts)
-    sizes = np.minimum(stop - begin, RUN)
+    begin = np.repeat(at, parts) + RUN * (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts))
+    sizes = np.minimum(np.repeat(stops, parts) - begin, RUN)
     key = mix(runs[begin] + mix(runs[begin + sizes - 1] + sizes.astype(np.uint64)))
-    first, least = least_of_equal(key, doc_ids[owner[begin]])
-    later = doc_ids[owner[begin]] > least
-    anchor = anchors[begin]
-    shard = np.where(later, mix(key ^ mix(begin.astype(np.uint64))), mix(anchor)) % np.uint64(n_shards)
+    own = doc_ids.fill_null(0).to_numpy()[owner[begin]]
+    later = own > own[least_of_equal(key, own)]
+    shard = (np.where(later, mix(key ^ mix(begin.astype(np.uint64))), mix(anchors[begin])) % np.uint64(n_shards)).astype(np.int64)
     data, starts = spaced(words)
     for i in range(0, len(begin), PIECES):
-        rows = slice(i, i + PIECES)
-        a, n_runs, kept = begin[rows], sizes[rows], ~later[rows]
-        from_byte = starts[a]
-        lengths = np.where(kept, starts[a + n_runs + RUN - 1] - from_byte, 0)
+        rows = i + np.argsort(shard[i: i + PIECES], kind="stable")
+        a = begin[rows]
+        lengths = np.where(later[rows], 0, starts[a + sizes[rows] + RUN - 1] - starts[a])
         ends = np.append(0, np.cumsum(lengths))
-        taken = data[np.repeat(from_byte - ends[:-1], lengths) + np.arange(ends[-1])]
-        yield {"row": owner[a], "shard": shard[rows].astype(np.int64), "anchor": anchor[rows].view(np.int64), "start": a - words.texts[owner[a]],
-               "removed": np.where(kept, 0, (1 << n_runs) - 1), "piece": as_texts(taken, ends, pa.large_binary())}
+        yield shard[rows], {
+            "doc_id": own[rows], "row": owner[a], "start": a - words.texts[owner[a]], "removed": np.where(later[rows], (1 << sizes[rows]) - 1, 0),
+            "anchor": (anchors[a] & ANCHOR_BITS).astype(np.int64), "length": lengths,
+            "text": data[np.repeat(starts[a] - ends[:-1], lengths) + np.arange(ends[-1])]}
 
 
-def least_of_equal(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each key: the place of the equal key with the smallest value, and that value."""
+def least_of_equal(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each key, where the equal key with the smallest value is."""
     order = np.lexsort((values, keys))
-    heads = np.diff(keys[order], prepend=keys[order[:1]] + np.uint64(1)) != 0
+    heads = np.append(True, np.diff(keys[order]) != 0)[: len(keys)]
     first = np.empty(len(keys), np.int64)
-    first[order] = order[np.flatnonzero(heads)[np.cumsum(heads) - 1]] if len(keys) else 0
-    return first, values[first]
+    first[order] = order[heads][np.cumsum(heads) - 1]
+    return first
 
 
 def repeated_runs(pieces: pa.Array, anchors: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
     """Bits of the runs of each piece that a smaller document has."""
-    first, least = least_of_equal(hash_pieces(*text_bytes(pieces)), doc_ids)
-    words = split_words(pieces, lower=False)
-    sizes = words.counts() - RUN + 1
+    first = least_of_equal(hash_pieces(*text_bytes(pieces)), doc_ids)
     different = np.flatnonzero(first == np.arange(len(first)))
-    removed = np.where(doc_ids > least, (1 << sizes) - 1, 0)
+    removed = np.where(doc_ids > doc_ids[first], (1 << split_words(pieces, lower=False).counts() - RUN + 1) - 1, 0)
     # A piece whose anchor no other one has can't share a run with any.
     _, group, count = np.unique(anchors[different], return_inverse=True, return_counts=True)
     searched = different[count[group] > 1]
@@ -176,51 +185,60 @@ def repeated_runs(pieces: pa.Array, anchors: np.ndarray, doc_ids: np.ndarray) ->
         np.bitwise_or.at(bits, owner[at], 1 << at - begins[owner[at]])
     of_piece = np.zeros(len(first), np.int64)
     of_piece[searched] = bits
-    return np.where(doc_ids > least, removed, of_piece[first])
+    return np.where(doc_ids > doc_ids[first], removed, of_piece[first])
 
 
-def find_repeated(docs: DataFrame) -> DataFrame:
-    """``doc_id, text_key, removed``: where documents (``doc_id, text_key, text``) repeat smaller ones.
-
-    The low 13 bits of each number in ``removed`` say which runs are repeated,
-    of those that begin with the word whose place is in the bits above.
-    """
-    counts = count_anchors(docs)
-    n_shards = int(counts.sum()) // SHARD_WORDS + 1
-    shared = docs.sparkSession.sparkContext.broadcast(counts)
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def sent_pieces(shared: Broadcast, n_shards: int):
+    """For each slice of documents and each shard: the slice's pieces for it."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            doc_ids, keys = batch.column("doc_id"), batch.column("text_key")
-            for found in cut_pieces(batch.column("text"), doc_ids.to_numpy(), shared.value, n_shards):
-                row = pa.array(found.pop("row"))
-                yield pa.RecordBatch.from_arrays(
-                    [doc_ids.take(row), keys.take(row), *(x if isinstance(x, pa.Array) else pa.array(x) for x in found.values())],
-                    ["doc_id", "text_key", *found])
-
-    def search(table: pa.Table) -> pa.Table:
-        removed = table.column("removed").to_numpy().copy()
-        sent = np.flatnonzero(removed == 0)
-        if len(sent):
-            own = table.take(pa.array(sent)).combine_chunks()
-            removed[sent] = repeated_runs(own.column("piece").combine_chunks(), own.column("anchor").to_numpy(), own.column("doc_id").to_numpy())
-        found = table.select(["doc_id", "text_key"]).append_column("removed", pa.array(table.column("start").to_numpy() << RUN | removed))
-        return found.filter(pa.array(removed > 0))
-
-    pieces = docs.where("doc_id is not null").mapInArrow(
-        cut, "doc_id long, text_key long, shard long, anchor long, start long, removed long, piece binary")
-    return pieces.groupBy("shard").applyInArrow(search, "doc_id long, text_key long, removed long")
-
-
-def without_runs(texts: pa.Array, removed: pa.ListArray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+            key = slice_key(batch)
+            for shard, found in cut_pieces(batch.column("text"), batch.column("doc_id"), shared.value, n_shards):
+                text, ends = found.pop("text"), np.append(0, np.cumsum(found["length"]))
+                at = np.append(np.flatnonzero(np.diff(shard, prepend=-1)), len(shard))
+                for i in range(0, len(at) - 1, 1000):
+                    parts = list(zip(at[i: i + 1000], at[i + 1: i + 1001], strict=False))
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array([key] * len(parts)), pa.array(shard[[a for a, _ in parts]]),
+                        *(pa.array([pack(column[a:b]) for a, b in parts], pa.binary()) for column in found.values()),
+                        pa.array([packed(text[ends[a]: ends[b]].tobytes()) for a, b in parts], pa.binary())],
+                        ["slice", "shard", *found, "text"])
+    return run
+
+
+def search_shard(table: pa.Table) -> pa.Table:
+    """Answer each slice: the rows, first words and bits of the repeated runs in the pieces that it sent."""
+    columns = {c: [unpack(x, "<i8") for x in table.column(c).to_pylist()] for c in COLUMNS}
+    ends = np.append(0, np.cumsum([len(x) for x in columns["row"]]))
+    doc_id, row, start, removed, anchor, length = (np.concatenate(x) for x in columns.values())
+    sent = np.flatnonzero(length)
+    if len(sent):
+        text = b"".join(unpacked(x) for x in table.column("text").to_pylist())
+        pieces = as_texts(np.frombuffer(text, np.uint8), np.append(0, np.cumsum(length[sent])), pa.large_binary())
+        removed[sent] = repeated_runs(pieces, anchor[sent], doc_id[sent])
+    answers = [np.flatnonzero(removed[a:b]) + a for a, b in zip(ends[:-1], ends[1:], strict=True)]
+    return pa.table({
+        "slice": table.column("slice"), "row": pa.array([pack(row[x]) for x in answers], pa.binary()),
+        "removed": pa.array([pack(start[x] << RUN | removed[x]) for x in answers], pa.binary())})
+
+
+def packed_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each slice: its document ids and texts."""
+    for batch in slices(batches):
+        data, offsets = text_bytes(batch.column("text"))
+        yield pa.RecordBatch.from_arrays([
+            pa.array([slice_key(batch)]), pa.array([batch.column("doc_id").to_pylist()], pa.list_(pa.int64())),
+            pa.array([np.diff(offsets)], pa.list_(pa.int64())), pa.array([packed(data.tobytes())], pa.binary())],
+            ["slice", "doc_ids", "lengths", "texts"])
+
+
+def without_runs(texts: pa.Array, row: np.ndarray, removed: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """Each text's words, how many of them lie in repeated runs, and the others joined by one space."""
     words = split_words(texts, lower=False)
-    counts = removed.value_lengths().fill_null(0).to_numpy()
-    found = removed.flatten().to_numpy()
     covered = np.zeros(len(words.starts), np.int64)
-    begin = words.texts[:-1].repeat(counts) + (found >> RUN)
+    begin = words.texts[row] + (removed >> RUN)
     for i in range(RUN):
-        at = begin[found >> i & 1 == 1] + i
+        at = begin[removed >> i & 1 == 1] + i
         np.add.at(covered, at, 1)
         np.subtract.at(covered, at + RUN, 1)
     kept = np.cumsum(covered[:-1]) == 0
@@ -235,22 +253,34 @@ def without_runs(texts: pa.Array, removed: pa.ListArray) -> tuple[np.ndarray, np
     return words.counts(), gone, as_texts(data[stays], ends, pa.large_string())
 
 
+def cut_out(texts: pa.Table, answers: pa.Table) -> pa.Table:
+    """The texts of a slice without the runs that the shards found; equal slices get the same answers."""
+    row, removed = (np.concatenate([np.zeros(0, np.int64), *(unpack(x, "<i8") for x in answers.column(c).to_pylist())]) for c in ("row", "removed"))
+    found = []
+    for one in texts.to_pylist():
+        data = np.frombuffer(unpacked(one["texts"]), np.uint8)
+        n_words, n_removed, left = without_runs(as_texts(data, np.append(0, np.cumsum(one["lengths"])), pa.large_string()), row, removed)
+        found.append(pa.table({"doc_id": pa.array(one["doc_ids"], pa.int64()), "n_words": n_words, "n_removed": n_removed, "text": left.cast(pa.string())}))
+    return pa.concat_tables(found) if found else pa.table({"doc_id": pa.array([], pa.int64()), "n_words": pa.array([], pa.int64()),
+                                                           "n_removed": pa.array([], pa.int64()), "text": pa.array([], pa.string())})
+
+
 def remove_repeated(docs: DataFrame) -> DataFrame:
     """``doc_id, n_words, n_removed, text`` for every row of ``docs`` (``doc_id, text``), without repeated passages.
 
-    ``docs`` is read three times, so it should be a written table.
+    ``docs`` is read three times and must return the same rows in the same order
+    each time, as a written table does.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            n_words, n_removed, texts = without_runs(batch.column("text"), batch.column("removed"))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n_words), pa.array(n_removed), texts.cast(pa.string())],
-                                             ["doc_id", "n_words", "n_removed", "text"])
-
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
-    key = ["doc_id", "text_key"]
-    removed = find_repeated(docs).groupBy(*key).agg(F.collect_set("removed").alias("removed"))
-    return docs.join(removed.hint("merge"), key, "left").select("doc_id", "text", "removed").mapInArrow(
-        run, "doc_id long, n_words long, n_removed long, text string")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    counts = count_anchors(docs)
+    shared = docs.sparkSession.sparkContext.broadcast(counts)
+    answers = docs.mapInArrow(
+        sent_pieces(shared, int(counts.sum()) // SHARD_WORDS + 1),
+        "slice long, shard long, " + ", ".join(f"{c} binary" for c in (*COLUMNS, "text")),
+    ).groupBy("shard").applyInArrow(search_shard, "slice long, row binary, removed binary")
+    texts = docs.mapInArrow(packed_texts, "slice long, doc_ids array<long>, lengths array<long>, texts binary")
+    return texts.groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(
+        cut_out, "doc_id long, n_words long, n_removed long, text string")
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
