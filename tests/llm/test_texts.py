@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 from collections import Counter
 
 import pyarrow as pa
@@ -140,6 +141,27 @@ def test_long_articles_keep_heading_and_lead(holder):
     assert main_text(html) == " ".join(["Title", "Short lead", *body])
 
 
+@pytest.mark.parametrize("name", ["content has-sidebar", "no-sidebar", "header-fixed", "comments-open", "widget"])
+def test_an_article_is_kept_whatever_its_wrapper_is_called(name):
+    body = [f"Sentence {i}, of some length, that goes on for a while." for i in range(20)]
+    html = f"""<body><div class="nav-main">Home, sweet home</div><div class="{name}">{"".join(f"<p>{x}</p>" for x in body)}</div>
+        <div class="site-comments"><p>{"I say, no, no, no. " * 200}</p></div></body>"""
+    assert main_text(html) == " ".join(body)
+
+
+def test_a_stray_quote_does_not_leave_markup():
+    assert main_text("""<p title="5" tall">One</p><p a='>' b = ">">two</p><p it's>three</p>""") == "One two three"
+
+
+@pytest.mark.parametrize("html", [
+    "<div>" * 100_000 + "deep" + "</div>" * 100_000, "<b>" * 100_000 + "deep", "<p><b>" * 50_000 + "deep", "<b><td>" + "<i></b>" * 100_000 + "deep",
+    "<div><p>a, b</p>" * 30_000 + "deep", "<header>" * 100_000 + "<article>deep", "<a href='" * 20_000 + "'>deep"])
+def test_time_grows_in_proportion_to_length(html):
+    began = time.process_time()
+    assert main_text(html).endswith("deep")
+    assert time.process_time() - began < 10
+
+
 def test_pages_keep_their_rows(spark):
     pages = spark.createDataFrame([(1, None, PAGE, "t"), (1, "u", None, "t")], "page_id long, url string, html string, text string")
     assert sorted(len(r["text"]) for r in extract_main_text(pages).collect()) == [0, 65]
