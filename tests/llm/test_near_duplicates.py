@@ -3,6 +3,7 @@
 import random
 
 from corpus_pipeline import drop_near_duplicates
+from wellcast.llm import components
 from wellcast.llm.near_duplicates import near_duplicates
 
 
@@ -78,3 +79,18 @@ def test_pipeline_drops_copies_from_80_percent(spark):
     far = [f"y{i}" if i in (20, 50, 80, 110, 140, 170) else w for i, w in enumerate(one)]
     docs = spark.createDataFrame([(1, " ".join(one)), (2, " ".join(other)), (3, " ".join(far))], "doc_id long, text string")
     assert sorted(r["doc_id"] for r in drop_near_duplicates(spark, docs, "").collect()) == [1, 3]
+
+
+def test_long_chains_take_few_rounds(spark, monkeypatch):
+    rounds = []
+    plain = components.followed
+    monkeypatch.setattr(components, "followed", lambda moves: rounds.append(1) or plain(moves))
+    places = list(range(1001))
+    for shuffled in (False, True):
+        if shuffled:
+            random.Random(2).shuffle(places)
+        links = spark.createDataFrame(list(zip(places, places[1:])), "a long, b long")
+        found = components.connected_components(links).collect()
+        assert {r["node"]: r["component_id"] for r in found} == dict.fromkeys(range(1001), 0)
+        assert len(rounds) <= 12
+        rounds.clear()
