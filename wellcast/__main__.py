@@ -15,10 +15,10 @@ import argparse
 import inspect
 import sys
 
-from wellcast.plans import audit_jobs, forecasting, history, ingest_jobs, modelling, panel_jobs, seasonal_jobs
+from wellcast.plans import audit_jobs, forecasting, history, ingest_jobs, modelling, panel_jobs, plant_jobs, seasonal_jobs
 from wellcast.plans import stream_jobs
 
-MODULES = [panel_jobs, history, seasonal_jobs, modelling, forecasting, audit_jobs, ingest_jobs, stream_jobs]
+MODULES = [panel_jobs, plant_jobs, history, seasonal_jobs, modelling, forecasting, audit_jobs, ingest_jobs, stream_jobs]
 
 
 def jobs() -> dict:

@@ -10,7 +10,7 @@ re-applying a batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wellcast.operators.cleaning import latest_revision, valid_lines
@@ -29,6 +29,24 @@ def merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     return latest_revision(rows).select(*CURRENT_COLUMNS)
 
 
+def reading_versions(readings: DataFrame) -> DataFrame:
+    """Every version of each station-month's reading, with the time in which it was the current one.
+
+    A later reading with the same values starts no new version.  All windows share
+    one partitioning and order, so the readings are shuffled once.
+    """
+    key = ["station", "year", "month"]
+    in_order = Window.partitionBy(*key).orderBy("received_at", "submission_id", "line_no")
+    after = F.lead("received_at").over(in_order)
+    last_of_instant = revisions(readings).withColumn("_after", after).where(
+        F.col("_after").isNull() | (F.col("_after") != F.col("received_at")))
+    values = F.struct("surface", "borehole")
+    changed = last_of_instant.withColumn("_before", F.lag(values).over(in_order)).where(
+        F.col("_before").isNull() | ~F.col("_before").eqNullSafe(values))
+    return changed.select(*key, F.row_number().over(in_order).alias("version"), "surface", "borehole", "submission_id",
+                          F.col("received_at").alias("valid_from"), after.alias("valid_to"))
+
+
 class VersionedTable:
     """A table whose every refresh is written as a new complete version.
 

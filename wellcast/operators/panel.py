@@ -27,7 +27,7 @@ def series_window(key: str = "station", order=("year", "month")):
 
 def month_start(year="year", month="month"):
     """First day of a month from a year and a zero-based month code."""
-    y, m = F.col(year), F.col(month)
+    y, m = (F.col(c) if isinstance(c, str) else c for c in (year, month))
     return F.when(y.between(1, 9999) & m.between(0, 11), F.make_date(y, m + 1, F.lit(1)))
 
 

@@ -44,10 +44,11 @@ def linear_recursive_forecast(spark: SparkSession, tables_dir: str) -> DataFrame
     return forecast.fold_forecast(_seeds(spark, tables_dir), rule)
 
 
-def boosted_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Recursive 24-month forecast with the 150-stage boosted model."""
+def boosted_predictions(spark: SparkSession, tables_dir: str, stations: Sequence[str] | None = None) -> DataFrame:
+    """Recursive 24-month forecast with the 150-stage boosted model, for all stations or the named ones."""
     predict = modelling.step_predictor(modelling.boosting_model(spark, tables_dir), modelling.bounds(spark, tables_dir))
-    return forecast.roll_forecast(_seeds(spark, tables_dir), predict)
+    seeds = _seeds(spark, tables_dir)
+    return forecast.roll_forecast(seeds if stations is None else seeds.where(F.col("station").isin(list(stations))), predict)
 
 
 def boosted_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,6 +61,21 @@ def boosted_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fc
 
 
+def forecast_report(spark: SparkSession, tables_dir: str, stations: Sequence[str] | None = None,
+                    years: Sequence[int] | None = None) -> DataFrame:
+    """Planning report on the boosted forecast, for all stations or the named ones.
+
+    Covers the two years that each station's forecast has, or the two given ones.
+    The monthly forecast behind it and the recommendations are written as tables.
+    """
+    fc = write_table(boosted_predictions(spark, tables_dir, stations), "report_forecast")
+    panel = prepared_panel(spark, tables_dir)
+    write_table(reports.recommendations(reports.forecast_year_summary(fc, years), panel, years), "report_recommendations")
+    return reports.forecast_report(fc, panel, years).select(
+        "station", "year", "n_months", "mean_value", "max_value", "min_value", "peak_month", "low_month", "historical_mean",
+        "change_pct", "swing_pct")
+
+
 def _fixed_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.forecast_year_summary(fixed_model_forecast(spark, tables_dir))
 

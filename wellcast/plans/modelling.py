@@ -7,31 +7,18 @@ the importances and the forecasts do not refit the same model.
 
 from __future__ import annotations
 
-import threading
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wellcast.operators import describe, features, models
-from wellcast.plans.panel_jobs import _input_signature, prepared_panel
+from wellcast.plans.panel_jobs import once_per_input, prepared_panel
 from wellcast.storage import write_table
 
-_lock = threading.RLock()
-_fitted: dict[tuple, object] = {}
-
-
-def _memo(spark: SparkSession, tables_dir: str, what: str, build):
-    key = (spark.sparkContext.applicationId, _input_signature(spark, tables_dir), what)
-    with _lock:
-        if key not in _fitted:
-            _fitted[key] = build()
-        return _fitted[key]
-
 
 def bounds(spark: SparkSession, tables_dir: str) -> dict:
     """The fitted scaler: (min, max) of each feature over all panel rows."""
-    return _memo(spark, tables_dir, "bounds",
-                 lambda: features.collect_bounds(features.feature_bounds(prepared_panel(spark, tables_dir))))
+    return once_per_input(spark, tables_dir, "bounds",
+                          lambda: features.collect_bounds(features.feature_bounds(prepared_panel(spark, tables_dir))))
 
 
 def model_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,12 +28,12 @@ def model_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def split_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Model rows with ``is_test``, written once so every model sees the same split."""
-    return _memo(spark, tables_dir, "split",
-                 lambda: write_table(features.holdout_split(model_rows(spark, tables_dir)), "holdout_split"))
+    return once_per_input(spark, tables_dir, "split",
+                          lambda: write_table(features.holdout_split(model_rows(spark, tables_dir)), "holdout_split"))
 
 
 def linear_model(spark: SparkSession, tables_dir: str):
-    return _memo(spark, tables_dir, "linear", lambda: models.fit_linear(model_rows(spark, tables_dir)))
+    return once_per_input(spark, tables_dir, "linear", lambda: models.fit_linear(model_rows(spark, tables_dir)))
 
 
 def labelled_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,8 +43,8 @@ def labelled_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def boosting_model(spark: SparkSession, tables_dir: str):
     """Boosted trees on all labelled rows (150 stages, the forecast model)."""
-    return _memo(spark, tables_dir, "boosting",
-                 lambda: models.fit_gradient_boosting(labelled_rows(spark, tables_dir), stages=150))
+    return once_per_input(spark, tables_dir, "boosting",
+                          lambda: models.fit_gradient_boosting(labelled_rows(spark, tables_dir), stages=150))
 
 
 def step_predictor(model, scaler: dict):

@@ -10,8 +10,8 @@ cleaning plan, and survives lost executors.
 from __future__ import annotations
 
 import threading
+from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,32 +22,32 @@ from wellcast.sources import tables
 from wellcast.storage import write_table
 
 _lock = threading.RLock()
-_memo: dict[tuple, tuple[DataFrame, DataFrame]] = {}
+_built: dict[tuple, object] = {}
 
 
-def _input_signature(spark: SparkSession, tables_dir: str) -> tuple:
-    """What tells a changed ``readings`` table from the one already prepared, on any storage."""
-    files = tables.readings(spark, tables_dir).agg(F.max("_metadata.file_modification_time"), F.count(F.lit(1)))
-    return (tables_dir.rstrip("/"), *files.first())
+def once_per_input(spark: SparkSession, tables_dir: str, what: str, build: Callable, reads: tuple[str, ...] = ("readings",)):
+    """What ``build()`` returned when it was first called in this session for the tables named in ``reads`` as they are now.
+
+    A changed table is told by its rows and its files' times, on any storage.
+    """
+    files = [tables.read_table(spark, tables_dir, name).agg(F.max("_metadata.file_modification_time"), F.count(F.lit(1))).first()
+             for name in reads]
+    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"), what, *map(tuple, files))
+    with _lock:
+        if key not in _built:
+            _built[key] = build()
+        return _built[key]
 
 
 def build_prepared_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """Clean ``readings`` and write ``(panel, quarantine)`` tables; return them read back."""
-    classified = classify_lines(tables.readings(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        quarantine = write_table(rejected_lines(classified), "quarantine")
-        written = write_table(panel_from_revisions(latest_revision(accepted_lines(classified))), "panel")
-    finally:
-        classified.unpersist()
-    return written, quarantine
+    classified = write_table(classify_lines(tables.readings(spark, tables_dir)), "classified_lines")
+    quarantine = write_table(rejected_lines(classified), "quarantine")
+    return write_table(panel_from_revisions(latest_revision(accepted_lines(classified))), "panel"), quarantine
 
 
 def prepared_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    key = (spark.sparkContext.applicationId, _input_signature(spark, tables_dir))
-    with _lock:
-        if key not in _memo:
-            _memo[key] = build_prepared_tables(spark, tables_dir)
-        return _memo[key]
+    return once_per_input(spark, tables_dir, "panel", lambda: build_prepared_tables(spark, tables_dir))
 
 
 def prepared_panel(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,6 +22,10 @@ def plants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "plants")
 
 
+def utilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "utilities")
+
+
 def submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "submissions")
 
