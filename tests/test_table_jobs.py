@@ -4,13 +4,16 @@ plus their restart and batch-order properties."""
 from __future__ import annotations
 
 import tempfile
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, duckdb_result
+from wellcast import storage
 from wellcast.operators import merge
 from wellcast.plans import ingest_jobs, stream_jobs
+from wellcast.plans.panel_jobs import prepared_panel
 from wellcast.plans.sql import reference_sql
 from wellcast.sources import tables
 
@@ -44,21 +47,6 @@ def test_merge_is_order_and_split_independent(spark, small_dir):
     assert a.equals(b) and a.equals(c)
 
 
-def test_upsert_resumes_after_stop(spark, small_dir):
-    store = tempfile.mkdtemp(prefix="wellcast-upsert-") + "/current"
-    table = merge.BucketedTable(spark, store, "year")
-    readings = tables.readings(spark, small_dir)
-    spans = ingest_jobs.received_batches(readings, 3)
-    # A run that stopped after its first batch, and one that wrote the second
-    # batch's data but stopped before committing it.
-    table.refresh(merge.revisions(ingest_jobs._batch(readings, spans[0])), 0, merge.merge_latest)
-    partial = merge.merge_latest(None, merge.revisions(ingest_jobs._batch(readings, spans[1])))
-    partial.write.partitionBy("year").parquet(store + "/data/version=1")
-    resumed = ingest_jobs.upsert_latest_readings(spark, small_dir, store=store).toPandas()
-    assert_same_rows(resumed, duckdb_result(small_dir, reference_sql("upsert_latest_readings")),
-                     key=["station", "year", "month"])
-
-
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 def test_incremental_panel_refresh_equals_full_build(spark, request, which):
     d = request.getfixturevalue(which)
@@ -74,46 +62,94 @@ def test_stream_upsert_and_summary(spark, small_dir):
     assert_same_rows(summary, duckdb_result(small_dir, reference_sql("stream_series_summary")), key=["station"])
 
 
-def test_stream_restart_in_several_batches(spark, small_dir):
-    """Readings arrive as four files; the stream runs after two, stops, and
-    resumes from its checkpoint when the other two have arrived."""
-    from wellcast.streaming.readings_stream import readings_stream, start_upsert, station_totals
-
-    readings = tables.readings(spark, small_dir)
-    folder = tempfile.mkdtemp(prefix="wellcast-arrivals-")
-    root = tempfile.mkdtemp(prefix="wellcast-stream-")
-    spans = ingest_jobs.received_batches(readings, 4)
-
-    def arrive(i):
-        ingest_jobs._batch(readings, spans[i]).coalesce(1).write.parquet(f"{folder}/part{i}")
-
-    def run():
-        stream = readings_stream(spark, folder, readings.schema, max_files_per_trigger=1)
-        start_upsert(stream, root + "/current", root + "/_checkpoint", root + "/summary").awaitTermination()
-
-    for i in range(2):
-        arrive(i)
-    run()
-    for i in range(2, len(spans)):
-        arrive(i)
-    run()
-    final = merge.BucketedTable(spark, root + "/current", "year").read().select(*merge.CURRENT_COLUMNS).toPandas()
-    assert_same_rows(final, duckdb_result(small_dir, reference_sql("upsert_latest_readings")),
-                     key=["station", "year", "month"])
-    summary = station_totals(merge.VersionedTable(spark, root + "/summary").read()).toPandas()
-    assert_same_rows(summary, duckdb_result(small_dir, reference_sql("stream_series_summary")), key=["station"])
+def write_readings(df, folder, mode="errorifexists"):
+    df.coalesce(1).write.mode(mode).parquet(f"{folder}/readings.parquet")
 
 
-def test_stream_refresh_forecasts(spark, small_dir):
-    import numpy as np
+JOBS = {
+    "upsert": (lambda s, d, root: ingest_jobs.upsert_latest_readings(s, d, 1, root), "upsert_latest_readings", ["station", "year", "month"]),
+    "panel": (lambda s, d, root: ingest_jobs.incremental_panel_refresh(s, d, 1, root), "prepared_panel", ["station", "date"]),
+    "stream_upsert": (stream_jobs.stream_upsert_readings, "upsert_latest_readings", ["station", "year", "month"]),
+    "stream_summary": (stream_jobs.stream_series_summary, "stream_series_summary", ["station"]),
+}
 
-    from wellcast.plans.panel_jobs import prepared_panel
 
-    fc = stream_jobs.stream_refresh_forecasts(spark, small_dir).toPandas()
-    eligible = prepared_panel(spark, small_dir).groupBy("station").count().where("count >= 2").count()
-    assert len(fc) == 24 * eligible
-    assert (fc.groupby("station").size() == 24).all()
-    assert np.isfinite(fc["predicted_surface"]).all()
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_stored_tables_start_empty_and_take_lines_in_any_parts(spark, small_dir, tmp_path, name):
+    """No lines, then only unusable ones, then return files whose lines come apart, are repeated and come late."""
+    job, sql, key = JOBS[name]
+    readings = tables.readings(spark, small_dir)
+    folder, root = f"{tmp_path}/tables", f"{tmp_path}/store"
+    write_readings(readings.limit(0), folder)
+    assert job(spark, folder, root).count() == 0
+    write_readings(readings.limit(5).withColumn("month", F.lit("never")).withColumn("submission_id", F.lit(-1).cast("long")), folder, "append")
+    assert job(spark, folder, root).count() == 0
+    odd_lines = F.pmod("line_no", F.lit(2)) == 1 if name.startswith("stream") else F.pmod("submission_id", F.lit(2)) == 1
+    write_readings(readings.where(odd_lines), folder, "append")
+    job(spark, folder, root)
+    write_readings(readings.where(~odd_lines).unionByName(readings.limit(200)), folder, "append")
+    assert_same_rows(job(spark, folder, root).toPandas(), duckdb_result(small_dir, reference_sql(sql)), key=key)
+
+
+@pytest.mark.parametrize("name, writes", [("upsert", 3), ("panel", 4)])
+def test_a_run_that_stopped_at_any_write_can_be_repeated(spark, small_dir, tmp_path, monkeypatch, name, writes):
+    job, sql, key = JOBS[name]
+    few = tables.readings(spark, small_dir).where("year >= 2022")
+    write_readings(few, f"{tmp_path}/tables")
+    expected = None
+    plain = {method: getattr(storage.StoredTable, method) for method in ("add", "replace")}
+    for stop in range(writes):
+        left = [stop]
+
+        def write(self, rows, method):
+            if left[0] == 0 and not rows.isEmpty():
+                raise RuntimeError("stopped")
+            left[0] -= not rows.isEmpty()
+            plain[method](self, rows)
+
+        for method in plain:
+            monkeypatch.setattr(storage.StoredTable, method, lambda self, rows, method=method: write(self, rows, method))
+        with pytest.raises(RuntimeError, match="stopped"):
+            job(spark, f"{tmp_path}/tables", f"{tmp_path}/store{stop}")
+        for method in plain:
+            monkeypatch.setattr(storage.StoredTable, method, plain[method])
+        found = job(spark, f"{tmp_path}/tables", f"{tmp_path}/store{stop}").toPandas()
+        if expected is None:
+            expected = job(spark, f"{tmp_path}/tables", f"{tmp_path}/whole").toPandas()
+        assert_same_rows(found, expected, key=key)
+
+
+def test_a_blank_station_is_filled_from_an_earlier_batch(spark, tmp_path):
+    """Lines made up for the test: each batch brings some lines of one file, the second of them in front of the first's."""
+    def lines(*rows):
+        return spark.createDataFrame([(7, n, s, 2020, m, v, 0.0, "UT", datetime(2020, 5, 1)) for n, s, m, v in rows], (
+            "submission_id long, line_no int, station string, year int, month string, surface double, borehole double, "
+            "utility_code string, received_at timestamp"))
+
+    panel = ingest_jobs.StoredPanel(spark, f"{tmp_path}/panel")
+    panel.apply(lines((2, "A", "Jan", 1.0), (5, None, "Feb", 2.0)))
+    assert sorted((r["station"], r["month"]) for r in panel.read().collect()) == [("A", 0), ("A", 1)]
+    touched = panel.apply(lines((4, "B", "Jan", 3.0), (6, None, "Mar", 4.0)))
+    assert sorted(r["station"] for r in touched.collect()) == ["A", "B"]
+    assert sorted((r["station"], r["month"], r["station_encoded"]) for r in panel.read().collect()) == [("A", 0, 0), ("B", 0, 1), ("B", 1, 1), ("B", 2, 1)]
+    before = {r["version"] for r in panel.series.read().where("station = 'A'").collect()}
+    panel.apply(lines((8, "B", "Apr", 5.0)))
+    assert {r["version"] for r in panel.series.read().where("station = 'A'").collect()} == before
+
+
+def test_stream_refresh_forecasts(spark, small_dir, tmp_path):
+    """A forecast continues its station's level, and a batch without usable lines changes nothing."""
+    readings = tables.readings(spark, small_dir)
+    write_readings(readings.limit(0), f"{tmp_path}/tables")
+    assert stream_jobs.stream_refresh_forecasts(spark, f"{tmp_path}/tables", f"{tmp_path}/store").count() == 0
+    write_readings(readings, f"{tmp_path}/tables", "append")
+    fc = stream_jobs.stream_refresh_forecasts(spark, f"{tmp_path}/tables", f"{tmp_path}/store").toPandas()
+    panel = prepared_panel(spark, small_dir).toPandas()
+    sizes = panel.groupby("station").size()
+    assert set(fc["station"]) == set(sizes[sizes >= 2].index) and (fc.groupby("station").size() == 24).all()
+    level = panel.groupby("station")["surface"].mean().reindex(fc["station"].unique())
+    predicted = fc.groupby("station")["predicted_surface"].mean().reindex(level.index)
+    assert predicted.corr(level) > 0.9
 
 
 def test_incremental_refresh_resumes(spark, small_dir):
@@ -124,36 +160,8 @@ def test_incremental_refresh_resumes(spark, small_dir):
     assert_same_rows(resumed, duckdb_result(small_dir, reference_sql("prepared_panel")), key=["station", "date"])
 
 
-def test_bucketed_table_commits(spark):
-    root = tempfile.mkdtemp(prefix="wellcast-buckets-") + "/t"
-    table = merge.BucketedTable(spark, root, "year")
-
-    def keep_max(current, batch):
-        rows = batch if current is None else current.unionByName(batch)
-        return rows.groupBy("year", "k").agg(F.max("v").alias("v"))
-
-    def batch(rows):
-        return spark.createDataFrame(rows, "year int, k string, v int")
-
-    table.refresh(batch([(2020, "a", 1), (2021, "b", 5)]), 0, keep_max)
-    table.refresh(batch([(2021, "b", 7), (2022, "c", 2)]), 1, keep_max)
-    # Data written for version 2 without its manifest is not part of the table.
-    batch([(2020, "a", 99)]).write.partitionBy("year").parquet(root + "/data/version=2")
-    snapshot = sorted(tuple(r) for r in table.read().select("year", "k", "v").collect())
-    assert snapshot == [(2020, "a", 1), (2021, "b", 7), (2022, "c", 2)]
-    # Replaying version 1 rebuilds it from version 0 and gives the same table.
-    table.refresh(batch([(2021, "b", 7), (2022, "c", 2)]), 1, keep_max)
-    assert sorted(tuple(r) for r in table.read().select("year", "k", "v").collect()) == snapshot
-    # An empty batch commits a new version without touching any bucket.
-    table.refresh(batch([]), 3, keep_max)
-    assert table.manifests.latest_version() == 3
-    assert sorted(tuple(r) for r in table.read().select("year", "k", "v").collect()) == snapshot
-
-
 def test_files_that_arrive_later_are_applied_on_a_rerun(spark, small_dir, tmp_path):
     """New files, some from years that an earlier run covered, reach both stored tables and the session's panel."""
-    from wellcast.plans.panel_jobs import prepared_panel
-
     readings = tables.readings(spark, small_dir)
     folder = f"file://{tmp_path}/tables"
     early = (F.year("received_at") < 2016) & (F.pmod("submission_id", F.lit(3)) != 0)
@@ -169,24 +177,3 @@ def test_files_that_arrive_later_are_applied_on_a_rerun(spark, small_dir, tmp_pa
     panel = ingest_jobs.incremental_panel_refresh(spark, folder, store=stores[1]).toPandas()
     assert_same_rows(panel, duckdb_result(small_dir, reference_sql("prepared_panel")), key=["station", "date"])
     assert prepared_panel(spark, folder).count() == len(panel) > partly
-
-
-def test_stream_reads_a_folder_and_passes_over_batches_without_valid_lines(spark, small_dir, tmp_path):
-    from wellcast.streaming.readings_stream import readings_stream, start_upsert
-
-    readings = tables.readings(spark, small_dir)
-    target = f"{tmp_path}/tables/readings.parquet"
-
-    def run():
-        stream = readings_stream(spark, target, readings.schema, max_files_per_trigger=1)
-        start_upsert(stream, f"{tmp_path}/current", f"{tmp_path}/checkpoint", f"{tmp_path}/summary").awaitTermination()
-
-    readings.limit(5).withColumn("month", F.lit("never")).coalesce(1).write.parquet(target)
-    run()
-    readings.repartition(2).write.mode("append").parquet(target)
-    run()
-    table = merge.BucketedTable(spark, f"{tmp_path}/current", "year").read().select(*merge.CURRENT_COLUMNS).toPandas()
-    expected = duckdb_result(small_dir, reference_sql("upsert_latest_readings"))
-    assert_same_rows(table, expected, key=["station", "year", "month"])
-    streamed = stream_jobs.stream_upsert_readings(spark, f"{tmp_path}/tables").toPandas()
-    assert_same_rows(streamed, expected, key=["station", "year", "month"])

@@ -6,6 +6,9 @@ commutative and idempotent: applying batches in any split or order, or
 applying one twice after a restart, gives the same table.  That property is
 what lets batch and streaming refreshes recover from failures by simply
 re-applying a batch.
+
+Accepted lines are only ever added to a table of revisions.  The current table is
+derived from it month by month, so a refresh that stops midway loses nothing.
 """
 
 from __future__ import annotations
@@ -13,7 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wellcast.functions.columns import nan_to_null
 from wellcast.operators.cleaning import latest_revision, valid_lines
+from wellcast.storage import StoredTable
 
 CURRENT_COLUMNS = ["station", "year", "month", "surface", "borehole", "submission_id", "line_no", "received_at"]
 
@@ -47,110 +52,37 @@ def reading_versions(readings: DataFrame) -> DataFrame:
                           F.col("received_at").alias("valid_from"), after.alias("valid_to"))
 
 
-class VersionedTable:
-    """A table whose every refresh is written as a new complete version.
+def compare_with_current(uploads: DataFrame, current: DataFrame) -> DataFrame:
+    """The last uploaded line of each station-month, the current reading, and how they compare."""
+    key, measures = ["station", "year", "month"], ["surface", "borehole"]
+    last = uploads.groupBy(*key).agg(F.max(F.struct("upload_id", "line_no", *[nan_to_null(c).alias(c) for c in measures])).alias("_u"))
+    stored = current.select(*key, *[F.col(c).alias(f"current_{c}") for c in measures], F.lit(True).alias("_known"))
+    same = F.lit(True)
+    for c in measures:
+        same &= F.col(c).eqNullSafe(F.col(f"current_{c}"))
+    status = F.when(F.col("_known").isNull(), F.lit("new")).when(same, F.lit("same")).otherwise(F.lit("changed"))
+    return last.select(*key, "_u.*").join(stored, key, "left").select(
+        *key, "upload_id", "line_no", *measures, *[f"current_{c}" for c in measures], status.alias("status"))
 
-    Versions live in ``root/version=<n>`` folders; readers take the highest
-    complete version, so a refresh that fails midway leaves the previous
-    version current, and re-running it rewrites the same folder.
-    """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _versions(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.root)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return None
-            raise
-
-    def latest_version(self) -> int | None:
-        df = self._versions()
-        if df is None:
-            return None
-        return df.select(F.max("version")).first()[0]
-
-    def read(self, version: int | None = None) -> DataFrame | None:
-        df = self._versions()
-        if df is None:
-            return None
-        v = self.latest_version() if version is None else version
-        return df.where(F.col("version") == F.lit(v)).drop("version")
-
-    def read_before(self, version: int) -> DataFrame | None:
-        """The newest version older than ``version`` (what a replayed batch builds on)."""
-        df = self._versions()
-        if df is None:
-            return None
-        older = df.where(F.col("version") < F.lit(version))
-        v = older.select(F.max("version")).first()[0]
-        return None if v is None else df.where(F.col("version") == F.lit(v)).drop("version")
-
-    def read_up_to(self, version: int) -> DataFrame | None:
-        """The rows of all versions up to ``version`` together."""
-        df = self._versions()
-        return None if df is None else df.where(F.col("version") <= F.lit(version)).drop("version")
-
-    def write(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/version={version}")
-
-
-class BucketedTable:
-    """A current table stored in buckets of one column, refreshed bucket by bucket.
-
-    Rows live in ``root/data/version=<v>/<bucket_col>=<b>/``.  A small
-    manifest, ``root/manifest/version=<v>``, names for every bucket the
-    version that holds it.  A refresh writes new data only for the buckets
-    its batch touches and then writes the next manifest, which is the commit:
-    if the refresh stops before that, the previous manifest still describes a
-    complete table.  The manifest has one row per bucket, so reading it on
-    the driver is bounded by the number of buckets, not by the data.
-    """
+class CurrentReadings:
+    """The current readings under ``root``, as a plain Parquet table in a folder for each month."""
 
-    def __init__(self, spark: SparkSession, root: str, bucket_col: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.bucket_col = bucket_col
-        self.manifests = VersionedTable(spark, self.root + "/manifest")
-
-    def manifest(self, before: int | None = None) -> DataFrame | None:
-        return self.manifests.read() if before is None else self.manifests.read_before(before)
-
-    def read_buckets(self, manifest: DataFrame | None, buckets: list | None = None) -> DataFrame | None:
-        if manifest is None:
-            return None
-        entries = manifest.collect()
-        if buckets is not None:
-            wanted = set(buckets)
-            entries = [e for e in entries if e["bucket"] in wanted]
-        if not entries:
-            return None
-        paths = [f"{self.root}/data/version={e['data_version']}/{self.bucket_col}={e['bucket']}" for e in entries]
-        df = self.spark.read.option("basePath", f"{self.root}/data").parquet(*paths)
-        return df.drop("version")
-
-    def read(self) -> DataFrame | None:
-        """The current table."""
-        return self.read_buckets(self.manifest())
-
-    def refresh(self, batch: DataFrame, version: int, merge_fn) -> None:
-        """Merge ``batch`` into the buckets it touches and commit as ``version``.
-
-        ``merge_fn(current_rows_or_None, batch)`` returns the new rows of those
-        buckets.  Re-running the same version rebuilds it from the versions
-        before it, so a replay after a stop gives the same table.
-        """
-        base = self.manifest(before=version)
-        touched = [r[0] for r in batch.select(self.bucket_col).distinct().collect()]
-        current = self.read_buckets(base, touched)
-        merged = merge_fn(current, batch)
-        if touched:
-            (merged.write.mode("overwrite").partitionBy(self.bucket_col)
-             .parquet(f"{self.root}/data/version={version}"))
-        entries = {} if base is None else {r["bucket"]: r["data_version"] for r in base.collect()}
-        entries.update({b: version for b in touched})
-        manifest = self.spark.createDataFrame(sorted(entries.items()), "bucket int, data_version int")
-        self.manifests.write(manifest.coalesce(1), version)  # one file, so that it is there whole or not at all
+    def __init__(self, spark: SparkSession, root: str):
+        kind = "station string, surface double, borehole double, submission_id long, line_no int, received_at timestamp, year int, month int"
+        self.revisions = StoredTable(spark, f"{root}/revisions", kind + ", period int", sort_by=["period"])
+        self.current = StoredTable(spark, f"{root}/current", kind, partition_by=["year", "month"])
+
+    def apply(self, readings: DataFrame) -> None:
+        """Merge return lines into the months that they report on; other months aren't touched."""
+        lines = revisions(readings).withColumn("period", F.col("year") * 12 + F.col("month"))
+        self.revisions.add(lines)
+        # At most one row for each calendar month.
+        periods = [row[0] for row in lines.select("period").distinct().collect()]
+        if periods:
+            known = self.revisions.read().where(F.col("period").isin(periods)).drop("period")
+            # A month's rows are written by few tasks; Spark splits those that are large.
+            self.current.replace(latest_revision(known).hint("rebalance", "year", "month"))
+
+    def read(self) -> DataFrame:
+        return self.current.read().select(*CURRENT_COLUMNS)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wellcast.operators import plant_series
 from wellcast.operators import plants as by_plant
 from wellcast.plans.panel_jobs import once_per_input
 from wellcast.sources import tables
@@ -30,3 +31,18 @@ def plant_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
 def regional_production(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly production of the country, each region and each utility."""
     return by_plant.regional_production(plant_panel(spark, tables_dir), tables.plants(spark, tables_dir), tables.utilities(spark, tables_dir))
+
+
+def plant_seasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trend, season and remainder of each plant's surface production; peak and low months are written beside it."""
+    def build() -> DataFrame:
+        seasons = write_table(plant_series.plant_seasons(plant_months(spark, tables_dir)), "plant_seasons")
+        write_table(plant_series.seasonal_peaks(seasons), "plant_seasonal_peaks")
+        return seasons
+
+    return once_per_input(spark, tables_dir, "plant_seasons", build, ("readings", "plants"))
+
+
+def level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months in which a plant's surface production jumped to another level."""
+    return plant_series.level_shifts(plant_seasons(spark, tables_dir))

@@ -10,6 +10,7 @@ each other.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,6 +67,32 @@ def write_table(df: DataFrame, name: str, partition_by: list[str] | None = None,
     return spark.read.schema(df.schema).parquet(target)
 
 
+class StoredTable:
+    """A Parquet table that jobs add to over many runs; it is there, empty, from the first use on.
+
+    With ``partition_by`` it has a folder for each partition, which can be replaced.
+    With ``sort_by`` each file is sorted, so that a filter on these columns skips
+    most of it by its statistics.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()):
+        self.spark, self.path, self.schema = spark, path, schema
+        self.partition_by, self.sort_by = list(partition_by), list(sort_by)
+        self.add(spark.createDataFrame([], schema))
+
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self.path)
+
+    def add(self, rows: DataFrame) -> None:
+        ordered = rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows
+        ordered.write.mode("append").partitionBy(*self.partition_by).parquet(self.path)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Put ``rows`` in the place of the partitions that they belong to; others stay as they are."""
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*self.partition_by).parquet(self.path))
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Reliable checkpoint into the shared checkpoint folder."""
     ensure_checkpoint_dir(df.sparkSession)
