@@ -9,8 +9,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from wellcast.operators import features, forecast, models
+from wellcast.operators import features, forecast, intervals, models
 from wellcast.plans import forecasting, history, modelling, panel_jobs
+from wellcast.plans.panel_jobs import prepared_panel
 
 
 def test_linear_fit_matches_lstsq(spark, small_dir):
@@ -113,10 +114,43 @@ def test_fits_score_every_row(spark, small_dir):
     assert _r2(boosted) > 0
 
 
-def test_forecast_backtest(spark, small_dir):
-    bt = forecasting.forecast_backtest(spark, small_dir).toPandas()
-    assert len(bt) > 0 and (bt["n"] <= 12).all() and (bt["rmse"] >= 0).all()
-    assert (bt["mae"] <= bt["rmse"] + 1e-9).all()
+def test_backtest_intervals_and_choice_of_model(spark, small_dir):
+    """The back-test covers the last two years; ranges and the chosen model follow from its errors."""
+    tested = forecasting.boosted_backtest(spark, small_dir).toPandas()
+    panel = prepared_panel(spark, small_dir).toPandas()
+    last = panel.groupby("station")["year"].max()
+    rows = panel.assign(last=panel["station"].map(last))
+    enough = rows[rows["year"] <= rows["last"] - 2].groupby("station").size()
+    held = rows[rows["station"].isin(enough[enough >= 24].index) & (rows["year"] > rows["last"] - 2) & rows["surface"].notna()]
+    assert set(zip(tested["station"], tested["date"])) == set(zip(held["station"], held["date"]))
+    scores = forecasting.forecast_backtest(spark, small_dir).toPandas().set_index("station")
+    err = (tested["predicted_surface"] - tested["actual"]).groupby(tested["station"])
+    np.testing.assert_allclose(scores["bias"].sort_index(), err.mean())
+
+    ranges = forecasting.forecast_intervals(spark, small_dir).toPandas()
+    assert (ranges["lower"] <= ranges["upper"]).all() and ranges["months_ahead"].between(1, 24).all()
+    assert (ranges["kind"] == "backtest").sum() == len(tested) and not ranges.duplicated(["station", "date"]).any()
+
+    best = forecasting.best_model_forecast(spark, small_dir).toPandas()
+    assert set(best[~best["station"].isin(tested["station"])]["model"]) <= {"boosted"}
+    known = panel.dropna(subset="surface").sort_values("date")
+    same = known.groupby(["station", "month"])["surface"].last()
+    latest = known.groupby("station")["surface"].last()
+    for row in best[best["model"] == "last_year"].itertuples():
+        assert row.predicted_surface == same.get((row.station, row.month), latest[row.station])
+
+
+def test_ranges_hold_four_of_five_values(spark):
+    """Errors made up for the test: larger for larger stations and further ahead."""
+    rng = np.random.default_rng(5)
+    rows = [(f"s{s}", m, float(10 + s), float(10 + s + rng.normal() * (1 + s / 50) * (1 + m / 12))) for s in range(400) for m in range(1, 25)]
+    tested = spark.createDataFrame(rows, "station string, months_ahead int, predicted_surface double, actual double").withColumn("date", F.current_date())
+    spread = spark.createDataFrame([(f"s{s}", 1 + s / 50) for s in range(400)], "station string, spread double")
+    found = intervals.add_intervals(tested, tested.drop("actual").limit(0), spread, spread).toPandas()
+    inside = found["actual"].between(found["lower"], found["upper"])
+    large = found["predicted_surface"] > found["predicted_surface"].median()
+    assert all(0.77 < part.mean() < 0.83 for part in (inside, inside[large], inside[~large]))
+
 
 
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellcast.operators.panel import month_start
@@ -138,3 +138,33 @@ def roll_forecast(seeds: DataFrame, predict: Callable[[DataFrame, dict[str, Colu
 def fixed_rule(inputs: dict[str, Column]) -> Column:
     """Stand-in model ``2 * lag1 - lag2`` on unscaled inputs (linear extrapolation)."""
     return 2 * inputs["surface_lag_1"] - inputs["surface_lag_2"]
+
+
+def with_months_ahead(fc: DataFrame, key: str = "station") -> DataFrame:
+    """Add ``months_ahead``: 1 for the January in which a series' forecast starts."""
+    first = F.min("year").over(Window.partitionBy(key))
+    return fc.withColumn("months_ahead", ((F.col("year") - first) * 12 + F.col("month") + 1).cast("int"))
+
+
+def last_year_forecast(panel: DataFrame, calendar: DataFrame, key: str = "station") -> DataFrame:
+    """``calendar`` with each series' latest known value of the same calendar month, or of any month if that has none."""
+    known = panel.where(F.col("surface").isNotNull())
+    by_month = known.groupBy(key, "month").agg(F.max_by("surface", "date").alias("_same"))
+    latest = known.groupBy(key).agg(F.max_by("surface", "date").alias("_any"))
+    return calendar.join(by_month, [key, "month"], "left").join(latest, key, "left").select(
+        *calendar.columns, F.coalesce("_same", "_any").alias("predicted_surface"))
+
+
+#: Models from the one that is preferred when errors are equal.
+MODELS = ("last_year", "linear", "boosted")
+
+
+def preference(model: str) -> Column:
+    return F.array_position(F.array(*[F.lit(m) for m in MODELS]), F.col(model))
+
+
+def model_errors(tried: DataFrame, key: str = "station") -> DataFrame:
+    """Root mean squared error of each series and ``model``; NULL if a prediction is missing."""
+    err = F.col("predicted_surface") - F.col("actual")
+    complete = F.count("predicted_surface") == F.count(F.lit(1))
+    return tried.groupBy(key, "model").agg(F.count(F.lit(1)).alias("n"), F.when(complete, F.sqrt(F.avg(err * err))).alias("rmse"))
