@@ -214,13 +214,11 @@ def test_read_dirty_panel_csv(spark, tmp_path):
            "2020,  Jan,a,, 0.7\n2020,  Feb,a, 4.0 ,\n"
     (tmp_path / "panel.csv").write_text(text)
     df = read_panel_csv(spark, str(tmp_path))
-    assert df.columns == ["year", "month", "station", "surface", "bore_hole"]
-    rows = df.withColumn("code", month_code("month")).collect()
+    rows = df.withColumn("code", month_code("month")).orderBy("line_no").collect()
     assert [r["code"] for r in rows] == [0, 1, 0, 1]
     assert [r["surface"] for r in rows] == [1.0, 2.0, None, 4.0]
-    ordered = df.withColumn("n", F.monotonically_increasing_id())
-    filled = fill_down_global(ordered, ["bore_hole"], ["n"]).orderBy("n").collect()
-    assert [r["bore_hole"] for r in filled] == [None, 0.5, 0.7, 0.7]
+    filled = fill_down_global(df, ["borehole"], ["line_no"]).orderBy("line_no").collect()
+    assert [r["borehole"] for r in filled] == [None, 0.5, 0.7, 0.7]
 
 
 def test_column_name_collisions_are_rejected():

@@ -8,6 +8,8 @@ import tempfile
 import pytest
 
 from wellcast.operators.uploads import parse_upload_lines
+from wellcast.plans.panel_jobs import panel_from_csv
+from wellcast.sources.csv_panel import read_panel_csv
 from wellcast.sources.uploads import read_upload_folder, write_upload_files
 
 
@@ -51,7 +53,6 @@ def test_panel_csv_round_trip(spark, small_dir):
 
     from wellcast.functions.columns import MONTH_ABBREVIATIONS
     from wellcast.plans.panel_jobs import prepared_panel
-    from wellcast.sources.csv_panel import read_panel_csv
 
     panel = prepared_panel(spark, small_dir).where(F.col("surface").isNotNull() & F.col("borehole").isNotNull())
     names = F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS])
@@ -65,10 +66,10 @@ def test_panel_csv_round_trip(spark, small_dir):
     padded.write.option("header", "true").option("ignoreLeadingWhiteSpace", "false") \
         .option("ignoreTrailingWhiteSpace", "false").csv(folder)
     back = read_panel_csv(spark, folder)
-    assert back.columns == ["year", "month", "station", "surface", "bore_hole"]
+    assert back.where("reason is not null").count() == 0
     expected = panel.select("year", F.element_at(names, F.col("month") + 1).alias("m"), "station",
-                            F.round("surface", 1).alias("surface"), F.round("borehole", 1).alias("bore_hole"))
-    got = back.select("year", F.trim("month").alias("m"), "station", "surface", "bore_hole")
+                            F.round("surface", 1).alias("surface"), F.round("borehole", 1).alias("borehole"))
+    got = back.select("year", F.trim("month").alias("m"), "station", "surface", "borehole")
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
@@ -76,7 +77,7 @@ def test_panel_from_csv_matches_panel(spark, small_dir):
     from pyspark.sql import functions as F
 
     from wellcast.functions.columns import MONTH_ABBREVIATIONS
-    from wellcast.plans.panel_jobs import panel_from_csv, prepared_panel
+    from wellcast.plans.panel_jobs import prepared_panel
 
     panel = prepared_panel(spark, small_dir)
     names = F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS])
@@ -94,8 +95,6 @@ def test_panel_from_csv_matches_panel(spark, small_dir):
 
 
 def test_panel_from_dirty_csv(spark, tmp_path):
-    from wellcast.plans.panel_jobs import panel_from_csv
-
     # A made-up file with padded numbers, empty cells, a blank station and a bad month.
     text = "Year,Month,Station,Surface,Bore Hole\n2020,  Jan,b, 1.0 ,\n2020,  Feb,,2.0  ,0.5\n" \
            "2020,  Jan,a,, 0.7\n2020,  Feb,a, 4.0 ,\n2020,jan,a,9,9\n"
@@ -109,6 +108,20 @@ def test_panel_from_dirty_csv(spark, tmp_path):
     assert whole[("a", 0)].surface == 2.0 and whole[("b", 0)].borehole is None
 
 
+def test_each_panel_csv_is_read_by_its_own_header(spark, tmp_path):
+    """Files made up for the test: other column orders, quotes, lines that don't fit and a header without a column."""
+    (tmp_path / "a.csv").write_text('Year,Month,Station,Surface,Borehole\n2020,Jan,"A, ""main""",1,2\n2020,Feb,x\n\n2020,Mar,A,1,2,3\n')
+    (tmp_path / "b.csv").write_bytes(b"\xef\xbb\xbfBore Hole, station ,MONTH,year,surface\r\n 2.5 ,B,  Jan,2021, 7 \r\n1,B,never,2021,1\r\n")
+    (tmp_path / "c.csv").write_text("Year,Month,Station,Surface\n2020,Jan,C,1\n")
+    found = {(r["file"][-5:], r["line_no"]): r for r in read_panel_csv(spark, str(tmp_path)).collect()}
+    assert {k: r["reason"] for k, r in found.items()} == {
+        ("a.csv", 2): None, ("a.csv", 3): "field_count", ("a.csv", 5): "field_count", ("b.csv", 2): None, ("b.csv", 3): None, ("c.csv", 2): "bad_header"}
+    assert tuple(found["a.csv", 2])[2:7] == (2020, "Jan", 'A, "main"', 1.0, 2.0)
+    assert tuple(found["b.csv", 2])[2:7] == (2021, "  Jan", "B", 7.0, 2.5)
+    panel = {r["station"]: (r["year"], r["month"], r["surface"], r["borehole"]) for r in panel_from_csv(spark, str(tmp_path)).collect()}
+    assert panel == {'A, "main"': (2020, 0, 1.0, 2.0), "B": (2021, 0, 7.0, 2.5)}
+
+
 def test_command_line_lists_jobs():
     from wellcast.__main__ import jobs
 

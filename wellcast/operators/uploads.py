@@ -20,7 +20,7 @@ _DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 HEADER_SYNONYMS = {"bore_hole": "borehole"}
 
 
-def _canonical(cols: Column) -> Column:
+def canonical_names(cols: Column) -> Column:
     """Replace header synonyms by the canonical column name."""
     synonyms = F.create_map(*[F.lit(x) for pair in HEADER_SYNONYMS.items() for x in pair])
     return F.transform(cols, lambda c: F.coalesce(F.try_element_at(synonyms, c), c))
@@ -34,14 +34,14 @@ def parse_upload_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``bad_year`` or ``bad_month``.  Blank lines are skipped.
     """
     headers = (lines.where(F.col("line_no") == 1)
-               .select("upload_id", _canonical(header_columns(F.col("line"))).alias("_cols")))
+               .select("upload_id", canonical_names(header_columns(F.col("line"))).alias("_cols")))
     data = lines.where((F.col("line_no") > 1) & (strip_whitespace(F.regexp_replace("line", "\r$", "")) != ""))
     joined = data.join(headers, "upload_id")
     fields = F.split(F.regexp_replace(F.col("line"), "\r$", ""), ",", -1)
     joined = joined.withColumn("_f", fields)
 
     def raw(name: str) -> Column:
-        return F.try_element_at(F.col("_f"), F.array_position(F.col("_cols"), F.lit(name)).cast("int"))
+        return F.try_element_at(F.col("_f"), F.nullif(F.array_position(F.col("_cols"), F.lit(name)), F.lit(0)).cast("int"))
 
     def cell(name: str) -> Column:
         v = strip_whitespace(raw(name))

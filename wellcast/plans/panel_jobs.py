@@ -15,10 +15,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wellcast.functions.columns import month_code
 from wellcast.operators import describe
 from wellcast.operators.cleaning import accepted_lines, classify_lines, latest_revision, rejected_lines
+from wellcast.operators.ordering import fill_down_global
 from wellcast.operators.panel import panel_from_revisions, station_dictionary
 from wellcast.sources import tables
+from wellcast.sources.csv_panel import read_panel_csv
 from wellcast.storage import write_table
 
 _lock = threading.RLock()
@@ -119,32 +122,24 @@ def unregistered_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def panel_from_csv(spark: SparkSession, path: str, whole_file_fill: bool = False) -> DataFrame:
-    """Prepared panel from panel CSV files (``Year, Month, Station, Surface, Borehole``).
+    """Prepared panel from panel CSV files (``Year, Month, Station, Surface, Borehole``, in any order).
 
     Blank station and year cells take the value above them in file order.
     With ``whole_file_fill`` every blank cell, measures included, takes the
     value above it in file order, across stations (the behaviour of a plain
     spreadsheet fill); otherwise measures are filled within each station in
-    date order.  Lines with an invalid month are dropped; when a
-    station-month appears twice, the later line in file order wins.  Codes,
-    lags and dates are then added as for return lines.
+    date order.  Lines that can't be used are written as a table with file, line
+    number and reason; when a station-month appears twice, the later line in file
+    order wins.  Codes, lags and dates are then added as for return lines.
     """
-    from wellcast.functions.columns import month_code
-    from wellcast.operators.ordering import fill_down_global
-    from wellcast.operators.panel import panel_from_revisions
-    from wellcast.sources.csv_panel import read_panel_csv
-
-    raw = read_panel_csv(spark, path, with_order=True)
-    if "bore_hole" in raw.columns and "borehole" not in raw.columns:
-        raw = raw.withColumnRenamed("bore_hole", "borehole")
-    raw = raw.select("station", "year", "month", "surface", "borehole",
-                     F.col("file_order.file").alias("_file"), F.col("file_order.start").alias("_start"),
-                     F.col("file_order.row").alias("_row"))
+    raw = write_table(read_panel_csv(spark, path), "csv_lines")
     fill_cols = ["station", "year", "month", "surface", "borehole"] if whole_file_fill else ["station", "year"]
-    filled = fill_down_global(raw, fill_cols, ["_file", "_start", "_row"])
-    lines = (filled.withColumn("month", month_code("month"))
-             .where(F.col("station").isNotNull() & F.col("year").isNotNull() & F.col("month").isNotNull()))
-    last = lines.groupBy("station", "year", "month").agg(
-        F.max_by(F.struct("surface", "borehole"), F.struct("_file", "_start", "_row")).alias("_v"))
-    latest = last.select("station", "year", "month", "_v.surface", "_v.borehole")
-    return panel_from_revisions(latest)
+    lines = fill_down_global(raw.where("reason is null"), fill_cols, ["file", "line_no"]).withColumn("month", month_code("month"))
+    reason = (F.when(F.col("station").isNull(), F.lit("missing_station")).when(F.col("year").isNull(), F.lit("missing_year"))
+              .when(F.col("month").isNull(), F.lit("bad_month")))
+    lines = write_table(lines.withColumn("reason", reason), "csv_panel_lines")
+    unused = raw.where("reason is not null").unionByName(lines.withColumn("month", F.col("month").cast("string")).where("reason is not null"))
+    write_table(unused.select("file", "line_no", "reason"), "csv_quarantine")
+    last = lines.where("reason is null").groupBy("station", "year", "month").agg(
+        F.max_by(F.struct("surface", "borehole"), F.struct("file", "line_no")).alias("_v"))
+    return panel_from_revisions(last.select("station", "year", "month", "_v.surface", "_v.borehole"))

@@ -1,18 +1,23 @@
 """Read monthly panel CSV files: ``Year, Month, Station, Surface, Borehole``
-with a header in any spelling and space-padded numbers.
+with a header in any spelling and order, and space-padded numbers.
 
-Files are read with an explicit all-string schema (inference would turn a
-padded integer into NULL); header names are normalised once for the whole
-folder and numbers are parsed with ``try_cast``, so a malformed cell becomes
-NULL instead of failing the job.
+Files are read as text lines, and each file's columns are found by its own header.
+A malformed cell becomes NULL; a line that doesn't fit its header is set aside.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellcast.functions.columns import nan_to_null, strip_whitespace
+from wellcast.operators.audit import header_columns
+from wellcast.operators.uploads import canonical_names
+from wellcast.sources.uploads import number_lines
+
+COLUMNS = ["year", "month", "station", "surface", "borehole"]
+#: A comma outside quotes: an even number of quotes follows it.
+_COMMA = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 
 def normalize_column_names(names: list[str]) -> list[str]:
@@ -29,29 +34,30 @@ def normalize_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*normalize_column_names(df.columns))
 
 
-def read_panel_csv(spark: SparkSession, path: str,
-                   numeric=("year", "surface", "borehole", "bore_hole"), with_order: bool = False) -> DataFrame:
-    """Raw panel rows from CSV files at ``path`` (file or folder).
+def read_panel_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Panel rows from the CSV files at ``path`` (file or folder), with ``file, line_no`` and ``reason``.
 
-    ``year`` becomes an integer, ``surface`` and ``borehole`` (or ``bore_hole``) doubles (NaN as
-    NULL); ``month`` and ``station`` stay text.  A missing path raises.
-    With ``with_order`` the rows also carry ``file_order``, a struct
-    (file, split start, row id) that sorts them in file order.
+    ``year`` becomes an integer, ``surface`` and ``borehole`` doubles (NaN as NULL);
+    ``month`` and ``station`` stay text, with an empty cell as NULL.  ``reason`` is
+    NULL, ``bad_header`` for lines of a file without one of the columns or with one
+    twice, or ``field_count``.  Blank lines are skipped.  A missing path raises.
     """
-    header = spark.read.option("header", "true").csv(path).columns
-    schema = ", ".join(f"`{c}` STRING" for c in header)
-    scan = spark.read.option("header", "true").schema(schema).csv(path)
-    order = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
-                     F.monotonically_increasing_id().alias("row"))
-    raw = normalize_columns(scan.select(*scan.columns, order.alias("__file_order")) if with_order else scan)
-    cols = []
-    for c in raw.columns:
-        if c in numeric:
-            target = "int" if c == "year" else "double"
-            value = strip_whitespace(F.col(c)).try_cast(target)
-            cols.append((nan_to_null(value) if target == "double" else value).alias(c))
-        elif c == "__file_order":
-            cols.append(F.col(c).alias("file_order"))
-        else:
-            cols.append(F.col(c))
-    return raw.select(*cols)
+    lines = number_lines(spark.read.schema("line STRING").text(path)).withColumn("line", F.regexp_replace("line", "\r$", ""))
+    headers = lines.where("line_no = 1").select("file", canonical_names(header_columns(F.regexp_replace("line", '"', ""))).alias("_names"))
+    rows = lines.where((F.col("line_no") > 1) & (strip_whitespace("line") != "")).join(headers, "file").withColumn("_cells", F.split("line", _COMMA, -1))
+
+    def cell(name: str) -> Column:
+        text = F.try_element_at("_cells", F.nullif(F.array_position("_names", F.lit(name)), F.lit(0)).cast("int"))
+        text = F.when(text.rlike('^".*"$'), F.regexp_replace(F.regexp_replace(text, '^"|"$', ""), r'\\"|""', '"')).otherwise(text)
+        return F.when(strip_whitespace(text) != "", text)
+
+    def number(name: str, kind: str) -> Column:
+        value = strip_whitespace(cell(name)).try_cast(kind)
+        return nan_to_null(value) if kind == "double" else value
+
+    once = F.lit(True)
+    for name in COLUMNS:
+        once &= F.size("_names") - F.size(F.array_remove("_names", name)) == 1
+    reason = F.when(~once, F.lit("bad_header")).when(F.size("_cells") != F.size("_names"), F.lit("field_count"))
+    return rows.select("file", "line_no", number("year", "int").alias("year"), cell("month").alias("month"), cell("station").alias("station"),
+                       number("surface", "double").alias("surface"), number("borehole", "double").alias("borehole"), reason.alias("reason"))

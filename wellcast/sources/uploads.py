@@ -25,23 +25,22 @@ def write_upload_files(upload_lines: DataFrame, folder: str) -> None:
 
 
 def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``upload_id, line_no, line`` for every text line of every file in ``folder``.
+    """``upload_id, line_no, line`` for every text line of every file in ``folder``."""
+    lines = spark.read.schema("line STRING, upload_id BIGINT").text(folder)
+    return number_lines(lines).select("upload_id", "line_no", "line")
 
-    The folder is read with an explicit string schema (the line) plus the
-    ``upload_id`` folder key.  Line numbers are rebuilt without putting a
-    whole file in one task: each file split's rows carry consecutive
-    ``monotonically_increasing_id`` values, so a row's number is the count of
-    lines in earlier splits of its file plus its offset in its own split.
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Text lines as read from files, with their ``file`` and ``line_no`` in it.
+
+    No file has to fit into one task: the rows of each split of a file carry
+    consecutive ids, so a row's number is the count of lines in earlier splits of
+    its file plus its place in its own.
     """
-    raw = (spark.read.schema("line STRING, upload_id BIGINT").text(folder)
-           .select("upload_id", "line",
-                   F.col("_metadata.file_path").alias("_file"),
-                   F.col("_metadata.file_block_start").alias("_start"),
-                   F.monotonically_increasing_id().alias("_id")))
-    splits = raw.groupBy("_file", "_start").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
-    earlier = Window.partitionBy("_file").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.select("_file", "_start", "_first",
-                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    numbered = raw.join(offsets, ["_file", "_start"])
+    raw = lines.select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("_start"),
+                       F.monotonically_increasing_id().alias("_id"))
+    splits = raw.groupBy("file", "_start").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
+    earlier = Window.partitionBy("file").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("file", "_start", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
     line_no = (F.col("_offset") + F.col("_id") - F.col("_first") + 1).cast("int")
-    return numbered.select("upload_id", line_no.alias("line_no"), "line")
+    return raw.join(offsets, ["file", "_start"]).select(*lines.columns, "file", line_no.alias("line_no"))
