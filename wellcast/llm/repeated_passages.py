@@ -41,8 +41,8 @@ COUNTED_BITS = 18
 COUNT_PARTS = 16
 #: Words of the corpus for each shard.
 SHARD_WORDS = 1 << 20
-#: Pieces and runs that are handled at once.
-PIECES, RUNS = 1 << 17, 1 << 18
+#: Pieces that are cut and hashed, and runs that are searched for, at once.
+PIECES, HASHED, RUNS = 1 << 17, 1 << 14, 1 << 16
 #: Bits of an anchor that tell the pieces of a shard apart.
 ANCHOR_BITS = np.uint64((1 << 24) - 1)
 #: What is sent of each piece besides its text.
@@ -160,7 +160,8 @@ def least_of_equal(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 def repeated_runs(pieces: pa.Array, anchors: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
     """Bits of the runs of each piece that a smaller document has."""
-    first = least_of_equal(hash_pieces(*text_bytes(pieces)), doc_ids)
+    keys = [hash_pieces(*text_bytes(pieces.slice(i, HASHED))) for i in range(0, len(pieces), HASHED)]
+    first = least_of_equal(np.concatenate(keys), doc_ids)
     different = np.flatnonzero(first == np.arange(len(first)))
     removed = np.where(doc_ids > doc_ids[first], (1 << split_words(pieces, lower=False).counts() - RUN + 1) - 1, 0)
     # A piece whose anchor no other one has can't share a run with any.
