@@ -154,6 +154,8 @@ def write_id_files(docs: DataFrame, tokenizer_path: str, end_id: int, folder: st
     spark = docs.sparkSession
     folder = folder or new_table_path(spark, "id-files")
     bpe = SharedBpe(spark, tokenizer_path)
+    store, root = fs.FileSystem.from_uri(folder)
+    store.create_dir(root, recursive=True)  # there, but empty, if there are no documents
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, count = TaskContext.get().partitionId(), 0

@@ -11,11 +11,11 @@ host, which is never rejected as a whole.  Repeated rows count each time.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from wellcast.llm.tables import read_table
 from wellcast.llm.words import IS_SPACE, Words, hash_words, mix, slices, split_words, windows
@@ -111,12 +111,17 @@ def host_rates(failures: DataFrame) -> DataFrame:
     return hosts.select("source", ((F.col("f") + weight * mean) / (F.col("n") + weight)).alias("host_rate"))
 
 
+def fails(measure: Callable[[str], Column]) -> tuple[Column, Column]:
+    """Whether a document fails the basic rules, and whether it fails any rule; ``measure`` gives its measures by name."""
+    base = (measure("n_words") < MIN_WORDS) | (100 * measure("n_repeat_words") > MAX_REPEATED_PERCENT * measure("n_words"))
+    return base, (base | (100 * measure("n_symbols") > MAX_SYMBOLS_PERCENT * measure("n_words"))
+                  | (100 * measure("n_dup_lines") > MAX_DUPLICATE_LINES_PERCENT * measure("n_lines")))
+
+
 def judge(docs: DataFrame, max_host_rate: float = MAX_HOST_RATE) -> DataFrame:
     """The measures of every row of ``docs`` (``doc_id, text, source``), with ``base_failed, host_rate, kept``."""
     measures = write_table(measure(docs), "document-measures")
-    base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    failed = (base_failed | (100 * F.col("n_symbols") > MAX_SYMBOLS_PERCENT * F.col("n_words"))
-              | (100 * F.col("n_dup_lines") > MAX_DUPLICATE_LINES_PERCENT * F.col("n_lines")))
+    base_failed, failed = fails(F.col)
     judged = measures.withColumn("base_failed", base_failed).withColumn("failed", failed)
     rates = host_rates(judged).withColumnRenamed("source", "host")
     host_is_bad = F.col("source").isNotNull() & (F.col("host_rate") > max_host_rate)
@@ -124,6 +129,26 @@ def judge(docs: DataFrame, max_host_rate: float = MAX_HOST_RATE) -> DataFrame:
         "kept", ~F.col("failed") & ~host_is_bad).drop("host", "failed")
 
 
+def keep_passing(docs: DataFrame, max_host_rate: float = MAX_HOST_RATE) -> DataFrame:
+    """The rows of ``docs`` that pass the rules and whose host isn't rejected, each judged by its own text."""
+    name = "measures"
+    while name in docs.columns:
+        name += "_"
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            found = measure_texts(batch.column("text"))
+            measures = pa.StructArray.from_arrays([pa.array(found[m].astype(np.int64)) for m in MEASURES], list(MEASURES))
+            yield pa.RecordBatch.from_arrays([*batch.columns, measures], [*batch.schema.names, name])
+
+    _, failed = fails(lambda m: F.col(f"{name}.{m}"))
+    measured = docs.mapInArrow(run, f"{fields}, {name} struct<{', '.join(f'{m}: bigint' for m in MEASURES)}>")
+    failures = write_table(measured.select(F.col("source").cast("string").alias("source"), failed.alias("failed")), "rule-failures")
+    rejected = host_rates(failures).where((F.col("host_rate") > max_host_rate) & F.col("source").isNotNull()).select(F.col("source").alias("host"))
+    return measured.where(~failed).join(rejected, F.col("source").cast("string") == F.col("host"), "left_anti").select(*docs.columns)
+
+
 def judged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents pass the quality rules, and the measures behind each verdict."""
     return judge(read_table(spark, tables_dir, "documents")).select(
