@@ -73,6 +73,14 @@ def test_pairs_among_many_documents_of_one_template(spark):
     assert {r["doc_id"]: r["component_id"] for r in found} == {i: i // 2 * 2 for i, _ in rows}
 
 
+def test_unlike_documents_of_one_template_stay_apart(spark):
+    """Texts made up for the test; comparing all their pairs would take far longer than the rest of the job."""
+    template = " ".join(f"t{i}" for i in range(180))
+    docs = spark.range(12_000).selectExpr(
+        "id AS doc_id", f"concat('{template} ', array_join(transform(sequence(1, 20), k -> concat('u', id, '-', k)), ' ')) AS text")
+    assert near_duplicates(docs).where("doc_id <> component_id").count() == 0
+
+
 def test_pipeline_drops_copies_from_80_percent(spark):
     one = [f"w{i}" for i in range(204)]
     other = [f"x{i}" if i in (30, 70, 110, 150) else w for i, w in enumerate(one)]

@@ -255,7 +255,9 @@ def rarest_links(sets: DataFrame, components: DataFrame, percent: int) -> DataFr
     Sets of which ``percent`` of the union is shared have such a shingle in
     common, in whatever order all shingles are put.  The order by estimated
     frequency only keeps the pairs few.  The first shingle in common also bounds
-    how many more there can be: those that come after it in both sets.
+    how many more there can be: those that come after it in both sets.  In the
+    smaller set it must stand nearer the beginning than in the larger one, so
+    unlike documents that share a template are too far along to meet at all.
     """
     counts = np.zeros((COUNT_PARTS, (1 << COUNTED_BITS) // COUNT_PARTS), np.int64)
     for row in sets.select("shingles").mapInArrow(count_shingles, "part int, counts binary").groupBy("part").applyInArrow(
@@ -280,15 +282,16 @@ def rarest_links(sets: DataFrame, components: DataFrame, percent: int) -> DataFr
         .join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         .select("doc_id", "size", F.coalesce("component_id", "doc_id").alias("component"), F.posexplode("rarest").alias("place", "shingle"))
         .select("doc_id", "size", "component", "shingle", (F.col("size") - F.col("place")).alias("left")), "rarest")
+    of_larger = rows.select("shingle", F.col("doc_id").alias("a"), *(F.col(c).alias(f"{c}_a") for c in ("component", "left", "size")))
+    of_smaller = rows.where(f"{100 + percent} * left >= {2 * percent} * size").select(
+        "shingle", F.col("doc_id").alias("b"), *(F.col(c).alias(f"{c}_b") for c in ("component", "left", "size")))
     enough = f"{100 + percent} * least(left_a, left_b) >= {percent} * (size_a + size_b)"
     # Components meet before their members do, so members of one component are never compared.
-    met = rows.groupBy("shingle", "component").agg(F.max("left").alias("left"), F.min("size").alias("size"))
-    one, other = (met.select("shingle", *(F.col(c).alias(f"{c}_{x}") for c in ("component", "left", "size"))) for x in "ab")
-    met = one.join(other, "shingle").where(f"component_a < component_b and {enough}").select("shingle", "component_a", "component_b")
-    of_a, of_b = (rows.select("shingle", F.col("doc_id").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in ("component", "left", "size")))
-                  for x in "ab")
-    return met.join(of_a, ["shingle", "component_a"]).join(of_b, ["shingle", "component_b"]).where(enough).select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    larger, smaller = (side.groupBy("shingle", f"component_{x}").agg(F.max(f"left_{x}").alias(f"left_{x}"), F.min(f"size_{x}").alias(f"size_{x}"))
+                       for side, x in ((of_larger, "a"), (of_smaller, "b")))
+    met = larger.join(smaller, "shingle").where(f"component_a <> component_b and {enough}").select("shingle", "component_a", "component_b")
+    return met.join(of_larger, ["shingle", "component_a"]).join(of_smaller, ["shingle", "component_b"]).where(
+        f"size_a >= size_b and {enough}").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def confirm(percent: int):
