@@ -13,12 +13,13 @@ A null text counts as an empty one and has no secrets.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, insort
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from wellcast.llm.grammar import Automaton
 from wellcast.llm.tables import read_table
@@ -39,8 +40,8 @@ KINDS = ("assign", "access", "hex", "format")
 IN_RUN = np.array([bool(re.match(r"[A-Za-z0-9+/_.=-]", chr(b))) for b in range(256)]) & (np.arange(256) < 128)
 IS_ASSIGNMENT = np.isin(np.arange(256), list(b":="))
 
-#: Credentials of each kind that formats are learned from, and their greatest length.
-SAMPLE, LONGEST = 400, 200
+#: Different credentials of each kind that formats are learned from, and the characters that they have in all.
+SAMPLE, SAMPLE_CHARACTERS = 400, 200_000
 #: Fewer examples than this can't set a bar, so the lowest one holds, for values with both letters and digits.
 FEW = 20
 #: Share of labelled credentials that may score below the bar, and the lowest bar.
@@ -60,6 +61,7 @@ class Format(NamedTuple):
     automaton: Automaton
     bar: float
     shortest: int
+    longest: int
     mixed: bool
 
     def fit(self, value: str, mixed: bool) -> float:
@@ -78,40 +80,63 @@ def known_spans(text: str) -> list[Span]:
     return sorted(found, key=lambda s: (s.start, KINDS.index(s.kind)))
 
 
+class Taken:
+    """Places in a text that don't overlap, by start."""
+
+    def __init__(self, spans: list[Span] = ()):
+        self.places: list[tuple[int, int]] = []
+        for span in spans:
+            if self.places and span.start < self.places[-1][1]:
+                self.places[-1] = (self.places[-1][0], max(self.places[-1][1], span.end))
+            else:
+                self.places.append((span.start, span.end))
+
+    def meets(self, start: int, end: int) -> bool:
+        before = bisect_left(self.places, (end,)) - 1
+        return before >= 0 and self.places[before][1] > start
+
+    def add(self, start: int, end: int) -> None:
+        insort(self.places, (start, end))
+
+
 def all_spans(text: str, formats: list[Format]) -> list[Span]:
     """Matches of the patterns, and other runs or parts of runs that fit a learned format."""
     known = known_spans(text)
     if not formats:
         return known
-    shortest, all_mixed = min(f.shortest for f in formats), all(f.mixed for f in formats)
+    shortest, longest = min(f.shortest for f in formats), max(f.longest for f in formats)
+    all_mixed = all(f.mixed for f in formats)
+    matched = Taken(known)
     more: list[Span] = []
     for run in RUN.finditer(text):
         if run.end() - run.start() < shortest or all_mixed and not MIXED.match(run[0]):
             continue
         fits = []
-        for start, end in candidates(run, shortest):
+        for start, end in candidates(run, shortest, longest):
+            if matched.meets(start, end):
+                continue
             value = text[start:end]
             mixed = MIXED.match(value) is not None
             if mixed or not all_mixed:
                 fit = max(f.fit(value, mixed) for f in formats)
-                if fit > 0 and not any(s.start < end and start < s.end for s in known):
+                if fit > 0:
                     fits.append((-fit, start, end))
-        taken: list[Span] = []
+        taken = Taken()
         for _, start, end in sorted(fits):
-            if not any(s.start < end and start < s.end for s in taken):
-                taken.append(Span("format", start, end, text[start:end]))
-        more += taken
+            if not taken.meets(start, end):
+                taken.add(start, end)
+        more += [Span("format", start, end, text[start:end]) for start, end in taken.places]
     return sorted(known + more, key=lambda s: (s.start, KINDS.index(s.kind)))
 
 
-def candidates(run: re.Match[str], shortest: int) -> set[tuple[int, int]]:
-    """Places of a run, of its parts between marks, and of what follows a mark up to the greatest length of a credential."""
+def candidates(run: re.Match[str], shortest: int, longest: int) -> set[tuple[int, int]]:
+    """Places of a run, of its parts between marks, and of what follows a mark if it is as short as known credentials."""
     found = {run.span()}
     for part in PART.finditer(run[0]):
         start, end = run.start() + part.start(), run.start() + part.end()
         if end - start >= shortest:
             found.add((start, end))
-        if shortest <= run.end() - start <= LONGEST:
+        if shortest <= run.end() - start <= longest:
             found.add((start, run.end()))
     return found
 
@@ -142,12 +167,14 @@ def scan(batch: pa.RecordBatch, formats: list[Format]) -> list[list[Span]]:
 def learn_formats(docs: DataFrame, sample: int = SAMPLE) -> list[Format]:
     """Learn the format of each kind of credential that the patterns find in ``docs``.
 
-    At most ``sample`` different values of each kind are used, chosen by hash.
-    A format's bar is what nearly all of a second sample reaches, if there are enough values.
+    At most ``sample`` different values of each kind are used for the automaton and
+    as many for its bar, chosen by hash; fewer if they have more than
+    ``SAMPLE_CHARACTERS`` characters, of which one value may take a twentieth.
+    Longer ones are found by their pattern, but teach nothing.  A format's bar is what nearly all of a second sample reaches, if there are enough values.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            found = [s for spans in scan(batch, []) for s in spans if len(s.value) <= LONGEST]
+            found = [s for spans in scan(batch, []) for s in spans if len(s.value) <= SAMPLE_CHARACTERS // FEW]
             yield pa.RecordBatch.from_arrays([pa.array([s.kind for s in found], pa.string()),
                                               pa.array([s.value for s in found], pa.string())], ["kind", "value"])
 
@@ -155,14 +182,16 @@ def learn_formats(docs: DataFrame, sample: int = SAMPLE) -> list[Format]:
     order = F.xxhash64("value")
     formats = []
     for kind in KINDS[:-1]:
-        chosen = [r["value"] for r in values.where(F.col("kind") == kind).orderBy(order, "value").limit(2 * sample).collect()]
+        some = values.where(F.col("kind") == kind).orderBy(order, "value").limit(2 * sample)
+        so_far = F.sum(F.length("value")).over(Window.orderBy(order, "value"))
+        chosen = [r["value"] for r in some.select("value", so_far.alias("so_far")).where(f"so_far <= {SAMPLE_CHARACTERS}").orderBy("so_far").collect()]
         if not chosen:
             continue
         automaton = Automaton(chosen[::2])
         scores = sorted(automaton.score(value) for value in chosen[1::2])
         few = len(chosen) < FEW
         bar = LOWEST_BAR if few else max(scores[int(MISSED * len(scores))], LOWEST_BAR)
-        formats.append(Format(automaton, bar, min(map(len, chosen)), few or all(MIXED.match(value) for value in chosen)))
+        formats.append(Format(automaton, bar, min(map(len, chosen)), max(map(len, chosen)), few or all(MIXED.match(value) for value in chosen)))
     return formats
 
 
