@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wellcast.operators import describe
+from wellcast.operators.ranks import rank_correlation_matrix
 from wellcast.plans.panel_jobs import prepared_panel
 from wellcast.storage import write_table
 
@@ -44,6 +45,11 @@ def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return describe.correlation_matrix(prepared_panel(spark, tables_dir))
 
 
+def rank_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rank correlations of the panel, which a few extreme months can't sway, for spotting monotonic relations."""
+    return rank_correlation_matrix(prepared_panel(spark, tables_dir))
+
+
 def approx_correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The panel correlation matrix for very large panels.
 
