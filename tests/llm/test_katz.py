@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from wellcast.llm import katz
 from wellcast.llm.katz import FIXED, SMALL, score_texts
 
 
@@ -54,7 +55,9 @@ def plain_scores(rows):
             for i, tokens, _ in texts}
 
 
-def test_scores_equal_those_of_a_plain_model(spark):
+@pytest.mark.parametrize("bucket_bytes", [katz.BUCKET_BYTES, 2000])
+def test_scores_equal_those_of_a_plain_model(spark, monkeypatch, bucket_bytes):
+    monkeypatch.setattr(katz, "BUCKET_BYTES", bucket_bytes)
     pick = random.Random(3)
     words = [f"w{int(pick.paretovariate(0.7))}" for _ in range(20000)]
     rows = [(i, " ".join(pick.choices(words, k=pick.randint(0, 90))), i % 7 != 2) for i in range(300)]

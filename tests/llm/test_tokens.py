@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from wellcast.llm import encoding
 from wellcast.llm.bpe import tokenizer_file
 from wellcast.llm.encoding import decode_ids, encode_texts
 from wellcast.llm.id_files import EliasFano, IdFile, read_id_files, write_id_files
@@ -31,7 +32,9 @@ def expected(tokenizer, text):
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
-def test_ids_equal_the_library_and_decode_to_the_text(docs, tokenizer):
+@pytest.mark.parametrize("group_bytes", [encoding.GROUP_BYTES, 500])
+def test_ids_equal_the_library_and_decode_to_the_text(docs, tokenizer, monkeypatch, group_bytes):
+    monkeypatch.setattr(encoding, "GROUP_BYTES", group_bytes)
     found = {r["doc_id"]: r for r in decode_ids(encode_texts(docs, tokenizer_file()), tokenizer_file()).collect()}
     for i, text in enumerate(TEXTS):
         assert np.frombuffer(found[i]["ids"], "<u4").tolist() == expected(tokenizer, text)

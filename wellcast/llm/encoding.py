@@ -20,11 +20,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from wellcast.llm.bpe import SharedBpe, binary_parts, cut_pieces, tokenizer_file
-from wellcast.llm.tables import read_table, shuffle_partitions
+from wellcast.llm.tables import groups_for, read_table, shuffle_partitions
 from wellcast.llm.packed_numbers import pack, unpack
 from wellcast.llm.words import hash_pieces, slice_key, slices
 
 
+#: Bytes of text for each group of words, which a task holds in memory.
+GROUP_BYTES = 4 << 20
+
+
 def distinct_words(buckets: int):
     """For each slice and word bucket: the slice's distinct words and their numbers in it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,13 +114,14 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, buckets: int | None = Non
     ``ids`` holds little-endian unsigned 32-bit numbers.  ``docs`` is read
     twice and must return the same rows in the same order both times, as a
     written table does.  ``buckets`` sets over how many groups the distinct
-    words are spread (default: four for each shuffle partition).
+    words are spread (default: by the size of all texts, and at least four for
+    each shuffle partition).
     """
     spark = docs.sparkSession
     bpe = SharedBpe(spark, tokenizer_path)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     answers = rows.mapInArrow(
-        distinct_words(buckets or 4 * shuffle_partitions(spark)),
+        distinct_words(buckets or groups_for(rows, GROUP_BYTES, 4 * shuffle_partitions(spark))),
         "slice long, bucket int, numbers binary, lengths binary, words binary",
     ).groupBy("bucket").applyInArrow(
         encode_once(bpe), "slice long, numbers binary, lengths binary, ids binary")

@@ -13,7 +13,7 @@ pairs are counted and every pair of every text is scored:
 The discounts need counts over all pairs, so texts first gather sums in which
 the discounts are still open, and a last step puts them in.  Pairs after very
 frequent words are spread by both words.  The counts of pairs, and what is left
-over after each word, are stored as a table partitioned by kind and bucket.
+over after each word, are stored beside the scores in a table partitioned by kind.
 """
 
 from __future__ import annotations
@@ -27,10 +27,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from wellcast.llm.packed_numbers import pack, unpack
 from wellcast.llm.quality_classifier import fold
-from wellcast.llm.tables import read_table, shuffle_partitions
+from wellcast.llm.tables import groups_for, read_table, shuffle_partitions
 from wellcast.llm.words import hash_words, mix, slice_key, slices, split_words
 from wellcast.storage import write_table
 
+#: Bytes of text for each bucket, which a task holds in memory.
+BUCKET_BYTES = 16 << 20
 #: Ends every text, and stands before its first word.
 END = np.uint64(0x5E7A11E57E77)
 #: Counts up to this are discounted by Good-Turing; larger ones lose a fixed hundredth of a count.
@@ -97,7 +99,8 @@ def ask_for_words(buckets: int):
         for batch in slices(batches):
             distinct, _, _, counts = tokens_of(batch)
             bucket = (distinct % np.uint64(buckets)).astype(np.int64)
-            rows = [np.flatnonzero(bucket == b) for b in range(buckets)]
+            order = np.argsort(bucket, kind="stable")
+            rows = np.split(order, np.searchsorted(bucket[order], np.arange(1, buckets)))
             used = [b for b in range(buckets) if len(rows[b])]
             yield pa.RecordBatch.from_arrays([
                 pa.array([slice_key(batch)] * len(used)), pa.array(used, pa.int32()),
@@ -277,8 +280,8 @@ def score_texts(docs: DataFrame) -> tuple[DataFrame, Unigrams]:
     table does.  With nothing to train on, every word is unknown and certain.
     """
     spark = docs.sparkSession
-    buckets = shuffle_partitions(spark)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "train")
+    buckets = groups_for(rows, BUCKET_BYTES, shuffle_partitions(spark))
     answers = write_table(rows.mapInArrow(
         ask_for_words(buckets), "slice long, bucket int, numbers binary, words binary, counts binary",
     ).groupBy("bucket").applyInArrow(
