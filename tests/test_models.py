@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from wellcast.operators import features, forecast, intervals, models
+from wellcast.operators import boosting, features, forecast, intervals, models
 from wellcast.plans import forecasting, history, modelling, panel_jobs
 from wellcast.plans.panel_jobs import prepared_panel
 
@@ -105,6 +105,20 @@ def test_boosting_learns_from_rows_with_missing_features(planted_rows):
     assert _r2(models.score(model, rows.where("date % 4 = 0"))) > 0.9
 
 
+def test_boosting_uses_every_row_and_collects_only_sums(spark):
+    """Rows made up for the test; every one of them counts in the first tree, whose values are means of labels."""
+    rows = spark.range(400_000).select(F.col("id").alias("station"), F.col("id").alias("date"), *[
+        (F.col("id") % (i + 2)).cast("double").alias(c) for i, c in enumerate(features.FEATURE_COLUMNS)],
+        F.when(F.col("id") % 2 == 1, F.col("id") % 10).otherwise(100.0).cast("double").alias("label"))
+    model = models.fit_gradient_boosting(rows, stages=1, depth=1)
+    found = {r[0]: r[1] for r in models.score(model, rows).groupBy("f_month").agg(F.avg("prediction")).collect()}
+    assert found == {0.0: pytest.approx(100), 1.0: pytest.approx(5)}
+    # Only sums by bin leave the executors, however many rows there are.
+    blocks = boosting.in_blocks(rows, features.FEATURE_COLUMNS, "label", model.cuts)
+    sums = blocks.mapPartitions(lambda part: boosting.sums_by_bin(part, (), 6)).collect()
+    assert {part.shape for part in sums} == {(2, 6, 1, 256)} and sum(part[0, 0].sum() for part in sums) == 400_000
+
+
 def test_fits_score_every_row(spark, small_dir):
     forest = modelling.random_forest_fit(spark, small_dir)
     assert forest.count() == modelling.holdout_split(spark, small_dir).where("is_test").count()
