@@ -47,8 +47,8 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The place of each document's tokens in training sequences; a null text has its end token only."""
-    return packed_pieces(docs, tokenizer_file())
+    """Each document's tokens and their place in training sequences; a null text has its end token only."""
+    return packed_pieces(docs, tokenizer_file(), with_ids=True)
 
 
 STAGES = [

@@ -1,5 +1,7 @@
 """The stages one after another, on odd and on empty documents."""
 
+import zlib
+
 import random
 
 import corpus_pipeline
@@ -36,5 +38,7 @@ def test_all_stages(spark, tmp_path):
         spark.createDataFrame(labels if rows else [], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/{name}/labels.parquet")
     packed = corpus_pipeline.run(spark, f"{tmp_path}/some").toPandas()
     assert len(packed) and not set(packed["doc_id"]) & {120, 121, 122, 123, 124}
+    for row in packed.itertuples():
+        assert len(row.ids) == 4 * row.length and zlib.crc32(row.ids) == row.ids_crc32
     assert corpus_pipeline.run(spark, f"{tmp_path}/none").count() == 0
     assert stored_documents(spark, f"{tmp_path}/none").count() == 0

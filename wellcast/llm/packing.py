@@ -196,9 +196,10 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
         run, "doc_id long, piece int, start long, length long, ids binary")
 
 
-def packed_pieces(docs: DataFrame, tokenizer_path: str, end_id: int = 2, capacity: int = 1024) -> DataFrame:
-    """The place of every piece of ``docs``, with a checksum of its ids."""
-    pieces = token_pieces(docs, tokenizer_path, end_id, capacity).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+def packed_pieces(docs: DataFrame, tokenizer_path: str, end_id: int = 2, capacity: int = 1024, with_ids: bool = False) -> DataFrame:
+    """The place of every piece of ``docs``, with a checksum of its ids, and the ids themselves if asked for."""
+    pieces = token_pieces(docs, tokenizer_path, end_id, capacity).withColumn("ids_crc32", F.crc32("ids"))
+    pieces = pieces.select(*[c for c in pieces.columns if c != "ids"], *["ids"] * with_ids)
     return pack(write_table(pieces, "token-pieces"), capacity, ["doc_id", "piece", "ids_crc32"])
 
 
