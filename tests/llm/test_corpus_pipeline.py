@@ -1,8 +1,7 @@
 """The stages one after another, on odd and on empty documents."""
 
-import zlib
-
 import random
+import zlib
 
 import corpus_pipeline
 from wellcast.llm.id_files import stored_documents

@@ -6,12 +6,15 @@ edges, which ordinary inputs never do."""
 from __future__ import annotations
 
 import random
+import re
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from wellcast.operators.cleaning import classify_lines
 from wellcast.operators.ordering import fill_down, fill_down_global, global_row_index
+from wellcast.sources import readings
 
 
 def _rows(seed: int, groups: int = 6, max_len: int = 40, null_rate: float = 0.6):
@@ -79,3 +82,9 @@ def test_fill_down_ignores_partitioning(spark):
     a = fill_down(df.repartition(1), ["v", "w"], ["g"], "i", block_size=3)
     b = fill_down(df.repartition(7, F.col("i")), ["v", "w"], ["g"], "i", block_size=3)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_lines_are_shuffled_once_for_copies_and_blanks(spark, small_dir, capsys):
+    classify_lines(readings(spark, small_dir)).explain()
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*?)\)", capsys.readouterr().out)
+    assert shuffles and not [keys for keys in shuffles if "received_at" in keys]

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellcast.functions.columns import month_code, nan_to_null
-from wellcast.operators.ordering import fill_down
+from wellcast.operators.ordering import dealt_by_block, fill_down
 
 LINE_KEY = ["submission_id", "line_no"]
 REVISION_ORDER = ["received_at", "submission_id", "line_no"]
@@ -24,8 +24,8 @@ def drop_copies(readings: DataFrame) -> DataFrame:
 
     Lines equal in file and line number are copies of one loaded line, so
     after this there is one row per (submission_id, line_no).  Grouping on
-    all columns is a hash aggregate whose partial step runs map-side: a file
-    loaded many times collapses before the shuffle.  Spark groups NaN with
+    all columns is a hash aggregate, which holds each line once however often
+    its file was loaded.  Spark groups NaN with
     NaN and NULL with NULL, as exact-copy detection needs.
     """
     return readings.distinct()
@@ -54,7 +54,8 @@ def classify_lines(readings: DataFrame) -> DataFrame:
     """
     raw = readings.select("submission_id", "line_no", "station", "year", "month", "surface", "borehole",
                           "received_at")
-    lines = measures_as_null(drop_copies(raw))
+    # Copies are in the same block, so one shuffle serves both steps.
+    lines = measures_as_null(drop_copies(dealt_by_block(raw, ["submission_id"], "line_no")))
     filled = fill_within_file(lines, raw=raw)
     code = month_code("month")
     reason = (F.when(F.col("station").isNull(), F.lit("missing_station"))
@@ -93,10 +94,11 @@ def latest_revision(lines: DataFrame, key=("station", "year", "month")) -> DataF
     """One row per station-month: the line with the latest received_at, then
     the larger submission_id, then the larger line_no.
 
-    ``max_by`` is a partial aggregate, so even a station-month restated in
-    very many files is reduced map-side before the shuffle.
+    ``max`` is a partial aggregate, so even a station-month restated in
+    very many files is reduced map-side before the shuffle.  The order comes
+    first in the compared values, so that it isn't shuffled a second time.
     """
     key = list(key)
     payload = [c for c in lines.columns if c not in key]
-    winner = F.max_by(F.struct(*payload), F.struct(*REVISION_ORDER)).alias("_w")
+    winner = F.max(F.struct(*REVISION_ORDER, *[c for c in payload if c not in REVISION_ORDER])).alias("_w")
     return lines.groupBy(*key).agg(winner).select(*key, *[F.col(f"_w.{c}").alias(c) for c in payload])

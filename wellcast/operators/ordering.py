@@ -31,6 +31,12 @@ def _running(partition: Sequence[str], order: Sequence[str | Column]):
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
 
+def dealt_by_block(df: DataFrame, group_cols: Sequence[str], order_col: str, block_size: int = 4096) -> DataFrame:
+    """``df`` with the block of each row, shuffled once so that ``fill_down`` and any grouping within blocks need no other shuffle."""
+    blocks = df.withColumn(BLOCK, F.floor(F.col(order_col) / F.lit(block_size)))
+    return blocks.repartition(*group_cols, BLOCK)
+
+
 def fill_down(df: DataFrame, cols: Sequence[str], group_cols: Sequence[str],
               order_col: str, block_size: int = 4096, summarise: DataFrame | None = None) -> DataFrame:
     """Replace NULLs in ``cols`` by the nearest earlier non-NULL value of the group.
@@ -45,11 +51,12 @@ def fill_down(df: DataFrame, cols: Sequence[str], group_cols: Sequence[str],
     ``summarise`` may name a cheaper frame with the same rows up to exact
     copies (for example the input before deduplication); the per-block
     summary is then computed from it with a narrow partial aggregate instead
-    of a second pass over ``df``.
+    of a second pass over ``df``.  Rows that ``dealt_by_block`` has dealt with
+    the same ``block_size`` are filled where they are.
     """
     cols = list(cols)
     keys = list(group_cols) + [BLOCK]
-    d = df.withColumn(BLOCK, F.floor(F.col(order_col) / F.lit(block_size)))
+    d = df if BLOCK in df.columns else df.withColumn(BLOCK, F.floor(F.col(order_col) / F.lit(block_size)))
     w = _running(keys, [order_col])
     filled = d.select(*[c for c in d.columns if c not in cols],
                       *[F.last(c, ignorenulls=True).over(w).alias(c) for c in cols])
@@ -69,7 +76,7 @@ def fill_down(df: DataFrame, cols: Sequence[str], group_cols: Sequence[str],
     out = filled.join(carry, keys, "left")
     return out.select(*[c for c in df.columns if c not in cols],
                       *[F.coalesce(F.col(c), F.col(f"_carry_{c}")).alias(c) for c in cols]
-                      ).select(*df.columns)
+                      ).select(*[c for c in df.columns if c != BLOCK])
 
 
 def range_blocks(df: DataFrame, order: Sequence[str], partitions: int | None = None) -> DataFrame:
