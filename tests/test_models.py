@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from wellcast.operators import boosting, features, forecast, intervals, models
+from wellcast.operators import boosting, features, forecast, forest, intervals, models
 from wellcast.plans import forecasting, history, modelling, panel_jobs
 from wellcast.plans.panel_jobs import prepared_panel
 
@@ -130,6 +130,18 @@ def test_sums_of_chosen_nodes():
     assert (next(boosting.sums_by_bin([(bins, rest)], splits, 3, (1, 2))) == every[:, :, 1:3]).all()
 
 
+def test_forest_is_the_same_however_rows_are_dealt(spark):
+    """Rows made up for the test; trees differ by their draws, and not by partitions."""
+    rows = spark.range(3000).select(F.col("id").alias("station"), F.col("id").alias("date"), *[
+        (F.col("id") % (i + 2)).cast("double").alias(c) for i, c in enumerate(features.FEATURE_COLUMNS)],
+        (F.col("id") % 6 + F.col("id") % 5).cast("double").alias("label"))
+    one, other = (models.fit_random_forest(rows.repartition(n), trees=4, max_depth=5) for n in (1, 7))
+    assert all((a.values == b.values).all() for a, b in zip(one.trees, other.trees, strict=True))
+    assert len({tuple(tree.values) for tree in one.trees}) == 4
+    drawn = forest.sums_by_node([(np.zeros((1, 100_000), np.uint8), np.ones(100_000))], forest.Tree([], [], np.zeros(1, int), np.zeros(1)), [1], 2)
+    assert drawn[0].sum() == drawn[1].sum() == pytest.approx(100_000, rel=0.02)
+
+
 def test_fits_score_every_row(spark, small_dir):
     forest = modelling.random_forest_fit(spark, small_dir)
     assert forest.count() == modelling.holdout_split(spark, small_dir).where("is_test").count()
