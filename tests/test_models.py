@@ -119,15 +119,16 @@ def test_boosting_uses_every_row_and_collects_only_sums(spark):
     assert {part.shape for part in sums} == {(2, 6, 1, 256)} and sum(part[0, 0].sum() for part in sums) == 400_000
 
 
-def test_sums_of_chosen_nodes():
-    """A node left out has what the others lack; the rows are made up for the test."""
+def test_sums_by_bin_and_parts_of_large_tables():
+    """Every node has its own rows' sums; the rows are made up for the test."""
     bins, rest = np.arange(3000, dtype=np.uint16).reshape(3, -1).astype(np.uint8), np.arange(1000.0)
     splits = [[(0, 99)], [(1, 30), (2, 200)]]
-    every = next(boosting.sums_by_bin([(bins, rest)], splits, 3, range(4)))
+    every = next(boosting.sums_by_bin([(bins, rest)], splits, 3))
     node = boosting.nodes_of(bins, splits)
     assert every[0, 0].sum(axis=1).tolist() == np.bincount(node).tolist()
     assert every[1, 2].sum(axis=1).tolist() == np.bincount(node, rest).tolist()
-    assert (next(boosting.sums_by_bin([(bins, rest)], splits, 3, (1, 2))) == every[:, :, 1:3]).all()
+    # With one part more than there are cores, all but one core would wait for half of the time.
+    assert boosting.partitions(50_000_000) == 50
 
 
 def test_forest_is_the_same_however_rows_are_dealt(spark):
