@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from wellcast.operators.names import match_names
-from wellcast.operators.plant_series import find_shifts, level_shifts, plant_seasons, seasonal_peaks, split_series
+from wellcast.operators.plant_series import _bends, find_shifts, level_shifts, plant_seasons, seasonal_peaks, split_series
 
 SEASON = np.array([3, 1, -2, -5, 0, 4, 6, 2, -1, -3, -4, -1.0])
 
@@ -114,3 +114,9 @@ def test_names_are_matched_as_by_comparing_all(spark):
         near = [i for i, d in enumerate(apart) if d == min(apart) <= 2]
         assert (row["distance"], row["candidates"], row["plant_id"]) == (
             min(apart) if near else None, len(near), near[0] if len(near) == 1 else None), name
+
+
+def test_bends_are_squared_second_differences_and_are_not_kept():
+    differences = np.diff(np.eye(40), n=2, axis=0)
+    np.testing.assert_array_equal(_bends(40), differences.T @ differences)
+    assert not hasattr(_bends, "cache_info")  # kept ones of many lengths would fill the memory of each worker

@@ -7,7 +7,6 @@ plant's months together and deals out the plants; NumPy solves each series.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -28,11 +27,13 @@ MIN_RUN = 12
 CUT_COST = 10.0
 
 
-@lru_cache(maxsize=512)
 def _bends(n: int) -> np.ndarray:
     """The quadratic form that adds up the squared second differences of ``n`` numbers."""
-    differences = np.diff(np.eye(n), n=2, axis=0)
-    return differences.T @ differences
+    form, first = np.zeros((n, n)), np.arange(n - 2)
+    for i, a in enumerate((1, -2, 1)):
+        for j, b in enumerate((1, -2, 1)):
+            form[first + i, first + j] += a * b
+    return form
 
 
 def split_series(months: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray] | None:
