@@ -6,10 +6,11 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from wellcast.operators.names import match_names
-from wellcast.operators.plant_series import _bends, find_shifts, level_shifts, plant_seasons, seasonal_peaks, split_series
+from wellcast.operators.plant_series import _bends, _in_rows, find_shifts, level_shifts, plant_seasons, seasonal_peaks, split_series
 
 SEASON = np.array([3, 1, -2, -5, 0, 4, 6, 2, -1, -3, -4, -1.0])
 
@@ -120,3 +121,15 @@ def test_bends_are_squared_second_differences_and_are_not_kept():
     differences = np.diff(np.eye(40), n=2, axis=0)
     np.testing.assert_array_equal(_bends(40), differences.T @ differences)
     assert not hasattr(_bends, "cache_info")  # kept ones of many lengths would fill the memory of each worker
+
+
+def test_many_plants_are_worked_out_in_small_parts():
+    """Series made up for the test: a batch of many plants must not become one large result in memory."""
+    point = pa.struct({"at": pa.int64(), "value": pa.float64()})
+    series = pa.array([[{"at": m, "value": None if m == 3 else float(m + plant)} for m in range(5)] for plant in range(600)], pa.list_(point))
+    batch = pa.RecordBatch.from_arrays([pa.array(range(600), pa.int64()), series], ["plant_id", "series"])
+    parts = [*_in_rows([batch], lambda at, values: (at, values), ["at", "value"])]
+    assert [len(part) for part in parts] == [5 * 256, 5 * 256, 5 * 88]
+    rows = pa.Table.from_batches(parts).to_pandas()
+    assert rows["plant_id"].tolist() == [plant for plant in range(600) for _ in range(5)]
+    np.testing.assert_array_equal(rows["value"], np.where(rows["at"] == 3, np.nan, rows["at"] + rows["plant_id"]))

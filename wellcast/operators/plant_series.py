@@ -9,13 +9,15 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellcast.functions.columns import month_abbreviation
 from wellcast.operators.panel import month_start
 
+#: Plants whose series are worked out before their rows are handed on.
+PLANTS = 256
 MIN_VALUES = 24
 #: Weight of the trend's bends against its distance from the values.
 SMOOTHNESS = 100.0
@@ -65,13 +67,18 @@ def split_series(months: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np
     return every, observed, found[:n], found[n:][phase]
 
 
-def _in_rows(batches: Iterator[pd.DataFrame], solve, columns: list[str]) -> Iterator[pd.DataFrame]:
-    """One frame for each batch of plants; ``solve`` gives a plant's rows from its months and values."""
-    for batch in batches:
-        found = [(plant, rows) for plant, series in zip(batch["plant_id"], batch["series"], strict=True)
-                 if (rows := solve(*(np.array(x) for x in zip(*((point["at"], point["value"]) for point in series), strict=True)))) is not None]
-        yield pd.DataFrame({"plant_id": np.repeat([plant for plant, _ in found], [len(rows[0]) for _, rows in found]).astype("int64"),
-                            **{c: np.concatenate([np.zeros(0), *(rows[i] for _, rows in found)]) for i, c in enumerate(columns)}})
+def _in_rows(batches: Iterator[pa.RecordBatch], solve, columns: list[str]) -> Iterator[pa.RecordBatch]:
+    """The rows that ``solve`` gives for each plant's months and values, some ``PLANTS`` at a time."""
+    for batch in (whole.slice(at, PLANTS) for whole in batches for at in range(0, whole.num_rows, PLANTS)):
+        series = batch.column("series")
+        points, ends = series.flatten(), np.cumsum(series.value_lengths().to_numpy())[:-1]
+        months, values = (np.split(points.field(c).to_numpy(zero_copy_only=False), ends) for c in ("at", "value"))
+        found = [(plant, rows) for plant, *points in zip(batch.column("plant_id").to_numpy(), months, values, strict=True)
+                 if (rows := solve(*points)) is not None]
+        plants = np.repeat(np.array([plant for plant, _ in found], np.int64), [len(rows[0]) for _, rows in found])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(plants), *(pa.array(np.concatenate([np.zeros(0), *(rows[i] for _, rows in found)])) for i in range(len(columns)))],
+            ["plant_id", *columns])
 
 
 def _series(rows: DataFrame, at: Column, value: Column) -> DataFrame:
@@ -89,10 +96,10 @@ def plant_seasons(months: DataFrame) -> DataFrame:
 
     ``months`` has ``plant_id, year, month, surface``, one row for each month with a reading.
     """
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _in_rows(batches, split_series, ["at", "observed", "trend", "seasonal"])
 
-    found = _series(months, F.col("year") * 12 + F.col("month"), F.col("surface")).mapInPandas(
+    found = _series(months, F.col("year") * 12 + F.col("month"), F.col("surface")).mapInArrow(
         run, "plant_id long, at double, observed double, trend double, seasonal double")
     observed = F.nanvl("observed", F.lit(None).cast("double"))
     return _dates(found).select("plant_id", "date", observed.alias("observed"), "trend", "seasonal",
@@ -155,9 +162,9 @@ def find_shifts(at: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 def level_shifts(seasons: DataFrame) -> DataFrame:
     """Months in which a plant's production without its season jumped: ``plant_id, date, before, after``."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _in_rows(batches, find_shifts, ["at", "before", "after"])
 
     known = seasons.where(F.col("observed").isNotNull())
     series = _series(known, F.year("date") * 12 + F.month("date") - 1, F.col("observed") - F.col("seasonal"))
-    return _dates(series.mapInPandas(run, "plant_id long, at double, before double, after double")).select("plant_id", "date", "before", "after")
+    return _dates(series.mapInArrow(run, "plant_id long, at double, before double, after double")).select("plant_id", "date", "before", "after")
