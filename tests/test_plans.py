@@ -4,9 +4,12 @@ panel never funnel it through a single partition."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
-from wellcast.operators import features, reports, seasonal
+from wellcast.operators import cleaning, features, ordering, panel, reports, seasonal
 from wellcast.plans import audit_jobs, forecasting, history, modelling, panel_jobs, seasonal_jobs
+from wellcast.sources import tables
 
 
 def _plan(df) -> str:
@@ -78,3 +81,12 @@ def test_holdout_marks_stay_partitioned(spark, small_dir):
     matrix = modelling.model_rows(spark, small_dir)
     plan = _plan(features.holdout_split(matrix))
     assert "SinglePartition" not in plan and "Python" not in plan, plan
+
+
+def test_panel_build_sorts_lines_once_for_each_shuffle(spark, small_dir, no_broadcast):
+    lines = tables.readings(spark, small_dir).drop("utility_code")
+    copies = cleaning.drop_copies(ordering.dealt_by_block(lines, ["submission_id"], "line_no"), ["submission_id", ordering.BLOCK, "line_no"])
+    above = F.last("station", ignorenulls=True).over(Window.partitionBy("submission_id", ordering.BLOCK).orderBy("line_no"))
+    series = panel.add_lags(panel.fill_series(cleaning.latest_revision(cleaning.valid_lines(lines))))
+    for plan in (_plan(copies.withColumn("station", above)), _plan(series)):
+        assert plan.count("Exchange ") == plan.count("Sort [") == 1 and "Aggregate" not in plan, plan

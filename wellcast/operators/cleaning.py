@@ -9,26 +9,29 @@ aside with a reason, and keep the latest revision of every station-month.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellcast.functions.columns import month_code, nan_to_null
-from wellcast.operators.ordering import dealt_by_block, fill_down
+from wellcast.operators.ordering import BLOCK, dealt_by_block, fill_down
 
 LINE_KEY = ["submission_id", "line_no"]
 REVISION_ORDER = ["received_at", "submission_id", "line_no"]
 
 
-def drop_copies(readings: DataFrame) -> DataFrame:
+def drop_copies(readings: DataFrame, order: Sequence[str] = LINE_KEY) -> DataFrame:
     """Drop exact repeated rows.
 
     Lines equal in file and line number are copies of one loaded line, so
-    after this there is one row per (submission_id, line_no).  Grouping on
-    all columns is a hash aggregate, which holds each line once however often
-    its file was loaded.  Spark groups NaN with
-    NaN and NULL with NULL, as exact-copy detection needs.
+    after this there is one row per (submission_id, line_no).  Copies are neighbours
+    once rows are sorted, first by ``order``, which a later step in that order
+    needs as well.  Spark takes NaN for equal to NaN and NULL to NULL here.
     """
-    return readings.distinct()
+    columns = [*order, *[c for c in readings.columns if c not in order]]
+    after = F.lead(F.lit(1)).over(Window.partitionBy(*columns).orderBy(columns[0]))
+    return readings.withColumn("_after", after).where(F.col("_after").isNull()).select(*readings.columns)
 
 
 def measures_as_null(df: DataFrame, cols=("surface", "borehole")) -> DataFrame:
@@ -54,8 +57,8 @@ def classify_lines(readings: DataFrame) -> DataFrame:
     """
     raw = readings.select("submission_id", "line_no", "station", "year", "month", "surface", "borehole",
                           "received_at")
-    # Copies are in the same block, so one shuffle serves both steps.
-    lines = measures_as_null(drop_copies(dealt_by_block(raw, ["submission_id"], "line_no")))
+    # Copies are in the same block, so one shuffle and one sort serve both steps.
+    lines = measures_as_null(drop_copies(dealt_by_block(raw, ["submission_id"], "line_no"), ["submission_id", BLOCK, "line_no"]))
     filled = fill_within_file(lines, raw=raw)
     code = month_code("month")
     reason = (F.when(F.col("station").isNull(), F.lit("missing_station"))
@@ -94,11 +97,11 @@ def latest_revision(lines: DataFrame, key=("station", "year", "month")) -> DataF
     """One row per station-month: the line with the latest received_at, then
     the larger submission_id, then the larger line_no.
 
-    ``max`` is a partial aggregate, so even a station-month restated in
-    very many files is reduced map-side before the shuffle.  The order comes
-    first in the compared values, so that it isn't shuffled a second time.
+    Rows are dealt by the first column of the key and sorted once.  A later step
+    on whole series, in the order of the key, needs no other shuffle or sort.
     """
     key = list(key)
     payload = [c for c in lines.columns if c not in key]
-    winner = F.max(F.struct(*REVISION_ORDER, *[c for c in payload if c not in REVISION_ORDER])).alias("_w")
-    return lines.groupBy(*key).agg(winner).select(*key, *[F.col(f"_w.{c}").alias(c) for c in payload])
+    order = [*REVISION_ORDER, *[c for c in payload if c not in REVISION_ORDER]]
+    after = F.lead(F.lit(1)).over(Window.partitionBy(*key).orderBy(*order))
+    return lines.repartition(key[0]).withColumn("_after", after).where(F.col("_after").isNull()).select(*key, *payload)

@@ -66,11 +66,15 @@ def add_lags(df: DataFrame, col: str = "surface", lags=(1, 2), key: str = "stati
     return out
 
 
-def panel_from_revisions(latest: DataFrame) -> DataFrame:
-    """Panel rows from one latest revision per station-month."""
+def panel_from_revisions(latest: DataFrame, lines: DataFrame | None = None) -> DataFrame:
+    """Panel rows from one latest revision per station-month.
+
+    ``lines`` may name the lines that the revisions were chosen from; the stations
+    are then listed from them, without choosing the revisions a second time.
+    """
     series = fill_series(latest.select("station", "year", "month", "surface", "borehole"))
     series = add_lags(series).withColumn("date", month_start())
-    codes = station_dictionary(series, "station", "station_encoded")
+    codes = station_dictionary(latest if lines is None else lines, "station", "station_encoded")
     return series.join(codes, "station").select(*PANEL_COLUMNS)
 
 
@@ -84,5 +88,5 @@ def prepare_panel(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``rejected`` holds ``submission_id, line_no, reason``.
     """
     classified = classify_lines(readings)
-    latest = latest_revision(accepted_lines(classified))
-    return panel_from_revisions(latest), rejected_lines(classified)
+    accepted = accepted_lines(classified)
+    return panel_from_revisions(latest_revision(accepted), accepted), rejected_lines(classified)

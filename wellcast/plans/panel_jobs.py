@@ -46,7 +46,8 @@ def build_prepared_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFra
     """Clean ``readings`` and write ``(panel, quarantine)`` tables; return them read back."""
     classified = write_table(classify_lines(tables.readings(spark, tables_dir)), "classified_lines")
     quarantine = write_table(rejected_lines(classified), "quarantine")
-    return write_table(panel_from_revisions(latest_revision(accepted_lines(classified))), "panel"), quarantine
+    accepted = accepted_lines(classified)
+    return write_table(panel_from_revisions(latest_revision(accepted), accepted), "panel"), quarantine
 
 
 def prepared_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
