@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from wellcast.operators import cleaning, features, ordering, panel, reports, seasonal
+from wellcast.operators import cleaning, features, forecast, ordering, panel, reports, seasonal
 from wellcast.plans import audit_jobs, forecasting, history, modelling, panel_jobs, seasonal_jobs
 from wellcast.sources import tables
 
@@ -90,3 +90,8 @@ def test_panel_build_sorts_lines_once_for_each_shuffle(spark, small_dir, no_broa
     series = panel.add_lags(panel.fill_series(cleaning.latest_revision(cleaning.valid_lines(lines))))
     for plan in (_plan(copies.withColumn("station", above)), _plan(series)):
         assert plan.count("Exchange ") == plan.count("Sort [") == 1 and "Aggregate" not in plan, plan
+
+
+def test_forecast_seeds_need_no_sort_of_the_panel(spark, small_dir):
+    plan = _plan(forecast.forecast_seed(panel_jobs.prepared_panel(spark, small_dir)))
+    assert "SortAggregate" not in plan and "Sort [" not in plan, plan

@@ -30,13 +30,13 @@ SEED_COLUMNS = ["station_encoded", "date", "year", "surface", "borehole", "surfa
 
 def forecast_seed(panel: DataFrame, key: str = "station", min_rows: int = 1) -> DataFrame:
     """Each series' last observation: ``key, station_encoded, last_date, last_year,
-    surface, borehole, surface_lag_1`` (and ``n_rows``)."""
-    last = F.max_by(F.struct(*SEED_COLUMNS), F.col("date")).alias("_s")
-    g = panel.groupBy(key).agg(last, F.count(F.lit(1)).alias("n_rows"))
-    g = g.where(F.col("n_rows") >= min_rows)
-    return g.select(key, "_s.station_encoded", F.col("_s.date").alias("last_date"),
-                    F.col("_s.year").alias("last_year"), "_s.surface", "_s.borehole",
-                    "_s.surface_lag_1", "n_rows")
+    surface, borehole, surface_lag_1`` (and ``n_rows``).
+
+    Each column is picked by itself: Spark can keep plain values in a hash table, but
+    would sort the whole panel to pick them together.
+    """
+    last = [F.max_by(c, "date").alias({"date": "last_date", "year": "last_year"}.get(c, c)) for c in SEED_COLUMNS]
+    return panel.groupBy(key).agg(*last, F.count(F.lit(1)).alias("n_rows")).where(F.col("n_rows") >= min_rows)
 
 
 def future_calendar(panel: DataFrame, key: str = "station", years: int = 2) -> DataFrame:
