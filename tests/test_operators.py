@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from wellcast.functions.columns import month_code, round_half_even
 from wellcast.operators import describe, features, forecast, reports, seasonal
+from wellcast.operators import audit
 from wellcast.operators.audit import lag_features_across_series
+from wellcast.operators.ordering import fill_down_global
 from wellcast.operators.panel import add_lags
 from wellcast.plans.modelling import award_medals
 
@@ -292,3 +294,13 @@ def test_recommendations_for_the_years_forecast(spark):
     found = reports.recommendations(summary, panel, None).orderBy("ordinal").collect()
     assert len(found) == 7
     assert "Jan 2023 (3.0) and Jan 2024 (4.0)" in found[0]["message"]
+
+
+def test_lags_across_series_carry_one_row_per_station(spark, monkeypatch):
+    rows = [(s, 2020 + m // 12, m % 12, None if s == "b" else float(m), 0.0) for s in "abc" for m in range(30)]
+    panel = _panel(spark, rows).withColumn("station_encoded", F.ascii("station") - 97)
+    carried = []
+    monkeypatch.setattr(audit, "fill_down_global", lambda df, *rest: carried.append(df.count()) or fill_down_global(df, *rest))
+    found = lag_features_across_series(panel).orderBy("station", "date").collect()
+    assert carried == [3] and len(found) == 90
+    assert {tuple(r)[2:] for r in found[30:61]} == {(28.0, 27.0)}

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wellcast.functions.columns import month_code, nan_to_null, strip_whitespace
 from wellcast.operators.cleaning import LINE_KEY, REVISION_ORDER, valid_lines
 from wellcast.operators.ordering import fill_down_global
+from wellcast.storage import write_table
 
 
 def month_codes(readings: DataFrame) -> DataFrame:
@@ -111,14 +112,24 @@ def lag_features_across_series(panel: DataFrame, lags=(1, 2)) -> DataFrame:
     """Lags whose gaps are filled down the whole panel in station-code, date order.
 
     Each station's first lags are taken from the previous station's last
-    rows; only what precedes every value becomes 0.0.
+    rows; only what precedes every value becomes 0.0.  Stations are filled by
+    themselves first.  Then only their last values are carried from station to
+    station, and only rows that still have a gap are joined to them.
     """
     w = Window.partitionBy("station").orderBy("date")
+    until_now = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cols = [f"surface_lag_{k}" for k in lags]
-    lagged = panel.select("station", "station_encoded", "date",
+    lagged = panel.select("station", "station_encoded", "date", F.lead(F.lit(1)).over(w).isNull().alias("_last"),
                           *[F.lag("surface", k).over(w).alias(c) for k, c in zip(lags, cols)])
-    filled = fill_down_global(lagged, cols, ["station_encoded", "date"])
-    return filled.select("station", "date", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in cols])
+    filled = write_table(lagged.select("station", "station_encoded", "date", "_last", *[
+        F.last(c, ignorenulls=True).over(until_now).alias(c) for c in cols]), "station_lags")
+    ends = fill_down_global(filled.where("_last").select("station_encoded", *cols), cols, ["station_encoded"])
+    # Codes are ranks, so the next station has the next code.
+    before = ends.select((F.col("station_encoded") + 1).alias("station_encoded"), *[F.col(c).alias(f"_before_{c}") for c in cols])
+    gap = F.greatest(*[F.col(c).isNull() for c in cols])
+    carried = filled.where(gap).join(before, "station_encoded", "left").select(
+        "station", "date", *[F.coalesce(c, f"_before_{c}", F.lit(0.0)).alias(c) for c in cols])
+    return filled.where(~gap).select("station", "date", *cols).unionByName(carried)
 
 
 def late_returns(submissions: DataFrame, months_late: int = 2) -> DataFrame:
