@@ -206,3 +206,10 @@ def test_approximate_reports(spark, request, which):
     for (a, b), value in found.items():
         assert (value is None) == bool(np.isnan(exact.loc[a, b]))
         assert value is None or abs(value - exact.loc[a, b]) <= 0.01
+
+
+def test_least_squares_reads_rows_where_they_are(planted_rows, monkeypatch):
+    rows = features.model_rows(planted_rows)
+    for deal in ("repartition", "repartitionByRange", "sortWithinPartitions"):
+        monkeypatch.setattr(type(rows), deal, None)
+    assert dict(models.linear_terms(models.fit_linear(rows)))["month"] > 50
