@@ -95,3 +95,8 @@ def test_panel_build_sorts_lines_once_for_each_shuffle(spark, small_dir, no_broa
 def test_forecast_seeds_need_no_sort_of_the_panel(spark, small_dir):
     plan = _plan(forecast.forecast_seed(panel_jobs.prepared_panel(spark, small_dir)))
     assert "SortAggregate" not in plan and "Sort [" not in plan, plan
+
+
+def test_moving_average_sorts_the_panel_once(spark, small_dir):
+    plan = _plan(seasonal_jobs.moving_average_trend(spark, small_dir))
+    assert plan.count("Exchange ") == plan.count("Sort [") == 1, plan

@@ -5,8 +5,8 @@ NULL value.  Positions count rows, not calendar months.  The trend is the
 centred 2 x period moving average; seasonal indices are the mean deviation
 from trend at each phase (position mod period), centred to sum to zero.
 
-All steps are windows and aggregates keyed by the series, so Spark shuffles
-the panel once by series and keeps that partitioning through the rest.
+All steps are windows and aggregates keyed by the series.  The windows share one
+order, by date, so Spark shuffles and sorts the panel once.
 """
 
 from __future__ import annotations
@@ -17,11 +17,16 @@ from pyspark.sql import functions as F
 from wellcast.functions.columns import month_name
 
 
+def whole_series(key: str):
+    """All rows of a series, in the order in which the other windows need them."""
+    return Window.partitionBy(key).orderBy("date").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def eligible_rows(panel: DataFrame, key: str = "station", col: str = "surface",
                   period: int = 12) -> DataFrame:
     """Rows of series with at least ``2 * period`` rows and no NULL ``col``,
     with their position ``t`` and series length ``n``."""
-    whole = Window.partitionBy(key)
+    whole = whole_series(key)
     w = Window.partitionBy(key).orderBy("date")
     rows = (panel.select(key, "date", F.col(col).alias("observed"))
             .withColumn("n", F.count(F.lit(1)).over(whole))
