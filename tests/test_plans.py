@@ -100,3 +100,8 @@ def test_forecast_seeds_need_no_sort_of_the_panel(spark, small_dir):
 def test_moving_average_sorts_the_panel_once(spark, small_dir):
     plan = _plan(seasonal_jobs.moving_average_trend(spark, small_dir))
     assert plan.count("Exchange ") == plan.count("Sort [") == 1, plan
+
+
+def test_decomposition_sorts_once(spark, small_dir):
+    plan = _plan(seasonal.seasonal_decompose(panel_jobs.prepared_panel(spark, small_dir)))
+    assert plan.count("Sort [") == 1, plan

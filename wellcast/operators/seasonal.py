@@ -62,14 +62,16 @@ def seasonal_decompose(panel: DataFrame, key: str = "station", col: str = "surfa
     """``key, date, t, n, observed, trend, seasonal, resid`` for every eligible row.
 
     The indices equal those of ``seasonal_indices``, but are computed in windows
-    of the series, so that the rows keep their one partitioning by series.  Every
+    of the series, so that the rows keep their one partitioning and order.  Every
     phase has a row with a trend, as an eligible series spans two periods.
     """
+    whole = whole_series(key)
     trended = moving_average_trend(eligible_rows(panel, key, col, period), key, period)
-    phased = trended.withColumn("_phase", F.col("t") % period).withColumn(
-        "_a", F.avg(F.col("observed") - F.col("trend")).over(Window.partitionBy(key, "_phase")))
-    centre = F.avg(F.when(F.col("t") < period, F.col("_a"))).over(Window.partitionBy(key))
-    out = phased.withColumn("seasonal", F.col("_a") - centre)
+    off = F.col("observed") - F.col("trend")
+    means = F.array(*[F.avg(F.when(F.col("t") % period == phase, off)).over(whole) for phase in range(period)])
+    phased = trended.withColumn("_means", means)
+    centre = F.aggregate("_means", F.lit(0.0), lambda total, mean: total + mean) / period
+    out = phased.withColumn("seasonal", F.get("_means", F.col("t") % period) - centre)
     return out.select(key, "date", "t", "n", "observed", "trend", "seasonal",
                       (F.col("observed") - F.col("trend") - F.col("seasonal")).alias("resid"))
 
