@@ -105,3 +105,8 @@ def test_moving_average_sorts_the_panel_once(spark, small_dir):
 def test_decomposition_sorts_once(spark, small_dir):
     plan = _plan(seasonal.seasonal_decompose(panel_jobs.prepared_panel(spark, small_dir)))
     assert plan.count("Sort [") == 1, plan
+
+
+def test_seasonal_extremes_sort_months_once(spark, small_dir):
+    plan = _plan(seasonal_jobs.seasonal_extremes(spark, small_dir))
+    assert plan.count("Exchange ") == 1, plan
