@@ -110,3 +110,8 @@ def test_decomposition_sorts_once(spark, small_dir):
 def test_seasonal_extremes_sort_months_once(spark, small_dir):
     plan = _plan(seasonal_jobs.seasonal_extremes(spark, small_dir))
     assert plan.count("Exchange ") == 1, plan
+
+
+def test_anomalies_read_the_decomposition_once(spark, small_dir, no_broadcast):
+    plan = _plan(seasonal_jobs.seasonal_anomalies(spark, small_dir))
+    assert plan.count("Exchange ") == 1 and "Join" not in plan, plan

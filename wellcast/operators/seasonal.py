@@ -106,12 +106,11 @@ def seasonal_anomalies(decomposed: DataFrame, key: str = "station", threshold: f
     series' largest absolute value is rounding noise, not variation.
     Medians are exact per-series aggregates; a series has one row per month.
     """
+    by_series = Window.partitionBy(key)
     rows = decomposed.where(F.col("resid").isNotNull())
-    centre = rows.groupBy(key).agg(F.percentile("resid", 0.5).alias("_median"))
-    dev = rows.join(centre, key).withColumn("_dev", F.abs(F.col("resid") - F.col("_median")))
-    spread = dev.groupBy(key).agg((F.percentile("_dev", 0.5) * F.lit(1.4826)).alias("_spread"),
-                                  F.max(F.abs("observed")).alias("_scale"))
-    spread = spread.where(F.col("_spread") > F.lit(1e-9) * F.col("_scale"))
-    scored = dev.join(spread, key).withColumn("score", F.col("_dev") / F.col("_spread"))
+    dev = rows.withColumn("_dev", F.abs(F.col("resid") - F.percentile("resid", 0.5).over(by_series)))
+    spread = dev.withColumn("_spread", F.percentile("_dev", 0.5).over(by_series) * F.lit(1.4826)).withColumn(
+        "_scale", F.max(F.abs("observed")).over(by_series))
+    scored = spread.where(F.col("_spread") > F.lit(1e-9) * F.col("_scale")).withColumn("score", F.col("_dev") / F.col("_spread"))
     return scored.where(F.col("score") > threshold).select(
         key, "date", "observed", "trend", "seasonal", "resid", "score")
