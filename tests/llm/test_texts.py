@@ -3,6 +3,7 @@
 import random
 import re
 import time
+import tracemalloc
 from collections import Counter
 
 import pyarrow as pa
@@ -13,7 +14,9 @@ from wellcast.llm.grammar import Automaton
 from wellcast.llm.main_text import extract_main_text, main_text
 from wellcast.llm.order_minhash import add_fingerprints, fingerprints, likeness
 from wellcast.llm.quality_classifier import Model, add_scores, compressed_sizes, dictionary, fit
+from wellcast.llm import rules
 from wellcast.llm.rules import host_rates, judge
+from wellcast.llm.words import slices
 
 ODD = [None, "", " \n", "one", "a b c d e", "a b c d e\na b c d e", "\n\n x\n x\n x ", "é é é é é é é é", "# $ | <x> 5%\n" * 40, "word " * 20000]
 
@@ -185,3 +188,12 @@ def test_fingerprints_tell_repeats_apart():
     twice, often, in_turn, in_two_parts = fingerprints([one * 2, one * 200, (one + other) * 20, one * 20 + other * 20])
     assert (twice == often).mean() < 0.2
     assert (in_turn == in_two_parts).mean() < 0.9
+
+
+def test_rules_measure_long_batches_in_little_memory():
+    texts = pa.RecordBatch.from_arrays([pa.array([f"word{i} and more of it " * 500 for i in range(800)])], ["text"])
+    tracemalloc.start()
+    words = sum(int(rules.measure_texts(part.column("text"))["n_words"].sum()) for part in slices([texts], max_bytes=rules.SLICE_BYTES))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert words == 800 * 500 * 5 and peak < 64 << 20

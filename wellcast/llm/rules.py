@@ -25,6 +25,8 @@ from wellcast.storage import write_table
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 IS_LINE_FEED = np.arange(256) == 10
 WINDOW = 5
+#: Text measured at once.  Hashing takes some 30 times as much memory for the moment.
+SLICE_BYTES = 1 << 20
 
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
@@ -83,7 +85,7 @@ def measure_texts(texts: pa.Array) -> dict[str, np.ndarray]:
 def measure(docs: DataFrame) -> DataFrame:
     """``doc_id, source`` and the measures of each row of ``docs``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=SLICE_BYTES):
             found = measure_texts(batch.column("text"))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("source"), *(pa.array(found[m].astype(np.int64)) for m in MEASURES)],
@@ -137,7 +139,7 @@ def keep_passing(docs: DataFrame, max_host_rate: float = MAX_HOST_RATE) -> DataF
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=SLICE_BYTES):
             found = measure_texts(batch.column("text"))
             measures = pa.StructArray.from_arrays([pa.array(found[m].astype(np.int64)) for m in MEASURES], list(MEASURES))
             yield pa.RecordBatch.from_arrays([*batch.columns, measures], [*batch.schema.names, name])
