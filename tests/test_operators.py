@@ -10,8 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wellcast.functions.columns import month_code, round_half_even
-from wellcast.operators import describe, features, forecast, reports, seasonal
-from wellcast.operators import audit
+from wellcast.operators import audit, describe, features, forecast, reports, seasonal
 from wellcast.operators.audit import lag_features_across_series
 from wellcast.operators.ordering import fill_down_global
 from wellcast.operators.panel import add_lags
