@@ -1,10 +1,14 @@
 """Near-duplicate groups against a comparison of all pairs."""
 
 import random
+import tracemalloc
+
+import pyarrow as pa
+import pytest
 
 from corpus_pipeline import drop_near_duplicates
 from wellcast.llm import components
-from wellcast.llm.near_duplicates import near_duplicates
+from wellcast.llm.near_duplicates import near_duplicates, sets_of, sign_texts
 
 
 def shingles(text):
@@ -102,3 +106,14 @@ def test_long_chains_take_few_rounds(spark, monkeypatch):
         assert {r["node"]: r["component_id"] for r in found} == dict.fromkeys(range(1001), 0)
         assert len(rounds) <= 12
         rounds.clear()
+
+
+@pytest.mark.parametrize("work", [sign_texts, sets_of])
+def test_long_batches_take_little_memory(work):
+    texts = [" ".join(f"word{i}x{j}" for j in range(1000)) for i in range(800)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(800)), "crowded": [False] * 800, "text": texts})
+    tracemalloc.start()
+    rows = sum(part.num_rows for part in work(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == 800 and peak < 64 << 20

@@ -48,6 +48,8 @@ HELD = 100_000
 COUNTED_BITS = 20
 #: Parts in which these counts are added up.
 COUNT_PARTS = 64
+#: Text hashed at once.  Hashing takes some 30 times as much memory for the moment.
+SLICE_BYTES = 1 << 20
 FACTORS = np.random.default_rng(5).integers(1, 1 << 63, VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -108,7 +110,7 @@ def sign(sets: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 
 
 def sign_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
+    for batch in slices(batches, max_bytes=SLICE_BYTES):
         sets, bounds = shingle_sets(batch.column("text"))
         one, two, signatures = sign(sets, bounds)
         yield pa.RecordBatch.from_arrays([
@@ -218,7 +220,7 @@ def by_tree(rows: np.ndarray, doc_ids: np.ndarray, pairs) -> Iterator[pa.RecordB
 
 
 def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
+    for batch in slices(batches, max_bytes=SLICE_BYTES):
         sets, bounds = shingle_sets(batch.column("text"))
         yield pa.RecordBatch.from_arrays([
             batch.column("doc_id"), batch.column("crowded"),
