@@ -3,6 +3,7 @@ plus their restart and batch-order properties."""
 
 from __future__ import annotations
 
+import re
 import tempfile
 from datetime import datetime
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, duckdb_result
 from wellcast import storage
 from wellcast.operators import merge
+from wellcast.operators.panel import add_lags, fill_series
 from wellcast.plans import ingest_jobs, stream_jobs
 from wellcast.plans.panel_jobs import prepared_panel
 from wellcast.plans.sql import reference_sql
@@ -177,3 +179,32 @@ def test_files_that_arrive_later_are_applied_on_a_rerun(spark, small_dir, tmp_pa
     panel = ingest_jobs.incremental_panel_refresh(spark, folder, store=stores[1]).toPandas()
     assert_same_rows(panel, duckdb_result(small_dir, reference_sql("prepared_panel")), key=["station", "date"])
     assert prepared_panel(spark, folder).count() == len(panel) > partly
+
+
+def steps(df, name):
+    """How often a step stands in the plan of ``df`` before it runs."""
+    return len(re.findall(rf"^[ :+*\-]*{name}\b", df._jdf.queryExecution().executedPlan().toString(), re.MULTILINE))
+
+
+def test_stored_lines_become_series_by_one_shuffle_and_sort(spark):
+    """Lines made up for the test: the second file corrects the first, and one of its lines turned out to be another station's."""
+    day = datetime(2020, 5, 1)
+    lines = spark.createDataFrame([
+        ("A", 2020, 0, 1.0, 0.0, 7, 2, day, False, 1), ("A", 2020, 0, 2.0, 0.0, 8, 2, day, False, 1), ("A", 2020, 0, 2.0, 0.0, 8, 2, day, True, 2),
+        ("A", 2020, 1, 3.0, 0.0, 7, 3, day, False, 1), ("B", 2020, 1, 4.0, 0.0, 7, 4, day, True, 2), ("B", 2020, 1, 4.0, 0.0, 7, 4, day, False, 1)],
+        "station string, year int, month int, surface double, borehole double, submission_id long, line_no int, received_at timestamp, "
+        "gone boolean, version long")
+    series = add_lags(fill_series(ingest_jobs.standing_revisions(lines)))
+    assert steps(series, "Exchange") == steps(series, "Sort") == 1
+    assert sorted((r["station"], r["month"], r["surface"], r["surface_lag_1"]) for r in series.collect()) == [("A", 0, 1.0, 0.0), ("A", 1, 3.0, 1.0)]
+
+
+def test_months_are_merged_and_written_by_one_shuffle(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(merge, "PART_ROWS", 5)
+    shuffles = []
+    plain = storage.StoredTable.replace
+    monkeypatch.setattr(storage.StoredTable, "replace", lambda self, rows: shuffles.append(steps(rows, "Exchange")) or plain(self, rows))
+    current = merge.CurrentReadings(spark, f"{tmp_path}/current")
+    current.apply(tables.readings(spark, small_dir))
+    assert shuffles == [1]
+    assert_same_rows(current.read().toPandas(), duckdb_result(small_dir, reference_sql("upsert_latest_readings")), key=["station", "year", "month"])

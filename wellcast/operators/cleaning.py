@@ -93,15 +93,15 @@ def valid_lines(readings: DataFrame) -> DataFrame:
                     "submission_id", "line_no", "received_at"))
 
 
-def latest_revision(lines: DataFrame, key=("station", "year", "month")) -> DataFrame:
+def latest_revision(lines: DataFrame, key=("station", "year", "month"), dealt_by: int = 1) -> DataFrame:
     """One row per station-month: the line with the latest received_at, then
     the larger submission_id, then the larger line_no.
 
-    Rows are dealt by the first column of the key and sorted once.  A later step
-    on whole series, in the order of the key, needs no other shuffle or sort.
+    Rows are dealt by the first ``dealt_by`` columns of the key and sorted once.  A later
+    step on what these have in common, in the order of the key, needs no other shuffle or sort.
     """
     key = list(key)
     payload = [c for c in lines.columns if c not in key]
     order = [*REVISION_ORDER, *[c for c in payload if c not in REVISION_ORDER]]
     after = F.lead(F.lit(1)).over(Window.partitionBy(*key).orderBy(*order))
-    return lines.repartition(key[0]).withColumn("_after", after).where(F.col("_after").isNull()).select(*key, *payload)
+    return lines.repartition(*key[:dealt_by]).withColumn("_after", after).where(F.col("_after").isNull()).select(*key, *payload)

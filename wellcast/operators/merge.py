@@ -20,6 +20,8 @@ from wellcast.functions.columns import nan_to_null
 from wellcast.operators.cleaning import latest_revision, valid_lines
 from wellcast.storage import StoredTable
 
+#: Lines of one month that a task merges; a larger month is dealt to several.
+PART_ROWS = 1_000_000
 CURRENT_COLUMNS = ["station", "year", "month", "surface", "borehole", "submission_id", "line_no", "received_at"]
 
 
@@ -80,9 +82,12 @@ class CurrentReadings:
         # At most one row for each calendar month.
         periods = [row[0] for row in lines.select("period").distinct().collect()]
         if periods:
-            known = self.revisions.read().where(F.col("period").isin(periods)).drop("period")
-            # A month's rows are written by few tasks; Spark splits those that are large.
-            self.current.replace(latest_revision(known).hint("rebalance", "year", "month"))
+            known = self.revisions.read().where(F.col("period").isin(periods))
+            most = known.groupBy("period").count().agg(F.max("count")).first()[0]
+            # Rows are dealt and sorted as they are written, so the folders cost no shuffle of their own.
+            part = F.pmod(F.xxhash64("station"), F.lit(-(-most // PART_ROWS)))
+            latest = latest_revision(known.drop("period").withColumn("_part", part), ["year", "month", "_part", "station"], dealt_by=3)
+            self.current.replace(latest.drop("_part"))
 
     def read(self) -> DataFrame:
         return self.current.read().select(*CURRENT_COLUMNS)
